@@ -1,0 +1,123 @@
+"""Incremental candle building that stops and resumes from a checkpoint.
+
+A run consumes the tick messages after the checkpoint's offset, applies the
+streaming watermark rules (per arrival-minute batch, continuing the previous
+run's maximum event time), emits the windows the watermark has closed, and
+writes back to the checkpoint folder: the open windows' partial aggregates,
+the maximum event time and the last offset read. The union of the runs'
+outputs equals one uninterrupted run: closed windows are emitted once, and
+ticks for them arriving later are dropped exactly as the live job drops them.
+
+The checkpoint lives under the cluster's ``spark.checkpoint.dir`` and each
+state version is a new folder, so a lost executor or a failed run never
+leaves a half-written state behind.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marketlake import schemas as S
+from marketlake.functions.time import event_id, interval_minutes, window_start
+from marketlake.streaming.event_time import (
+    WATERMARK_DELAY_SECONDS, batch_watermarks, final_watermark, tag_late)
+
+STATE_COLUMNS = ["symbol", "interval", "timestamp", "first", "last", "high", "low", "volume", "tick_count"]
+
+
+def _partials(kept: DataFrame) -> DataFrame:
+    return (kept.withColumn("timestamp", window_start(F.col("timestamp"), F.col("minutes")))
+            .groupBy("symbol", "interval", "timestamp")
+            .agg(F.min(F.struct("timestamp", "msg_offset", "price")).alias("first"),
+                 F.max(F.struct("timestamp", "msg_offset", "price")).alias("last"),
+                 F.max("price").alias("high"), F.min("price").alias("low"),
+                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("tick_count")))
+
+
+def _merge(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("symbol", "interval", "timestamp")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.sum("volume").alias("volume"), F.sum("tick_count").alias("tick_count")))
+
+
+def _candles(state: DataFrame, created_at) -> DataFrame:
+    return state.select(
+        event_id(F.col("symbol"), F.col("timestamp")).alias("event_id"),
+        "symbol", "interval", "timestamp",
+        F.col("first.price").alias("open"), "high", "low", F.col("last.price").alias("close"),
+        F.coalesce(F.col("volume"), F.lit(0.0)).alias("volume"),
+        F.lit(S.CALCULATED).alias("source"), F.lit(created_at).cast("timestamp").alias("created_at"))
+
+
+def _read_meta(spark: SparkSession, checkpoint: str) -> dict | None:
+    """Newest committed run of the checkpoint, or None for a fresh one."""
+    try:
+        rows = spark.read.parquet(f"{checkpoint}/meta").orderBy(F.col("version").desc()).limit(1).collect()
+    except AnalysisException:
+        return None
+    return rows[0].asDict() if rows else None
+
+
+def run_incremental(spark: SparkSession, ticks: DataFrame, checkpoint: str,
+                    intervals: Sequence[str] = ("1m", "5m"),
+                    delay_seconds: int = WATERMARK_DELAY_SECONDS,
+                    created_at=None, until_offset: int | None = None) -> DataFrame:
+    """One run over ``ticks`` (counted ticks with msg_offset and msg_timestamp)
+    after the checkpoint's offset. Returns the candles this run emits, already
+    materialised, and advances the checkpoint.
+
+    ``checkpoint`` is a folder this job owns on a shared file system.
+    """
+    meta = _read_meta(spark, checkpoint)
+    prior_max = meta["max_event_time"] if meta else None
+    version = meta["version"] if meta else 0
+    new = ticks
+    if meta and meta.get("last_offset") is not None:
+        new = ticks.filter(F.col("msg_offset") > F.lit(meta["last_offset"]))
+    if until_offset is not None:
+        new = new.filter(F.col("msg_offset") <= F.lit(until_offset))
+    marks = batch_watermarks(new, delay_seconds, prior_max)
+    top = marks.agg(F.max("batch_max")).first()[0]
+    closing = final_watermark(marks, delay_seconds, prior_max)
+    kept = tag_late(new, marks, intervals).filter(~F.col("late"))
+    parts = _partials(kept).select(*STATE_COLUMNS)
+    if meta:
+        parts = parts.unionByName(spark.read.parquet(f"{checkpoint}/state-{version}"))
+    merged = _merge(parts)
+    end = F.col("timestamp") + F.make_dt_interval(
+        F.lit(0), F.lit(0), interval_minutes(F.col("interval")), F.lit(0))
+    closed = end <= F.lit(closing).cast("timestamp") if closing is not None else F.lit(False)
+    merged = merged.withColumn("closed", closed)
+    stage = f"{checkpoint}/run-{version + 1}"
+    merged.write.mode("errorifexists").parquet(stage)
+    staged = spark.read.parquet(stage)
+    staged.filter(~F.col("closed")).drop("closed").write.mode("errorifexists").parquet(
+        f"{checkpoint}/state-{version + 1}")
+    last_offset = new.agg(F.max("msg_offset")).first()[0]
+    if last_offset is None and meta:
+        last_offset = meta.get("last_offset")
+    max_event = max([t for t in (prior_max, top) if t is not None], default=None)
+    spark.createDataFrame(
+        [(version + 1, last_offset, max_event)],
+        "version int, last_offset bigint, max_event_time timestamp",
+    ).write.mode("append").parquet(f"{checkpoint}/meta")
+    created = created_at if created_at is not None else datetime(1970, 1, 1)
+    return _candles(staged.filter("closed"), created)
+
+
+def split_point(ticks: DataFrame) -> int:
+    """Last offset of the first run: the end of the arrival minute in the middle
+    of the stream, so the stop falls between two micro-batches."""
+    mid = ticks.agg(F.percentile_approx(
+        F.unix_micros(F.date_trunc("minute", "msg_timestamp")), 0.5)).first()[0]
+    if mid is None:
+        return -1
+    cut = F.timestamp_micros(F.lit(int(mid)))
+    last = ticks.filter(F.col("msg_timestamp") < cut).agg(F.max("msg_offset")).first()[0]
+    return -1 if last is None else int(last)
