@@ -31,8 +31,8 @@ STATE_COLUMNS = ["symbol", "interval", "timestamp", "first", "last", "high", "lo
 
 
 def _partials(kept: DataFrame) -> DataFrame:
-    return (kept.withColumn("timestamp", window_start(F.col("timestamp"), F.col("minutes")))
-            .groupBy("symbol", "interval", "timestamp")
+    return (kept.withColumn("window", window_start(F.col("timestamp"), F.col("minutes")))
+            .groupBy("symbol", "interval", F.col("window").alias("timestamp"))
             .agg(F.min(F.struct("timestamp", "msg_offset", "price")).alias("first"),
                  F.max(F.struct("timestamp", "msg_offset", "price")).alias("last"),
                  F.max("price").alias("high"), F.min("price").alias("low"),
