@@ -8,7 +8,7 @@ field keeps its JSON type, explicit nulls stay apart from missing keys, and a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
@@ -58,3 +58,39 @@ def as_json_text(v: Column) -> Column:
 def is_finite(x: Column) -> Column:
     """True for a number that is neither NaN nor infinite."""
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def _kind_from_type(t: Column) -> Column:
+    return (F.when(t == "MISSING", F.lit("missing"))
+            .when(t == "VOID", F.lit("null"))
+            .when(t == "STRING", F.lit("string"))
+            .when(t == "BOOLEAN", F.lit("boolean"))
+            .when(t.startswith("OBJECT"), F.lit("object"))
+            .when(t.startswith("ARRAY"), F.lit("array"))
+            .otherwise(F.lit("number")))
+
+
+def stage_fields(df: DataFrame, value_col: str, keys, obj_name: str = "__obj") -> DataFrame:
+    """Parse the payload once and add, per key, staged columns: the variant
+    (``__v_k``), its JSON kind (``__k_k``), its text when a string (``__s_k``)
+    and its double when a number (``__n_k``).
+
+    Each stage is its own projection, so the parse and the type of each field
+    are computed once per row however many rules read them.
+    """
+    parsed = df.select("*", parse_object(F.col(value_col)).alias(obj_name))
+    parsed = parsed.select("*", *[field(F.col(obj_name), k).alias(f"__v_{k}") for k in keys])
+    typed = parsed.select("*", *[F.coalesce(F.schema_of_variant(F.col(f"__v_{k}")), F.lit("MISSING"))
+                                 .alias(f"__t_{k}") for k in keys])
+    kinds = typed.select("*", *[_kind_from_type(F.col(f"__t_{k}")).alias(f"__k_{k}") for k in keys])
+    return kinds.select(
+        "*",
+        *[F.when(F.col(f"__k_{k}") == "string", F.try_variant_get(F.col(f"__v_{k}"), "$", "string"))
+          .alias(f"__s_{k}") for k in keys],
+        *[F.when(F.col(f"__k_{k}") == "number", F.try_variant_get(F.col(f"__v_{k}"), "$", "double"))
+          .alias(f"__n_{k}") for k in keys],
+    )
+
+
+def staged_names(keys, obj_name: str = "__obj") -> list[str]:
+    return [obj_name] + [f"__{p}_{k}" for k in keys for p in ("v", "t", "k", "s", "n")]

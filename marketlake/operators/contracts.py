@@ -145,22 +145,11 @@ def _var_col(name: str) -> str:
 
 
 def with_fields(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFrame:
-    """Parse the payload once and keep each contract field's variant and JSON kind."""
-    obj = J.parse_object(F.col(value_col))
-    staged = df.withColumn("__obj", obj)
-    cols = [F.col("*")]
-    for f in contract.fields:
-        v = J.field(F.col("__obj"), f.name)
-        cols.append(v.alias(_var_col(f.name)))
-    staged = staged.select(*cols)
-    return staged.select(
-        F.col("*"),
-        *[J.json_kind(F.col(_var_col(f.name))).alias(_kind_col(f.name)) for f in contract.fields],
-    )
+    """Parse the payload once and stage each contract field's variant, kind and values."""
+    return J.stage_fields(df, value_col, contract.keys)
 
 
 def _field_rules(f: Field) -> list[Column]:
-    v = F.col(_var_col(f.name))
     kind = F.col(_kind_col(f.name))
     absent = kind.isin("missing", "null")
     rules: list[Column] = []
@@ -171,7 +160,7 @@ def _field_rules(f: Field) -> list[Column]:
     expected = _JSON_KIND[f.kind]
     rules.append(F.when(~absent & (kind != expected), F.lit(f"type:{f.name}")))
     if expected == "string":
-        text = J.as_string(v)
+        text = F.col(f"__s_{f.name}")
         is_text = kind == "string"
         if f.non_empty:
             rules.append(F.when(is_text & (F.length(text) == 0), F.lit(f"empty:{f.name}")))
@@ -182,7 +171,7 @@ def _field_rules(f: Field) -> list[Column]:
         if f.kind == "time":
             rules.append(F.when(is_text & parse_time(text).isNull(), F.lit(f"time:{f.name}")))
     elif expected == "number":
-        x = J.as_number(v)
+        x = F.col(f"__n_{f.name}")
         bad = ~J.is_finite(x)
         if f.minimum is not None:
             bad = bad | (x < F.lit(f.minimum))
@@ -208,19 +197,17 @@ def violations(contract: Contract) -> Column:
 
 def typed_value(f: Field) -> Column:
     """Typed value of one field, before any validity masking."""
-    v = F.col(_var_col(f.name))
     if f.kind == "string":
-        return J.as_string(v)
+        return F.col(f"__s_{f.name}")
     if f.kind == "time":
-        return parse_time(J.as_string(v))
+        return parse_time(F.col(f"__s_{f.name}"))
     if f.kind == "number":
-        return J.as_number(v)
-    return F.when(F.col(_kind_col(f.name)) == "object", J.as_json_text(v))
+        return F.col(f"__n_{f.name}")
+    return F.when(F.col(_kind_col(f.name)) == "object", J.as_json_text(F.col(_var_col(f.name))))
 
 
 def staged_columns(contract: Contract) -> list[str]:
-    return ["__obj"] + [_var_col(f.name) for f in contract.fields] + [
-        _kind_col(f.name) for f in contract.fields]
+    return J.staged_names(contract.keys)
 
 
 def check(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFrame:
