@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.candles import counted_ticks
 from marketlake.plans import clock
-from marketlake.session import scratch_dir
+from marketlake.session import cut_lineage, scratch_dir
 from marketlake.sources import tables
 from marketlake.streaming import event_time, restart
 
@@ -22,14 +22,16 @@ CANDLE_OUT = ["event_id", "symbol", "interval", "timestamp", "open", "high", "lo
 
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counted_ticks(tables.tick_messages(spark, data_dir))
+    """Counted ticks, parsed once and checkpointed: the watermark table, the
+    tick side of its join and the closing watermark all read them."""
+    return cut_lineage(counted_ticks(tables.tick_messages(spark, data_dir)))
 
 
 def stream_candles(spark: SparkSession, data_dir: str, created_at=None) -> DataFrame:
     """1m and 5m candles the streaming job emits over the whole topic."""
-    msgs = tables.tick_messages(spark, data_dir)
-    created_at = created_at if created_at is not None else clock.column_max(msgs, "msg_timestamp")
-    candles = event_time.streamed_candles(counted_ticks(msgs))
+    ticks = _ticks(spark, data_dir)
+    created_at = created_at if created_at is not None else clock.column_max(ticks, "msg_timestamp")
+    candles = event_time.streamed_candles(ticks)
     return candles.withColumn("created_at", F.lit(created_at).cast("timestamp")).select(*CANDLE_OUT)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas as S
-from marketlake.operators import contracts, positions, signals, versions
+from marketlake.operators import contracts, features as feats, model, positions, signals, versions
 from marketlake.plans.features import preferred_bars
 from marketlake.sources import tables
 
@@ -65,3 +65,10 @@ def breakout_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vwap_reversion_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.vwap_reversion(preferred_bars(spark, data_dir))
+
+
+def price_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored feature bar scored with the probability that the next bar closes higher."""
+    matrix = feats.feature_matrix(tables.feature_log(spark, data_dir))
+    labels = model.direction_labels(preferred_bars(spark, data_dir))
+    return model.train_and_score(matrix, labels)

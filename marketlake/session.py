@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -36,6 +36,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the checkpoint folder and read it back, so an
+    expensive parse feeding several branches of a plan runs once and a lost
+    executor recomputes from the checkpoint, not from the source."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
