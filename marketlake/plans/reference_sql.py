@@ -216,3 +216,130 @@ w AS (SELECT *, count(*) OVER (PARTITION BY symbol, interval ORDER BY timestamp
       FROM p)
 SELECT symbol, interval, timestamp, CASE WHEN n >= 2 AND m > 0 THEN volume / m END AS relative_volume FROM w
 """
+
+STATUS_AUDIT_SQL = _PAIRS + f""",
+rec AS (SELECT * FROM ({VISIBLE_CANDLES_SQL}) v WHERE source = 'reconciled')
+SELECT rec.symbol, rec.interval, rec.timestamp, rec.reconciliation_status AS stored_status,
+       m.reconciliation_status AS recomputed_status,
+       coalesce(rec.reconciliation_status = m.reconciliation_status, false) AS status_agrees,
+       coalesce(m.open = rec.open AND m.high = rec.high AND m.low = rec.low AND m.close = rec.close
+                AND m.volume = rec.volume, false) AS values_agree
+FROM rec LEFT JOIN (SELECT * FROM marked WHERE emitted) m USING (symbol, interval, timestamp)
+"""
+
+BAR_RETURNS_SQL = f"""
+WITH p AS ({PREFER_SOURCE_SQL}),
+w AS (SELECT *, count(*) OVER (PARTITION BY symbol, interval ORDER BY timestamp
+                               ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n,
+             lag(close) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS c1,
+             lag(close, 5) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS c5
+      FROM p)
+SELECT symbol, interval, timestamp,
+       CASE WHEN n >= 2 THEN CASE WHEN c1 = 0 THEN 0.0 ELSE (close - c1) / c1 END END AS return_1,
+       CASE WHEN n >= 6 AND c5 <> 0 THEN (close - c5) / c5 END AS return_5,
+       CASE WHEN n >= 2 THEN CASE WHEN c1 <= 0 THEN 0.0 WHEN close > 0 THEN ln(close / c1) END END
+         AS log_return_1
+FROM w
+"""
+
+ROLLING_VOLATILITY_SQL = f"""
+WITH p AS ({PREFER_SOURCE_SQL}),
+r AS (SELECT *, lag(close) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS c1,
+             count(*) OVER (PARTITION BY symbol, interval ORDER BY timestamp
+                            ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n
+      FROM p),
+s AS (SELECT *, CASE WHEN c1 <> 0 THEN (close - c1) / c1 END AS ret,
+             CASE WHEN c1 = 0 THEN 1 ELSE 0 END AS zero_prev FROM r),
+w AS (SELECT *, stddev_pop(ret) OVER f AS sd, max(zero_prev) OVER f AS z
+      FROM s WINDOW f AS (PARTITION BY symbol, interval ORDER BY timestamp
+                          ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT symbol, interval, timestamp, CASE WHEN n >= 2 AND z = 0 THEN sd END AS rolling_std_10 FROM w
+"""
+
+MARKET_CONTEXT_SQL = f"""
+WITH p AS ({PREFER_SOURCE_SQL}),
+c AS (SELECT *, row_number() OVER (PARTITION BY symbol, interval ORDER BY timestamp DESC) AS r
+      FROM p WHERE symbol IN ('SPY', 'QQQ')),
+two AS (SELECT symbol, interval, count(*) AS k, max(timestamp) AS ts,
+               max(CASE WHEN r = 1 THEN close END) AS cur, max(CASE WHEN r = 2 THEN close END) AS prev
+        FROM c WHERE r <= 2 GROUP BY ALL)
+SELECT interval, 'context_' || lower(symbol) || '_return_1' AS feature_name, ts AS timestamp,
+       (cur - prev) / prev AS feature_value
+FROM two WHERE k = 2 AND prev > 0
+"""
+
+CANDLES_IN_WINDOW_SQL = f"""
+WITH d AS (SELECT max(CAST(timezone('UTC', timestamp) AS DATE)) AS day FROM candle_log)
+SELECT v.* FROM ({VISIBLE_CANDLES_SQL}) v, d
+WHERE timezone('UTC', v.timestamp) >= CAST(d.day AS TIMESTAMP)
+  AND timezone('UTC', v.timestamp) < CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY
+"""
+
+ROLLUP_CANDLES_SQL = f"""
+WITH one AS (SELECT * FROM ({VISIBLE_CANDLES_SQL}) v WHERE interval = '1m'),
+t AS (SELECT * FROM (VALUES ('5m', 5), ('15m', 15), ('30m', 30), ('1h', 60), ('1d', 1440)) t(label, minutes)),
+x AS (SELECT one.*, t.label, make_timestamp(epoch_us(one.timestamp)
+                     - epoch_us(one.timestamp) % (CAST(t.minutes AS BIGINT) * 60000000)) AS win
+      FROM one, t)
+SELECT symbol || strftime(win, '%Y%m%d%H%M%S') AS event_id, symbol, label AS interval, win AS timestamp,
+       arg_min(open, timestamp) AS open, max(high) AS high, min(low) AS low, arg_max(close, timestamp) AS close,
+       sum(volume) AS volume, source, count(*) AS bar_count
+FROM x GROUP BY symbol, source, label, win
+"""
+
+MISSING_BARS_SQL = f"""
+WITH v AS (SELECT * FROM ({VISIBLE_CANDLES_SQL}) v WHERE interval IN ('1m', '5m', '15m', '30m', '1h')),
+m AS (SELECT *, CASE interval WHEN '1m' THEN 1 WHEN '5m' THEN 5 WHEN '15m' THEN 15 WHEN '30m' THEN 30
+                              ELSE 60 END * CAST(60000000 AS BIGINT) AS step,
+             CAST(timezone('UTC', timestamp) AS DATE) AS day FROM v),
+d AS (SELECT symbol, interval, source, day, step, min(epoch_us(timestamp)) AS lo, max(epoch_us(timestamp)) AS hi
+      FROM m GROUP BY ALL),
+g AS (SELECT symbol, interval, source, unnest(range(lo, hi + 1, step)) AS us FROM d)
+SELECT g.symbol, g.interval, g.source, make_timestamp(g.us) AS timestamp
+FROM g ANTI JOIN m ON g.symbol = m.symbol AND g.interval = m.interval AND g.source = m.source
+                  AND g.us = epoch_us(m.timestamp)
+"""
+
+_LOADED = f"""
+WITH p AS ({PREFER_SOURCE_SQL}),
+l AS (SELECT *, count(*) OVER f AS n, list(close) OVER f AS c,
+             lag(close) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS c1
+      FROM p WINDOW f AS (PARTITION BY symbol, interval ORDER BY timestamp
+                          ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+"""
+
+EMA_SERIES_SQL = _LOADED + """
+SELECT symbol, interval, timestamp,
+       CASE WHEN n >= 9 THEN list_reduce(c[2:], lambda e, x: (x - e) * (2.0 / 10) + e, c[1]) END AS ema_9,
+       CASE WHEN n >= 21 THEN list_reduce(c[2:], lambda e, x: (x - e) * (2.0 / 22) + e, c[1]) END AS ema_21
+FROM l
+"""
+
+RSI_SERIES_SQL = _LOADED + """,
+d AS (SELECT *, list_transform(range(1, n), lambda i: greatest(c[i + 1] - c[i], 0.0)) AS g,
+             list_transform(range(1, n), lambda i: greatest(c[i] - c[i + 1], 0.0)) AS lo FROM l),
+s AS (SELECT *,
+        list_reduce(g[15:], lambda a, x: (a * 13 + x) / 14, list_reduce(g[1:14], lambda a, x: a + x, 0.0) / 14)
+          AS ag,
+        list_reduce(lo[15:], lambda a, x: (a * 13 + x) / 14, list_reduce(lo[1:14], lambda a, x: a + x, 0.0) / 14)
+          AS al
+      FROM d WHERE n >= 15)
+SELECT l.symbol, l.interval, l.timestamp,
+       CASE WHEN s.al = 0 THEN 100.0 WHEN s.al IS NOT NULL THEN 100.0 - 100.0 / (1 + s.ag / s.al) END AS rsi_14
+FROM l LEFT JOIN s USING (symbol, interval, timestamp)
+"""
+
+ATR_SERIES_SQL = f"""
+WITH p AS ({PREFER_SOURCE_SQL}),
+t AS (SELECT *, lag(close) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS c1,
+             count(*) OVER (PARTITION BY symbol, interval ORDER BY timestamp
+                            ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n
+      FROM p),
+r AS (SELECT *, CASE WHEN c1 IS NOT NULL THEN greatest(high - low, abs(high - c1), abs(low - c1)) END AS tr FROM t),
+l AS (SELECT *, list(tr) FILTER (WHERE tr IS NOT NULL) OVER (PARTITION BY symbol, interval ORDER BY timestamp
+                                  ROWS BETWEEN 48 PRECEDING AND CURRENT ROW) AS trs FROM r)
+SELECT symbol, interval, timestamp,
+       CASE WHEN n >= 15 THEN list_reduce(trs[15:], lambda a, x: (a * 13 + x) / 14,
+                                          list_reduce(trs[1:14], lambda a, x: a + x, 0.0) / 14) END AS atr_14
+FROM l
+"""
