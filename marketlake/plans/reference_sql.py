@@ -343,3 +343,232 @@ SELECT symbol, interval, timestamp,
                                           list_reduce(trs[1:14], lambda a, x: a + x, 0.0) / 14) END AS atr_14
 FROM l
 """
+
+# Tick messages as the candle builder counts them: a JSON object with a string
+# symbol, a numeric price and a parseable time; nothing else is checked.
+_COUNTED_TICKS = """
+parsed AS (
+  SELECT msg_offset, msg_timestamp, value,
+         CASE WHEN json_valid(value) THEN json_type(value) END AS kind
+  FROM tick_messages),
+ticks AS (
+  SELECT msg_offset, msg_timestamp, date_trunc('minute', msg_timestamp) AS batch,
+         json_extract_string(value, '$.symbol') AS symbol,
+         TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
+         CASE WHEN json_type(value, '$.volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(value, '$.volume') AS DOUBLE) END AS volume
+  FROM parsed
+  WHERE kind = 'OBJECT' AND json_type(value, '$.symbol') = 'VARCHAR'
+    AND json_type(value, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(value, '$.timestamp') = 'VARCHAR'
+    AND TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL)
+"""
+
+# Tick messages as the archive stores them.
+_STORED_TICKS = """
+parsed AS (
+  SELECT *, CASE WHEN json_valid(value) THEN json_type(value) END AS kind FROM tick_messages),
+stored AS (
+  SELECT msg_offset,
+         json_extract_string(value, '$.event_id') AS event_id,
+         json_extract_string(value, '$.symbol') AS symbol,
+         TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS timestamp,
+         TRY_CAST(json_extract_string(value, '$.ingestion_timestamp') AS TIMESTAMPTZ) AS ingestion_timestamp,
+         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
+         CASE WHEN json_type(value, '$.volume') <> 'NULL' THEN CAST(json_extract(value, '$.volume') AS DOUBLE) END
+           AS volume,
+         CASE WHEN json_type(value, '$.bid') <> 'NULL' THEN CAST(json_extract(value, '$.bid') AS DOUBLE) END AS bid,
+         CASE WHEN json_type(value, '$.ask') <> 'NULL' THEN CAST(json_extract(value, '$.ask') AS DOUBLE) END AS ask,
+         json_extract_string(value, '$.source') AS source
+  FROM parsed
+  WHERE kind = 'OBJECT'
+    AND json_type(value, '$.event_id') = 'VARCHAR' AND json_type(value, '$.symbol') = 'VARCHAR'
+    AND json_type(value, '$.source') = 'VARCHAR'
+    AND json_type(value, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+    AND json_type(value, '$.timestamp') = 'VARCHAR' AND json_type(value, '$.ingestion_timestamp') = 'VARCHAR'
+    AND TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL
+    AND TRY_CAST(json_extract_string(value, '$.ingestion_timestamp') AS TIMESTAMPTZ) IS NOT NULL
+    AND coalesce(json_type(value, '$.volume'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(value, '$.bid'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
+    AND coalesce(json_type(value, '$.ask'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT'))
+"""
+
+ARCHIVE_TICKS_SQL = "WITH " + _STORED_TICKS + """
+SELECT *, strftime(timezone('UTC', timestamp), '%Y') AS year, strftime(timezone('UTC', timestamp), '%m') AS month,
+       strftime(timezone('UTC', timestamp), '%d') AS day
+FROM stored
+"""
+
+INGESTION_LATENCY_SQL = "WITH " + _STORED_TICKS + """,
+lat AS (SELECT symbol, (epoch_us(ingestion_timestamp) - epoch_us(timestamp)) / 1e6 AS l FROM stored)
+SELECT symbol, count(*) AS ticks, quantile_cont(l, 0.5) AS p50, quantile_cont(l, 0.95) AS p95,
+       max(l) AS max_latency, quantile_cont(l, 0.95) <= 5 AS passed
+FROM lat GROUP BY symbol
+"""
+
+TICK_FRESHNESS_SQL = "WITH " + _STORED_TICKS + """,
+s AS (SELECT symbol, CAST(timezone('UTC', timestamp) AS DATE) AS day, epoch_us(timestamp) AS u FROM stored),
+b AS (SELECT *, epoch_us(CAST(day AS TIMESTAMP) + INTERVAL '13 hours 30 minutes') AS o,
+             epoch_us(CAST(day AS TIMESTAMP) + INTERVAL 20 HOUR) AS c FROM s),
+inside AS (SELECT *, u - lag(u) OVER (PARTITION BY symbol, day ORDER BY u) AS g FROM b WHERE u >= o AND u <= c)
+SELECT symbol, day, make_timestamp(min(u)) AS first_tick, make_timestamp(max(u)) AS last_tick,
+       greatest(coalesce(max(g), 0), min(u) - min(o), min(c) - max(u)) / 1e6 AS max_gap_seconds,
+       greatest(coalesce(max(g), 0), min(u) - min(o), min(c) - max(u)) / 1e6 <= 120 AS passed
+FROM inside GROUP BY symbol, day
+"""
+
+REPLAY_CANDLES_SQL = "WITH " + _COUNTED_TICKS + """,
+iv AS (SELECT * FROM (VALUES ('1m', 1), ('5m', 5)) t(label, minutes)),
+x AS (SELECT ticks.*, label,
+             make_timestamp(epoch_us(ts) - epoch_us(ts) % (CAST(minutes AS BIGINT) * 60000000)) AS win
+      FROM ticks, iv)
+SELECT symbol || strftime(win, '%Y%m%d%H%M%S') AS event_id, symbol, label AS interval, win AS timestamp,
+       arg_min(price, (ts, msg_offset)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, msg_offset)) AS close, coalesce(sum(volume), 0.0) AS volume,
+       'spark_streaming' AS source, count(*) AS tick_count
+FROM x GROUP BY symbol, label, win
+"""
+
+# Watermark rules of the live candle job: one micro-batch per arrival minute; the
+# watermark before a batch is the greatest tick time of earlier batches minus 10 s.
+_STREAM_RULES = "WITH " + _COUNTED_TICKS + """,
+b AS (SELECT batch, max(ts) AS bmax FROM ticks GROUP BY batch),
+w AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 10 SECOND AS wm FROM b),
+iv AS (SELECT * FROM (VALUES ('1m', 1), ('5m', 5)) t(label, minutes)),
+x AS (SELECT ticks.*, w.wm, label, minutes,
+             make_timestamp(epoch_us(ts) - epoch_us(ts) % (CAST(minutes AS BIGINT) * 60000000)) AS win
+      FROM ticks JOIN w USING (batch), iv),
+y AS (SELECT *, coalesce(win + to_minutes(CAST(minutes AS BIGINT)) <= wm, false) AS late FROM x)
+"""
+
+STREAM_CANDLES_SQL = _STREAM_RULES + """
+SELECT symbol || strftime(win, '%Y%m%d%H%M%S') AS event_id, symbol, label AS interval, win AS timestamp,
+       arg_min(price, (ts, msg_offset)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, msg_offset)) AS close, coalesce(sum(volume), 0.0) AS volume,
+       'spark_streaming' AS source, (SELECT max(msg_timestamp) FROM ticks) AS created_at
+FROM y
+WHERE NOT late AND win + to_minutes(CAST(minutes AS BIGINT)) <= (SELECT max(ts) - INTERVAL 10 SECOND FROM ticks)
+GROUP BY symbol, label, win
+"""
+
+LATE_TICK_DROPS_SQL = _STREAM_RULES + """
+SELECT symbol, label AS interval, count(*) AS ticks, count_if(late) AS dropped,
+       max(CASE WHEN late THEN (epoch_us(wm) - epoch_us(ts)) / 1e6 END) AS max_lateness_seconds
+FROM y GROUP BY symbol, label
+"""
+
+INGEST_VENDOR_TICKS_SQL = """
+WITH q AS (
+  SELECT *, CASE WHEN id IS NOT NULL AND id <> '' THEN id WHEN symbol IS NOT NULL THEN symbol ELSE '' END AS sym,
+         TRY_CAST(coalesce(time, '0') AS DECIMAL(38, 6)) AS ms
+  FROM vendor_quotes WHERE price IS NOT NULL),
+t AS (SELECT *, ms IS NOT NULL AS converted, make_timestamp(CAST(trunc(ms * 1000) AS BIGINT)) AS ts FROM q),
+r AS (SELECT *, list_filter([CASE WHEN NOT converted THEN 'conversion: time is not a number' END,
+                             CASE WHEN converted AND NOT regexp_full_match(sym, '[A-Z0-9.-]+') THEN 'pattern:symbol' END,
+                             CASE WHEN converted AND price < 0 THEN 'range:price' END,
+                             CASE WHEN converted AND volume < 0 THEN 'range:volume' END,
+                             CASE WHEN converted AND bid < 0 THEN 'range:bid' END,
+                             CASE WHEN converted AND ask < 0 THEN 'range:ask' END], lambda x: x IS NOT NULL) AS rules
+      FROM t)
+SELECT recv_seq, CASE WHEN len(rules) = 0 THEN 'published' ELSE 'rejected' END AS status,
+       CASE WHEN converted THEN sym || strftime(ts, '%Y%m%d%H%M%S') END AS event_id,
+       CASE WHEN converted THEN sym END AS symbol, CASE WHEN converted THEN ts END AS timestamp,
+       CASE WHEN converted THEN received_at END AS ingestion_timestamp,
+       CASE WHEN converted THEN price END AS price, CASE WHEN converted THEN volume END AS volume,
+       CASE WHEN converted THEN bid END AS bid, CASE WHEN converted THEN ask END AS ask,
+       CASE WHEN converted THEN 'yahoo_finance' END AS source,
+       CASE WHEN len(rules) > 0 THEN array_to_string(rules, '; ') END AS reason
+FROM r
+"""
+
+_BAR_CANDLE = """
+  symbol || strftime(timezone('UTC', ts), '%Y%m%d%H%M%S') AS event_id, symbol, interval, ts AS timestamp,
+  Open AS open, High AS high, Low AS low, Close AS close, Volume AS volume, 'yahoo_finance' AS source"""
+
+_BAR_VALID = """
+  coalesce(regexp_full_match(symbol, '[A-Z0-9.-]+')
+           AND Open IS NOT NULL AND isfinite(Open) AND Open >= 0 AND High IS NOT NULL AND isfinite(High) AND High >= 0
+           AND Low IS NOT NULL AND isfinite(Low) AND Low >= 0 AND Close IS NOT NULL AND isfinite(Close) AND Close >= 0
+           AND Volume IS NOT NULL AND isfinite(Volume) AND Volume >= 0, false)"""
+
+FETCH_RECENT_BARS_SQL = f"""
+WITH clock AS (SELECT max(fetched_at) AS as_of FROM vendor_bars WHERE interval = '1m'),
+recent AS (
+  SELECT b.*, c.as_of FROM vendor_bars b, clock c
+  WHERE b.interval = '1m' AND b.fetched_at <= c.as_of AND b.ts >= c.as_of - INTERVAL 6 MINUTE AND b.ts < c.as_of),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at DESC, Open DESC, High DESC,
+                                              Low DESC, Close DESC, Volume DESC) AS rn FROM recent) r WHERE rn = 1)
+SELECT {_BAR_CANDLE}, as_of AS created_at, {_BAR_VALID} AS valid
+FROM newest
+"""
+
+BACKFILL_BARS_SQL = f"""
+WITH span AS (
+  SELECT CAST(CAST(timezone('UTC', min(ts)) AS DATE) AS TIMESTAMP) AS start_ts,
+         CAST(CAST(timezone('UTC', max(ts)) AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY AS end_ts
+  FROM vendor_bars WHERE interval = '1m'),
+clock AS (SELECT max(fetched_at) AS created FROM vendor_bars),
+picked AS (
+  SELECT b.* FROM vendor_bars b, span s
+  WHERE b.interval = '1m' AND timezone('UTC', b.ts) >= s.start_ts AND timezone('UTC', b.ts) < s.end_ts),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at DESC, Open DESC, High DESC,
+                                              Low DESC, Close DESC, Volume DESC) AS rn FROM picked) r WHERE rn = 1)
+SELECT {_BAR_CANDLE}, c.created AS created_at, {_BAR_VALID} AS valid,
+       s.start_ts + to_days(CAST(floor(epoch(timezone('UTC', ts) - s.start_ts) / 604800) * 7 AS INTEGER))
+         AS chunk_start,
+       least(s.start_ts + to_days(CAST(floor(epoch(timezone('UTC', ts) - s.start_ts) / 604800) * 7 + 7 AS INTEGER)),
+             s.end_ts) AS chunk_end
+FROM newest, span s, clock c
+"""
+
+DEDUPE_TICK_STREAM_SQL = "WITH " + _COUNTED_TICKS.replace(
+    "         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,",
+    """         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
+         CASE WHEN json_type(value, '$.event_id') = 'VARCHAR' THEN json_extract_string(value, '$.event_id') END
+           AS event_id,
+         CASE WHEN json_type(value, '$.source') = 'VARCHAR' THEN json_extract_string(value, '$.source') END AS source,
+         CASE WHEN json_type(value, '$.ingestion_timestamp') = 'VARCHAR'
+              THEN TRY_CAST(json_extract_string(value, '$.ingestion_timestamp') AS TIMESTAMPTZ) END
+           AS ingestion_timestamp,
+         CASE WHEN json_type(value, '$.bid') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(value, '$.bid') AS DOUBLE) END AS bid,
+         CASE WHEN json_type(value, '$.ask') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(value, '$.ask') AS DOUBLE) END AS ask,""") + """,
+b AS (SELECT batch, max(ts) AS bmax FROM ticks GROUP BY batch),
+w AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 10 SECOND AS wm FROM b)
+SELECT min(msg_offset) AS msg_offset, event_id, symbol, ts AS timestamp, ingestion_timestamp, price, volume, bid, ask,
+       source
+FROM ticks JOIN w USING (batch)
+WHERE wm IS NULL OR ts >= wm
+GROUP BY event_id, symbol, ts, ingestion_timestamp, price, volume, bid, ask, source
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH clock AS (SELECT max(created_at) AS as_of FROM candle_log),
+syms AS (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM instruments WHERE active),
+p AS ({PREFER_SOURCE_SQL.replace("FROM candle_log) v", "FROM candle_log WHERE interval = '1m') v")}),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, interval ORDER BY timestamp DESC) AS r
+                       FROM p) x WHERE r <= 100),
+bad AS (SELECT *, (low > open OR low > close OR high < open OR high < close OR volume < 0) AS broken FROM top),
+per AS (SELECT symbol, bool_or(used_fallback) AS used_fallback, count(*) AS actual,
+               count(*) - count(DISTINCT timestamp) AS duplicates, max(timestamp) AS latest,
+               count_if(broken) AS ohlc_failures,
+               list(event_id ORDER BY timestamp DESC) FILTER (WHERE broken) AS ids
+        FROM bad GROUP BY symbol),
+j AS (SELECT s.symbol, coalesce(per.used_fallback, true) AS used_fallback, coalesce(actual, 0) AS actual,
+             coalesce(duplicates, 0) AS duplicates,
+             (epoch_us(c.as_of) - epoch_us(latest)) / 60000000.0 AS age, coalesce(ohlc_failures, 0) AS fails,
+             coalesce(ids[1:10], []) AS sample_ids
+      FROM syms s LEFT JOIN per USING (symbol), clock c)
+SELECT symbol, used_fallback, actual, actual >= 1 AS completeness_passed, duplicates,
+       duplicates = 0 AS uniqueness_passed, round_even(age, 2) AS age_minutes,
+       coalesce(age <= 10, false) AS freshness_passed, fails AS ohlc_failures, fails = 0 AS ohlc_passed,
+       sample_ids,
+       actual >= 1 AND duplicates = 0 AND coalesce(age <= 10, false) AND fails = 0 AS all_passed
+FROM j
+"""
