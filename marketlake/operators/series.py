@@ -15,12 +15,15 @@ def prefer_source(log: DataFrame) -> DataFrame:
 
     The two sources are never mixed within a series and calculated rows are
     never used. Versioning and the choice share one aggregation per key; the
-    per-series decision is a small aggregate joined back (AQE broadcasts it).
+    per-series flag is a window partitioned and ordered like the feature
+    windows downstream, so they reuse its exchange and sort. A candle series
+    holds at most one bar per interval step, so a partition is bounded by the
+    time span.
     """
     sides = visible_by_source(log, {"rec": S.RECONCILED, "off": S.OFFICIAL})
-    has_rec = (sides.groupBy(*S.SERIES)
-               .agg(F.max(F.col("rec").isNotNull()).alias("has_rec")))
-    chosen = sides.join(has_rec, list(S.SERIES))
+    whole = (Window.partitionBy(*S.SERIES).orderBy("timestamp")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    chosen = sides.withColumn("has_rec", F.max(F.col("rec").isNotNull()).over(whole))
     chosen = chosen.select(
         "*",
         F.when(F.col("has_rec"), F.col("rec")).otherwise(F.col("off")).alias("pick"),

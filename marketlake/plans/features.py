@@ -9,6 +9,7 @@ from marketlake import schemas as S
 from marketlake.operators import features as feats
 from marketlake.operators import series
 from marketlake.plans import clock
+from marketlake.session import cut_lineage
 from marketlake.sources import tables
 
 KEY = ["symbol", "interval", "timestamp"]
@@ -68,7 +69,9 @@ def context_asof_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feats.feature_history(preferred_bars(spark, data_dir))
+    """Every feature at every bar; the preferred bars feed both the bar features
+    and the context lookup, so they are materialised once."""
+    return feats.feature_history(cut_lineage(preferred_bars(spark, data_dir)))
 
 
 def generate_features(spark: SparkSession, data_dir: str, interval: str = "1m",
@@ -76,7 +79,7 @@ def generate_features(spark: SparkSession, data_dir: str, interval: str = "1m",
     """Feature rows at every active symbol's newest bar, market context attached."""
     log = tables.candle_log(spark, data_dir)
     computed_at = computed_at if computed_at is not None else clock.store_clock(log)
-    bars = series.prefer_source(log.filter(F.col("interval") == interval))
+    bars = cut_lineage(series.prefer_source(log.filter(F.col("interval") == interval)))
     wanted = series.active_symbols(tables.instruments(spark, data_dir))
     own = bars.join(wanted, "symbol", "left_semi")
     context = feats.market_context(bars)
