@@ -158,3 +158,38 @@ def store_valid(checked: DataFrame, contract: contracts.Contract, store: Store,
     finally:
         checked.unpersist()
 
+
+
+def ingest_vendor_ticks_job(quotes: DataFrame, store: Store) -> dict[str, int]:
+    """Normalise vendor quotes, publish valid ticks keyed by symbol (nulls
+    written) and dead-letter each failed message with its reason and the
+    original message."""
+    from marketlake.operators import vendor
+
+    ticks = vendor.normalize_quotes(quotes).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = ticks.filter(F.col("status") == "published").select(*S.TICK_COLUMNS)
+        topics.publish(topics.keyed_json(good, S.TICK_TOPIC), store.topics)
+        originals = quotes.select("recv_seq", F.to_json(F.struct(*quotes.columns)).alias("original"))
+        bad = ticks.filter(F.col("status") == "rejected").join(originals, "recv_seq")
+        topics.write_dead_letters(
+            topics.dead_letters(bad, F.col("reason"), F.col("original"), F.current_timestamp()), store.errors)
+        counts = ticks.groupBy("status").count().collect()
+        out = {"published": 0, "rejected": 0}
+        out.update({r["status"]: r["count"] for r in counts})
+        return out
+    finally:
+        ticks.unpersist()
+
+
+HEALTH = T.StructType([
+    T.StructField("check", T.StringType()), T.StructField("value", T.DoubleType()),
+    T.StructField("target", T.DoubleType()), T.StructField("passed", T.BooleanType()),
+    T.StructField("as_of", T.TimestampType()),
+])
+
+
+def health_verdict_job(verdict: DataFrame, store: Store, as_of) -> None:
+    """Append a verdict, stamped with its as_of time, to the health table for trending."""
+    table_sink.append(verdict.withColumn("as_of", F.lit(as_of).cast("timestamp")), store.table("health"),
+                      HEALTH, time_col="as_of", sort=("check",))

@@ -18,6 +18,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a message scan over all cores when it has fewer splits than the
+    cluster's parallelism.
+
+    Parsing JSON payloads is CPU-bound, and a topic archive held in a few small
+    files reads as a few splits. A large archive already has far more splits
+    than cores and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candle_log")
 
@@ -27,15 +41,15 @@ def feature_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tick_messages")
+    return spread_for_parsing(read_table(spark, data_dir, "tick_messages"))
 
 
 def candle_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "candle_messages")
+    return spread_for_parsing(read_table(spark, data_dir, "candle_messages"))
 
 
 def trading_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trading_messages")
+    return spread_for_parsing(read_table(spark, data_dir, "trading_messages"))
 
 
 def vendor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

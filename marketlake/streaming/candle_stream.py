@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlake import schemas as S
 from marketlake.functions.time import event_id
 from marketlake.operators.candles import counted_ticks
+from marketlake.sinks.topics import keyed_json
 
 MESSAGE_ENVELOPE = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -71,25 +72,29 @@ def candle_stream(messages: DataFrame, interval: str, watermark: str = WATERMARK
         F.lit(S.CALCULATED).alias("source"), F.current_timestamp().alias("created_at"))
 
 
-def idempotent_batch_writer(path: str) -> Callable[[DataFrame, int], None]:
+def idempotent_batch_writer(path: str, topic: str | None = None) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink writing each micro-batch to its own ``batch=<id>`` folder,
-    so a replayed batch overwrites itself instead of adding rows twice."""
+    so a replayed batch overwrites itself instead of adding rows twice. With a
+    ``topic`` the rows are written as keyed JSON messages (key = symbol)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
+        out = keyed_json(batch, topic) if topic else batch
+        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
     return write
 
 
 def start_candle_streams(messages: DataFrame, output: str, checkpoint_root: str,
                          intervals: Sequence[str] = ("1m", "5m"), watermark: str = WATERMARK,
-                         trigger: Mapping[str, object] | None = None) -> list[StreamingQuery]:
+                         trigger: Mapping[str, object] | None = None,
+                         topic: str | None = None) -> list[StreamingQuery]:
     """One query per interval, each with its own checkpoint, appending closed
-    candles to ``<output>/interval=<label>``."""
+    candles to ``<output>/interval=<label>`` (as keyed JSON when ``topic`` is given,
+    for the calculated-candle topic)."""
     queries = []
     for interval in intervals:
         q = (candle_stream(messages, interval, watermark).writeStream
              .outputMode("append")
              .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{interval}")
-             .foreachBatch(idempotent_batch_writer(f"{output.rstrip('/')}/interval={interval}")))
+             .foreachBatch(idempotent_batch_writer(f"{output.rstrip('/')}/interval={interval}", topic)))
         q = q.trigger(**(trigger or {"processingTime": "10 seconds"}))
         queries.append(q.queryName(f"candles_{interval}").start())
     return queries
@@ -103,3 +108,11 @@ def dropped_late(query: StreamingQuery) -> int:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
     return total
+
+
+def dedupe_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
+    """Opt-in step before candle building: ticks repeated within the watermark
+    (all nine tick fields equal) are dropped; the event id alone never makes
+    two ticks repeats, since distinct ticks share it."""
+    ticks = counted_ticks(messages).withWatermark("timestamp", watermark)
+    return ticks.dropDuplicatesWithinWatermark(list(S.TICK_COLUMNS))
