@@ -344,9 +344,17 @@ SELECT symbol, interval, timestamp,
 FROM l
 """
 
+def _utc_time(text: str) -> str:
+    """SQL parsing message time text: zoned spellings as given, zone-less ones as UTC
+    (whatever the session zone)."""
+    return (f"(CASE WHEN regexp_matches({text}, '(Z|[+-][0-9][0-9]:?[0-9][0-9])$') "
+            f"THEN TRY_CAST({text} AS TIMESTAMPTZ) "
+            f"ELSE timezone('UTC', TRY_CAST({text} AS TIMESTAMP)) END)")
+
+
 # Tick messages as the candle builder counts them: a JSON object with a string
 # symbol, a numeric price and a parseable time; nothing else is checked.
-_COUNTED_TICKS = """
+_COUNTED_TICKS = f"""
 parsed AS (
   SELECT msg_offset, msg_timestamp, value,
          CASE WHEN json_valid(value) THEN json_type(value) END AS kind
@@ -354,7 +362,7 @@ parsed AS (
 ticks AS (
   SELECT msg_offset, msg_timestamp, date_trunc('minute', msg_timestamp) AS batch,
          json_extract_string(value, '$.symbol') AS symbol,
-         TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+         {_utc_time("json_extract_string(value, '$.timestamp')")} AS ts,
          CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
          CASE WHEN json_type(value, '$.volume') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
               THEN CAST(json_extract(value, '$.volume') AS DOUBLE) END AS volume
@@ -362,19 +370,19 @@ ticks AS (
   WHERE kind = 'OBJECT' AND json_type(value, '$.symbol') = 'VARCHAR'
     AND json_type(value, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
     AND json_type(value, '$.timestamp') = 'VARCHAR'
-    AND TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL)
+    AND {_utc_time("json_extract_string(value, '$.timestamp')")} IS NOT NULL)
 """
 
 # Tick messages as the archive stores them.
-_STORED_TICKS = """
+_STORED_TICKS = f"""
 parsed AS (
   SELECT *, CASE WHEN json_valid(value) THEN json_type(value) END AS kind FROM tick_messages),
 stored AS (
   SELECT msg_offset,
          json_extract_string(value, '$.event_id') AS event_id,
          json_extract_string(value, '$.symbol') AS symbol,
-         TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS timestamp,
-         TRY_CAST(json_extract_string(value, '$.ingestion_timestamp') AS TIMESTAMPTZ) AS ingestion_timestamp,
+         {_utc_time("json_extract_string(value, '$.timestamp')")} AS timestamp,
+         {_utc_time("json_extract_string(value, '$.ingestion_timestamp')")} AS ingestion_timestamp,
          CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
          CASE WHEN json_type(value, '$.volume') <> 'NULL' THEN CAST(json_extract(value, '$.volume') AS DOUBLE) END
            AS volume,
@@ -387,8 +395,8 @@ stored AS (
     AND json_type(value, '$.source') = 'VARCHAR'
     AND json_type(value, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
     AND json_type(value, '$.timestamp') = 'VARCHAR' AND json_type(value, '$.ingestion_timestamp') = 'VARCHAR'
-    AND TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL
-    AND TRY_CAST(json_extract_string(value, '$.ingestion_timestamp') AS TIMESTAMPTZ) IS NOT NULL
+    AND {_utc_time("json_extract_string(value, '$.timestamp')")} IS NOT NULL
+    AND {_utc_time("json_extract_string(value, '$.ingestion_timestamp')")} IS NOT NULL
     AND coalesce(json_type(value, '$.volume'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
     AND coalesce(json_type(value, '$.bid'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')
     AND coalesce(json_type(value, '$.ask'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT'))
@@ -434,13 +442,13 @@ FROM x GROUP BY symbol, label, win
 # watermark before a batch is the greatest tick time of earlier batches minus 10 s.
 _STREAM_RULES = "WITH " + _COUNTED_TICKS + """,
 b AS (SELECT batch, max(ts) AS bmax FROM ticks GROUP BY batch),
-w AS (SELECT batch, max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                    - INTERVAL 10 SECOND AS wm FROM b),
+w AS (SELECT batch, epoch_us(max(bmax) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+                    - 10000000 AS wm FROM b),
 iv AS (SELECT * FROM (VALUES ('1m', 1), ('5m', 5)) t(label, minutes)),
-x AS (SELECT ticks.*, w.wm, label, minutes,
-             make_timestamp(epoch_us(ts) - epoch_us(ts) % (CAST(minutes AS BIGINT) * 60000000)) AS win
+x AS (SELECT ticks.*, w.wm, label, minutes, CAST(minutes AS BIGINT) * 60000000 AS step,
+             epoch_us(ts) - epoch_us(ts) % (CAST(minutes AS BIGINT) * 60000000) AS win_us
       FROM ticks JOIN w USING (batch), iv),
-y AS (SELECT *, coalesce(win + to_minutes(CAST(minutes AS BIGINT)) <= wm, false) AS late FROM x)
+y AS (SELECT *, make_timestamp(win_us) AS win, coalesce(win_us + step <= wm, false) AS late FROM x)
 """
 
 STREAM_CANDLES_SQL = _STREAM_RULES + """
@@ -449,13 +457,13 @@ SELECT symbol || strftime(win, '%Y%m%d%H%M%S') AS event_id, symbol, label AS int
        arg_max(price, (ts, msg_offset)) AS close, coalesce(sum(volume), 0.0) AS volume,
        'spark_streaming' AS source, (SELECT max(msg_timestamp) FROM ticks) AS created_at
 FROM y
-WHERE NOT late AND win + to_minutes(CAST(minutes AS BIGINT)) <= (SELECT max(ts) - INTERVAL 10 SECOND FROM ticks)
+WHERE NOT late AND win_us + step <= (SELECT epoch_us(max(ts)) - 10000000 FROM ticks)
 GROUP BY symbol, label, win
 """
 
 LATE_TICK_DROPS_SQL = _STREAM_RULES + """
 SELECT symbol, label AS interval, count(*) AS ticks, count_if(late) AS dropped,
-       max(CASE WHEN late THEN (epoch_us(wm) - epoch_us(ts)) / 1e6 END) AS max_lateness_seconds
+       max(CASE WHEN late THEN (wm - epoch_us(ts)) / 1e6 END) AS max_lateness_seconds
 FROM y GROUP BY symbol, label
 """
 
@@ -527,12 +535,12 @@ FROM newest, span s, clock c
 
 DEDUPE_TICK_STREAM_SQL = "WITH " + _COUNTED_TICKS.replace(
     "         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,",
-    """         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
+    f"""         CAST(json_extract(value, '$.price') AS DOUBLE) AS price,
          CASE WHEN json_type(value, '$.event_id') = 'VARCHAR' THEN json_extract_string(value, '$.event_id') END
            AS event_id,
          CASE WHEN json_type(value, '$.source') = 'VARCHAR' THEN json_extract_string(value, '$.source') END AS source,
          CASE WHEN json_type(value, '$.ingestion_timestamp') = 'VARCHAR'
-              THEN TRY_CAST(json_extract_string(value, '$.ingestion_timestamp') AS TIMESTAMPTZ) END
+              THEN {_utc_time("json_extract_string(value, '$.ingestion_timestamp')")} END
            AS ingestion_timestamp,
          CASE WHEN json_type(value, '$.bid') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
               THEN CAST(json_extract(value, '$.bid') AS DOUBLE) END AS bid,
