@@ -195,15 +195,16 @@ def violations(contract: Contract) -> Column:
     return F.when(F.col("__obj").isNull(), F.array(F.lit("malformed"))).otherwise(found)
 
 
-def typed_value(f: Field) -> Column:
-    """Typed value of one field, before any validity masking."""
+def typed_value(f: Field, value_col: str = "value") -> Column:
+    """Typed value of one field, before any validity masking. An object field
+    keeps its compact JSON text in the payload's own key order."""
     if f.kind == "string":
         return F.col(f"__s_{f.name}")
     if f.kind == "time":
         return parse_time(F.col(f"__s_{f.name}"))
     if f.kind == "number":
         return F.col(f"__n_{f.name}")
-    return F.when(F.col(_kind_col(f.name)) == "object", J.as_json_text(F.col(_var_col(f.name))))
+    return F.when(F.col(_kind_col(f.name)) == "object", F.get_json_object(F.col(value_col), f"$.{f.name}"))
 
 
 def staged_columns(contract: Contract) -> list[str]:
@@ -215,7 +216,7 @@ def check(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFr
     staged = with_fields(df, contract, value_col)
     staged = staged.withColumn("violations", violations(contract))
     valid = F.size("violations") == 0
-    typed = [F.when(valid, typed_value(f)).alias(f.name) for f in contract.fields]
+    typed = [F.when(valid, typed_value(f, value_col)).alias(f.name) for f in contract.fields]
     keep = [c for c in df.columns if c not in contract.keys]
     return staged.select(*keep, "violations", valid.alias("valid"), *typed)
 

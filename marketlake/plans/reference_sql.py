@@ -580,3 +580,173 @@ SELECT symbol, used_fallback, actual, actual >= 1 AS completeness_passed, duplic
        actual >= 1 AND duplicates = 0 AND coalesce(age <= 10, false) AND fails = 0 AS all_passed
 FROM j
 """
+
+
+_NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+_JSON_TYPE = {"string": "'VARCHAR'", "time": "'VARCHAR'", "object": "'OBJECT'"}
+
+
+def _contract_valid(contract) -> str:
+    """SQL condition: the message ``value`` obeys every rule of a contract."""
+    keys = ", ".join(f"'{f.name}'" for f in contract.fields)
+    parts = ["json_valid(value)", "json_type(value) = 'OBJECT'",
+             f"list_has_all([{keys}], json_keys(value))"]
+    for f in contract.fields:
+        t = f"json_type(value, '$.{f.name}')"
+        text = f"json_extract_string(value, '$.{f.name}')"
+        num = f"CAST(json_extract(value, '$.{f.name}') AS DOUBLE)"
+        want = _NUMBER_TYPES if f.kind == "number" else f"({_JSON_TYPE[f.kind]})"
+        if f.required:
+            parts.append(f"coalesce({t}, 'NULL') <> 'NULL' AND {t} IN {want}")
+        elif f.nullable:
+            parts.append(f"coalesce({t}, 'NULL') IN ('NULL', {want[1:-1]})")
+        else:
+            parts.append(f"({t} IS NULL OR {t} IN {want})")
+        if f.non_empty:
+            parts.append(f"coalesce(length({text}) > 0, true)")
+        if f.pattern:
+            parts.append(f"coalesce(regexp_full_match({text}, '[A-Z0-9.-]+'), true)")
+        if f.enum:
+            allowed = ", ".join(f"'{e}'" for e in f.enum)
+            parts.append(f"coalesce({text} IN ({allowed}), true)")
+        if f.kind == "number":
+            rng = [f"isfinite({num})"]
+            if f.minimum is not None:
+                rng.append(f"{num} >= {f.minimum}")
+            if f.maximum is not None:
+                rng.append(f"{num} <= {f.maximum}")
+            parts.append(f"coalesce({t} NOT IN {_NUMBER_TYPES} OR ({' AND '.join(rng)}), true)")
+        if f.kind == "time":
+            parts.append(f"coalesce({t} <> 'VARCHAR' OR {_utc_time(text)} IS NOT NULL, true)")
+    return "coalesce(" + "\n  AND ".join(parts) + ", false)"
+
+
+def _contract_columns(contract, defaults: dict[str, str] | None = None) -> str:
+    defaults = defaults or {}
+    cols = []
+    for f in contract.fields:
+        text = f"json_extract_string(value, '$.{f.name}')"
+        if f.kind == "string":
+            expr = text
+        elif f.kind == "time":
+            expr = _utc_time(text)
+        elif f.kind == "number":
+            expr = f"CASE WHEN json_type(value, '$.{f.name}') <> 'NULL' THEN CAST(json_extract(value, '$.{f.name}') AS DOUBLE) END"
+        else:
+            expr = f"CAST(json_extract(value, '$.{f.name}') AS VARCHAR)"
+        if f.name in defaults:
+            expr = f"coalesce({expr}, {defaults[f.name]})"
+        cols.append(f"CASE WHEN valid THEN {expr} END AS {f.name}")
+    return ",\n       ".join(cols)
+
+
+def _validate_sql(contract, topic: str, defaults: dict[str, str] | None = None) -> str:
+    return f"""
+WITH src AS (SELECT msg_offset, CASE WHEN json_valid(value) THEN value END AS value
+             FROM trading_messages WHERE topic = '{topic}'),
+m AS (SELECT msg_offset, value, {_contract_valid(contract)} AS valid FROM src)
+SELECT msg_offset, valid,
+       {_contract_columns(contract, defaults)}
+FROM m
+"""
+
+
+def _contracts():
+    from marketlake.operators import contracts
+
+    return contracts
+
+
+VALIDATE_SIGNALS_SQL = _validate_sql(_contracts().SIGNAL, "market.signals", {"features": "'{}'"})
+VALIDATE_ORDERS_SQL = _validate_sql(_contracts().ORDER, "market.orders", {"strategy": "''"})
+VALIDATE_TRADES_SQL = _validate_sql(_contracts().TRADE, "market.trades")
+VALIDATE_POSITIONS_SQL = _validate_sql(_contracts().POSITION, "market.positions")
+
+LATEST_POSITIONS_SQL = f"""
+WITH v AS ({VALIDATE_POSITIONS_SQL})
+SELECT symbol, quantity, average_entry_price, current_price, unrealized_pnl, updated_at, msg_offset
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY updated_at DESC, msg_offset DESC) AS rn
+      FROM v WHERE valid) r
+WHERE rn = 1
+"""
+
+SINK_CANDLE_TOPICS_SQL = f"""
+WITH src AS (SELECT msg_offset, topic, CASE WHEN json_valid(value) THEN value END AS value FROM candle_messages),
+m AS (SELECT msg_offset, topic, value, {_contract_valid(_contracts().CANDLE)} AS valid FROM src)
+SELECT msg_offset,
+       CASE topic WHEN 'market.candles.calculated' THEN 'calculated' WHEN 'market.candles.reconciled' THEN 'reconciled'
+                  ELSE 'raw' END AS zone,
+       valid,
+       {_contract_columns(_contracts().CANDLE)}
+FROM m
+"""
+
+
+def _contract_labels(contract) -> str:
+    """SQL list of the labels of every rule a message ``value`` breaks (sorted)."""
+    keys = ", ".join(f"'{f.name}'" for f in contract.fields)
+    rules = []
+    for f in contract.fields:
+        t = f"json_type(value, '$.{f.name}')"
+        text = f"json_extract_string(value, '$.{f.name}')"
+        num = f"CAST(json_extract(value, '$.{f.name}') AS DOUBLE)"
+        want = _NUMBER_TYPES if f.kind == "number" else f"({_JSON_TYPE[f.kind]})"
+        absent = f"coalesce({t}, 'NULL') = 'NULL'"
+        if f.required:
+            rules.append(f"CASE WHEN {absent} THEN 'missing:{f.name}' END")
+        elif not f.nullable:
+            rules.append(f"CASE WHEN {t} = 'NULL' THEN 'type:{f.name}' END")
+        rules.append(f"CASE WHEN NOT {absent} AND {t} NOT IN {want} THEN 'type:{f.name}' END")
+        is_text = f"{t} = 'VARCHAR'"
+        if f.non_empty:
+            rules.append(f"CASE WHEN {is_text} AND length({text}) = 0 THEN 'empty:{f.name}' END")
+        if f.pattern:
+            rules.append(f"CASE WHEN {is_text} AND NOT regexp_full_match({text}, '[A-Z0-9.-]+') "
+                         f"THEN 'pattern:{f.name}' END")
+        if f.enum:
+            allowed = ", ".join(f"'{e}'" for e in f.enum)
+            rules.append(f"CASE WHEN {is_text} AND {text} NOT IN ({allowed}) THEN 'enum:{f.name}' END")
+        if f.kind == "number":
+            bad = [f"NOT isfinite({num})"]
+            if f.minimum is not None:
+                bad.append(f"{num} < {f.minimum}")
+            if f.maximum is not None:
+                bad.append(f"{num} > {f.maximum}")
+            rules.append(f"CASE WHEN {t} IN {_NUMBER_TYPES} AND ({' OR '.join(bad)}) THEN 'range:{f.name}' END")
+        if f.kind == "time":
+            rules.append(f"CASE WHEN {is_text} AND {_utc_time(text)} IS NULL THEN 'time:{f.name}' END")
+    unknown = (f"list_transform(list_filter(json_keys(value), lambda k: NOT list_contains([{keys}], k)), "
+               f"lambda k: 'unknown_key:' || k)")
+    found = f"list_sort(list_concat(list_filter([{', '.join(rules)}], lambda x: x IS NOT NULL), {unknown}))"
+    return f"CASE WHEN value IS NULL OR json_type(value) <> 'OBJECT' THEN ['malformed'] ELSE {found} END"
+
+
+def _checked_messages_sql() -> str:
+    c = _contracts()
+    routed = ", ".join(f"'{t}'" for t in c.TOPIC_ENTITY)
+    parts = []
+    for entity, contract in c.CONTRACTS.items():
+        topics = [t for t, e in c.TOPIC_ENTITY.items() if e == entity]
+        where = (f"topic NOT IN ({routed})" if entity == "candle"
+                 else "topic IN (" + ", ".join(f"'{t}'" for t in topics) + ")")
+        parts.append(f"SELECT msg_offset, topic, msg_timestamp, raw, '{entity}' AS entity, "
+                     f"{_contract_labels(contract)} AS violations FROM src WHERE {where}")
+    src = ("src AS (SELECT msg_offset, topic, msg_timestamp, value AS raw, "
+           "CASE WHEN json_valid(value) THEN value END AS value FROM ("
+           "SELECT msg_offset, topic, value, msg_timestamp FROM tick_messages UNION ALL "
+           "SELECT msg_offset, topic, value, msg_timestamp FROM candle_messages UNION ALL "
+           "SELECT msg_offset, topic, value, msg_timestamp FROM trading_messages) u)")
+    return f"WITH {src},\nchecked AS (\n" + "\nUNION ALL\n".join(parts) + ")"
+
+
+CONTRACT_VIOLATIONS_SQL = _checked_messages_sql() + """
+SELECT msg_offset, topic, entity, violations FROM checked
+"""
+
+REJECT_RATES_SQL = _checked_messages_sql() + """,
+d AS (SELECT *, CAST(timezone('UTC', msg_timestamp) AS DATE) AS day,
+             row_number() OVER (PARTITION BY topic, raw ORDER BY msg_offset) > 1 AS repeat FROM checked)
+SELECT topic, day, count(*) AS messages, count_if(len(violations) > 0) AS rejected, count_if(repeat) AS repeated,
+       count_if(len(violations) > 0) / count(*) AS reject_rate
+FROM d GROUP BY topic, day
+"""
