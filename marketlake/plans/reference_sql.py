@@ -750,3 +750,101 @@ SELECT topic, day, count(*) AS messages, count_if(len(violations) > 0) AS reject
        count_if(len(violations) > 0) / count(*) AS reject_rate
 FROM d GROUP BY topic, day
 """
+
+
+def _over(sql: str, bars: str) -> str:
+    """The same per-bar statement over another set of bars (in place of the preferred candles)."""
+    return sql.replace(PREFER_SOURCE_SQL, bars)
+
+
+CONTEXT_ASOF_FEATURES_SQL = f"""
+WITH p AS ({PREFER_SOURCE_SQL}),
+c AS (SELECT symbol, interval, timestamp, (close - c1) / c1 AS ret
+      FROM (SELECT *, lag(close) OVER (PARTITION BY symbol, interval ORDER BY timestamp) AS c1
+            FROM p WHERE symbol IN ('SPY', 'QQQ')) x
+      WHERE c1 > 0),
+spy AS (SELECT interval, timestamp, ret FROM c WHERE symbol = 'SPY'),
+qqq AS (SELECT interval, timestamp, ret FROM c WHERE symbol = 'QQQ'),
+n AS (SELECT symbol, interval, timestamp,
+             count(*) OVER (PARTITION BY symbol, interval ORDER BY timestamp
+                            ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS n FROM p)
+SELECT n.symbol, n.interval, n.timestamp,
+       CASE WHEN n.n >= 2 THEN s.ret END AS context_spy_return_1,
+       CASE WHEN n.n >= 2 THEN q.ret END AS context_qqq_return_1
+FROM n ASOF LEFT JOIN spy s ON n.interval = s.interval AND n.timestamp >= s.timestamp
+       ASOF LEFT JOIN qqq q ON n.interval = q.interval AND n.timestamp >= q.timestamp
+"""
+
+_BAR_FEATURE_SQLS = ("BAR_RETURNS_SQL", "BAR_SHAPE_SQL", "EMA_SERIES_SQL", "RSI_SERIES_SQL", "ATR_SERIES_SQL",
+                     "ROLLING_VOLATILITY_SQL", "RELATIVE_VOLUME_SERIES_SQL", "VWAP_SERIES_SQL")
+_BAR_FEATURES = ("return_1", "return_5", "log_return_1", "candle_body", "upper_wick", "lower_wick", "ema_9",
+                 "ema_21", "rsi_14", "atr_14", "rolling_std_10", "relative_volume", "vwap")
+
+
+def _wide_features(bars: str) -> str:
+    """All thirteen bar features per bar of ``bars``, one column each."""
+    parts = [f"({_over(globals()[name], bars)}) f{i}" for i, name in enumerate(_BAR_FEATURE_SQLS)]
+    joined = parts[0] + "".join(f"\n  JOIN {p} USING (symbol, interval, timestamp)" for p in parts[1:])
+    return f"SELECT * FROM {joined}"
+
+
+FEATURE_HISTORY_SQL = f"""
+WITH wide AS ({_wide_features(PREFER_SOURCE_SQL)}),
+ctx AS ({CONTEXT_ASOF_FEATURES_SQL}),
+allf AS (SELECT * FROM wide LEFT JOIN ctx USING (symbol, interval, timestamp))
+SELECT symbol, interval, timestamp, feature_name, feature_value
+FROM (UNPIVOT allf ON {", ".join(_BAR_FEATURES)}, context_spy_return_1, context_qqq_return_1
+      INTO NAME feature_name VALUE feature_value)
+"""
+
+_PREFERRED_1M = PREFER_SOURCE_SQL.replace("FROM candle_log) v", "FROM candle_log WHERE interval = '1m') v")
+_NEWEST_50_ACTIVE = f"""
+SELECT * FROM (
+  SELECT p.*, row_number() OVER (PARTITION BY symbol, interval ORDER BY timestamp DESC) AS recent
+  FROM ({_PREFERRED_1M}) p
+  WHERE symbol IN (SELECT upper(trim(symbol)) FROM instruments WHERE active)) x
+WHERE recent <= 50
+"""
+
+GENERATE_FEATURES_SQL = f"""
+WITH wide AS ({_wide_features(_NEWEST_50_ACTIVE)}),
+loaded AS (SELECT symbol, interval, max(timestamp) AS newest, count(*) AS n FROM ({_NEWEST_50_ACTIVE}) b
+           GROUP BY ALL HAVING count(*) >= 2),
+snap AS (SELECT w.* FROM wide w JOIN loaded l ON w.symbol = l.symbol AND w.interval = l.interval
+                                           AND w.timestamp = l.newest),
+own AS (SELECT symbol, timestamp, interval, feature_name, feature_value
+        FROM (UNPIVOT snap ON {", ".join(_BAR_FEATURES)} INTO NAME feature_name VALUE feature_value)),
+ctx AS ({_over(MARKET_CONTEXT_SQL, _PREFERRED_1M)}),
+ctx_rows AS (SELECT l.symbol, l.newest AS timestamp, l.interval, c.feature_name, c.feature_value
+             FROM loaded l JOIN ctx c ON l.interval = c.interval)
+SELECT *, (SELECT max(created_at) FROM candle_log) AS computed_at
+FROM (SELECT * FROM own UNION ALL SELECT * FROM ctx_rows) r
+"""
+
+RECONCILE_WINDOW_SQL = _PAIRS.replace(
+    f"v AS ({VISIBLE_CANDLES_SQL}),",
+    f"""v AS (SELECT x.* FROM ({VISIBLE_CANDLES_SQL}) x,
+            (SELECT CAST(max(CAST(timezone('UTC', timestamp) AS DATE)) AS TIMESTAMP) AS day FROM candle_log) d
+          WHERE x.interval IN ('1m', '5m') AND timezone('UTC', x.timestamp) >= d.day
+            AND timezone('UTC', x.timestamp) < d.day + INTERVAL 1 DAY),""") + """
+SELECT event_id, symbol, interval, timestamp, open, high, low, close, volume, 'reconciled' AS source,
+       (SELECT max(created_at) FROM candle_log) AS created_at, reconciliation_status
+FROM marked WHERE emitted
+"""
+
+HEALTH_VERDICT_SQL = f"""
+WITH o AS (SELECT CAST(count(*) AS DOUBLE) AS v FROM ({OHLC_VIOLATION_ROWS_SQL}) a),
+c AS (SELECT sum(reconciled) / sum(official) AS v FROM ({SESSION_COVERAGE_SQL}) b),
+g AS (SELECT max(max_gap_seconds) AS v FROM ({TICK_FRESHNESS_SQL}) t),
+p AS (SELECT v FROM (WITH {_STORED_TICKS}
+      SELECT quantile_cont((epoch_us(ingestion_timestamp) - epoch_us(timestamp)) / 1e6, 0.95) AS v FROM stored) q),
+checks AS (
+  SELECT 'ohlc_violations' AS "check", v AS value, CAST(0.0 AS DOUBLE) AS target, coalesce(v <= 0.0, false) AS passed FROM o
+  UNION ALL SELECT 'reconciled_coverage', v, CAST(0.99 AS DOUBLE), coalesce(v >= 0.99, false) FROM c
+  UNION ALL SELECT 'max_tick_gap_seconds', v, CAST(120.0 AS DOUBLE), coalesce(v <= 120.0, false) FROM g
+  UNION ALL SELECT 'ingestion_p95_seconds', v, CAST(5.0 AS DOUBLE), coalesce(v <= 5.0, false) FROM p)
+SELECT * FROM checks
+UNION ALL SELECT 'all', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), bool_and(passed) FROM checks
+"""
+
+RESTART_CANDLE_STREAM_SQL = STREAM_CANDLES_SQL

@@ -46,8 +46,9 @@ def dedupe_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles of two checkpointed runs split between two micro-batches."""
     ticks = _ticks(spark, data_dir)
+    created_at = clock.column_max(ticks, "msg_timestamp")
     checkpoint = scratch_dir(spark, "candle-restart")
     cut = restart.split_point(ticks)
-    first = restart.run_incremental(spark, ticks, checkpoint, until_offset=cut)
-    second = restart.run_incremental(spark, ticks, checkpoint)
+    first = restart.run_incremental(spark, ticks, checkpoint, created_at=created_at, until_offset=cut)
+    second = restart.run_incremental(spark, ticks, checkpoint, created_at=created_at)
     return first.unionByName(second).select(*CANDLE_OUT)
