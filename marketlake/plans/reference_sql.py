@@ -848,3 +848,14 @@ UNION ALL SELECT 'all', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), bool_and(pas
 """
 
 RESTART_CANDLE_STREAM_SQL = STREAM_CANDLES_SQL
+
+FEATURE_VECTOR_SQL = """
+WITH newest AS (SELECT symbol, interval, max(timestamp) AS ts FROM feature_log GROUP BY ALL),
+best AS (
+  SELECT f.symbol, f.interval, f.timestamp, f.feature_name,
+         arg_max(f.feature_value, (f.computed_at, f.feature_value)) AS v
+  FROM feature_log f JOIN newest n ON f.symbol = n.symbol AND f.interval = n.interval AND f.timestamp = n.ts
+  GROUP BY ALL)
+SELECT symbol, interval, timestamp, map_from_entries(list((feature_name, v))) AS features
+FROM best GROUP BY ALL
+"""
