@@ -3,8 +3,10 @@
 Per symbol, trades in time order build a signed position (BUY adds, SELL
 subtracts). An *epoch* starts whenever the position leaves zero or flips
 sign; the average entry price is the volume-weighted price of the quantity
-that opened or added to the current epoch's position. Everything is a running
-window aggregate, so no trade list is ever collected. The newest state per
+that opened or added to the current epoch's position (reductions leave it
+unchanged). Unlike an average cost carried through partial exits, this rule
+is a plain running total, so it stays exact when computed in parallel. Everything is a running
+total, so no trade list is ever collected. The newest state per
 symbol is marked to the latest preferred close.
 """
 
@@ -13,31 +15,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.running import running_sum
 from marketlake.operators.versions import latest_by
 from marketlake.schemas import SYMBOL_PATTERN
 
 
 def running_positions(trades: DataFrame) -> DataFrame:
-    """Position after every trade: quantity, average entry price and epoch."""
+    """Position after every trade: quantity, average entry price and epoch.
+
+    Every running total is computed in two levels (per symbol and UTC day,
+    plus day offsets), so a symbol with a large share of all trades is never
+    held in one task.
+    """
     signed = F.when(F.col("side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
-    w = Window.partitionBy("symbol").orderBy("timestamp", "msg_offset")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    t = trades.select("symbol", "timestamp", "msg_offset", "price", signed.alias("q"))
-    t = t.withColumn("pos", F.sum("q").over(run))
+    order = ["timestamp", "msg_offset"]
+    t = trades.select("symbol", "timestamp", "msg_offset", "price", signed.alias("q"),
+                      F.to_date("timestamp").alias("day"))
+    t = running_sum(t, ["symbol"], "day", order, "q", "pos")
     t = t.withColumn("before", F.col("pos") - F.col("q"))
-    opens = (F.col("before") == 0) | (F.signum("before") * F.signum("pos") < 0)
-    t = t.withColumn("epoch", F.sum(F.when(opens & (F.col("pos") != 0), 1).otherwise(0)).over(run))
+    opens = ((F.col("before") == 0) | (F.signum("before") * F.signum("pos") < 0)) & (F.col("pos") != 0)
+    t = t.withColumn("starts", opens.cast("long"))
+    t = running_sum(t, ["symbol"], "day", order, "starts", "epoch")
     # Quantity that opens or adds to the position: all of it in the position's
     # direction, or only the part beyond zero on a flip.
-    adds = (F.when(F.signum("q") == F.signum("pos"),
-                   F.least(F.abs("q"), F.abs("pos")))
+    adds = (F.when(F.signum("q") == F.signum("pos"), F.least(F.abs("q"), F.abs("pos")))
             .otherwise(F.lit(0.0)))
-    t = t.withColumn("adds", adds)
-    ew = Window.partitionBy("symbol", "epoch").orderBy("timestamp", "msg_offset").rowsBetween(
-        Window.unboundedPreceding, 0)
-    cost = F.sum(F.col("adds") * F.col("price")).over(ew)
-    qty = F.sum("adds").over(ew)
-    avg = F.when((F.col("pos") != 0) & (qty > 0), cost / qty)
+    t = t.withColumn("adds", adds).withColumn("cost", F.col("adds") * F.col("price"))
+    t = running_sum(t, ["symbol", "epoch"], "day", order, "cost", "epoch_cost")
+    t = running_sum(t, ["symbol", "epoch"], "day", order, "adds", "epoch_qty")
+    avg = F.when((F.col("pos") != 0) & (F.col("epoch_qty") > 0), F.col("epoch_cost") / F.col("epoch_qty"))
     return t.select("symbol", "timestamp", "msg_offset", F.col("pos").alias("quantity"),
                     avg.alias("average_entry_price"))
 

@@ -27,6 +27,19 @@ def ema(values, period):
     return e
 
 
+def epoch_step(pos, q, price, cost, qty):
+    """One trade of the brute-force fold: a new epoch starts when the position
+    leaves zero or flips; opened quantity accumulates at its price."""
+    new = pos + q
+    if new == 0:
+        return new, (0.0, 0.0)
+    if pos == 0 or (pos > 0) != (new > 0):
+        return new, (price * abs(new), abs(new))
+    if (q > 0) == (pos > 0):
+        return new, (cost + price * abs(q), qty + abs(q))
+    return new, (cost, qty)
+
+
 def test_positions_match_a_brute_force_fold(spark):
     # Made-up trades: add, add, reduce, flip short, back to flat, open long again.
     trades = [("BUY", 10, 100.0), ("BUY", 10, 110.0), ("SELL", 5, 120.0), ("SELL", 20, 90.0), ("BUY", 5, 95.0),
@@ -36,18 +49,12 @@ def test_positions_match_a_brute_force_fold(spark):
                                      "quantity double, price double")
     got = [(r["quantity"], r["average_entry_price"]) for r in
            positions.running_positions(df).orderBy("msg_offset").collect()]
-    pos, avg, expected = 0.0, None, []
+    pos, expected = 0.0, []
+    cost = qty = 0.0
     for side, q, p in trades:
         q = q if side == "BUY" else -q
-        new = pos + q
-        if new == 0:
-            avg = None
-        elif pos == 0 or (pos > 0) != (new > 0):
-            avg = p
-        elif (q > 0) == (pos > 0):
-            avg = (avg * abs(pos) + p * abs(q)) / abs(new)
-        pos = new
-        expected.append((pos, avg))
+        pos, (cost, qty) = epoch_step(pos, q, p, cost, qty)
+        expected.append((pos, cost / qty if pos != 0 else None))
     assert len(got) == len(expected)
     for (gq, ga), (eq, ea) in zip(got, expected):
         assert gq == eq
@@ -97,3 +104,25 @@ def test_breakout_and_reversion_signals_are_valid_signals(spark):
     assert all("pattern:symbol" in r["violations"] for r in bad)
     rev = signals.vwap_reversion(bars(spark, [100.0 + (i % 3) for i in range(40)] + [130.0])).collect()
     assert rev and rev[-1]["signal"] == "SELL"
+
+
+def test_positions_across_days_match_single_pass(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, pos = [], 0
+    for i in range(300):
+        side = "BUY" if (pos <= 0 and rng.random() < 0.7) or (pos > 0 and rng.random() < 0.4) else "SELL"
+        q = float(rng.randint(1, 20))
+        pos += q if side == "BUY" else -q
+        rows.append((i, "AAA", T0 + timedelta(hours=7 * i), side, q, float(rng.randint(90, 110))))
+    df = spark.createDataFrame(rows, "msg_offset long, symbol string, timestamp timestamp, side string, "
+                                     "quantity double, price double")
+    got = positions.running_positions(df).orderBy("msg_offset").collect()
+    p, cost, qty = 0.0, 0.0, 0.0
+    for (_, _, _, side, q, price), r in zip(rows, got):
+        q = q if side == "BUY" else -q
+        p, (cost, qty) = epoch_step(p, q, price, cost, qty)
+        avg = cost / qty if p != 0 else None
+        assert r["quantity"] == p
+        assert (r["average_entry_price"] is None and avg is None) or r["average_entry_price"] == pytest.approx(avg)
