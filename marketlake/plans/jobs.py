@@ -59,16 +59,47 @@ def archive_ticks_batch(batch: DataFrame, store: Store, at=None) -> dict[str, in
         parsed.unpersist()
 
 
-def run_tick_archive(messages_stream: DataFrame, store: Store, checkpoint: str,
+def once_per_batch(spark: SparkSession, marker_root: str, write) -> callable:
+    """foreachBatch body that runs ``write(batch)`` once per batch id.
+
+    A replayed micro-batch (after a failure between the writes and the offset
+    commit) finds its commit marker and is skipped, so it adds no rows twice.
+    The marker is written only after every write of the batch succeeded; a
+    failed write raises, the batch fails and its offsets are not committed.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        marker = f"{marker_root.rstrip('/')}/batch={batch_id}"
+        try:
+            spark.read.parquet(marker)
+            return
+        except Exception:
+            pass
+        write(batch)
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+    return run
+
+
+def run_tick_archive(spark: SparkSession, messages_stream: DataFrame, store: Store, checkpoint: str,
                      processing_time: str = "10 seconds"):
-    """Stream the tick topic into the archive, one micro-batch per trigger."""
+    """Stream the tick topic into the archive, one micro-batch per trigger
+    (at most 500 messages per batch with the default source settings)."""
+    body = once_per_batch(spark, f"{checkpoint.rstrip('/')}/commits",
+                          lambda df: archive_ticks_batch(df, store))
     return (messages_stream.writeStream
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=processing_time)
-            .foreachBatch(lambda df, _id: archive_ticks_batch(df, store))
+            .foreachBatch(body)
             .start())
 
 
+def run_candle_sink(spark: SparkSession, messages_stream: DataFrame, store: Store, checkpoint: str,
+                    processing_time: str = "10 seconds"):
+    """Stream the candle topics into the lake and the candle table."""
+    body = once_per_batch(spark, f"{checkpoint.rstrip('/')}/commits", lambda df: sink_candles_batch(df, store))
+    return (messages_stream.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(processingTime=processing_time).foreachBatch(body).start())
+
+
 def sink_candles_batch(batch: DataFrame, store: Store) -> dict[str, int]:
     """Validate candle messages, route valid ones to their topic's lake zone,
     upsert them, and dead-letter the rest with their violations."""

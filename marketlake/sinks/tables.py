@@ -32,6 +32,8 @@ def project(df: DataFrame, schema: T.StructType) -> DataFrame:
 def append(df: DataFrame, path: str, schema: T.StructType, time_col: str = "timestamp",
            sort: Sequence[str] = ("symbol",)) -> None:
     """Append rows partitioned by yyyyMM of ``time_col``. An empty input writes nothing."""
+    if df.isEmpty():
+        return
     out = project(df, schema).withColumn(PARTITION, year_month(F.col(time_col)))
     (out.repartition(PARTITION).sortWithinPartitions(*sort, time_col)
      .write.mode("append").partitionBy(PARTITION).parquet(path))

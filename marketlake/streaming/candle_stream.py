@@ -33,12 +33,13 @@ MESSAGE_ENVELOPE = T.StructType([
 WATERMARK = "10 seconds"
 
 
-def tick_source(spark: SparkSession, path: str | None = None,
+def message_source(spark: SparkSession, path: str | None = None,
                 kafka_options: Mapping[str, str] | None = None,
                 max_per_trigger: int = 500, starting_offsets: str = "latest") -> DataFrame:
-    """Streaming DataFrame of tick messages in the ``MESSAGE_ENVELOPE`` shape.
+    """Streaming DataFrame of topic messages in the ``MESSAGE_ENVELOPE`` shape.
 
-    With Kafka options the topic is read from ``starting_offsets`` with at most
+    With Kafka options (``subscribe`` may list several topics; each record keeps
+    its topic) the topics are read from ``starting_offsets`` with at most
     ``max_per_trigger`` offsets per micro-batch; otherwise message files in
     ``path`` are read, ``max_per_trigger`` files per micro-batch.
     """
@@ -55,6 +56,13 @@ def tick_source(spark: SparkSession, path: str | None = None,
             .option("maxFilesPerTrigger", str(max_per_trigger)).parquet(path))
 
 
+def tick_source(spark: SparkSession, path: str | None = None,
+                kafka_options: Mapping[str, str] | None = None,
+                max_per_trigger: int = 500, starting_offsets: str = "latest") -> DataFrame:
+    """The tick topic as a stream, from the latest offset by default."""
+    return message_source(spark, path, kafka_options, max_per_trigger, starting_offsets)
+
+
 def candle_stream(messages: DataFrame, interval: str, watermark: str = WATERMARK) -> DataFrame:
     """Streaming OHLCV candles of one interval from tick messages."""
     minutes = S.INTERVAL_MINUTES[interval]
@@ -116,3 +124,19 @@ def dedupe_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     two ticks repeats, since distinct ticks share it."""
     ticks = counted_ticks(messages).withWatermark("timestamp", watermark)
     return ticks.dropDuplicatesWithinWatermark(list(S.TICK_COLUMNS))
+
+
+def publish_stream(df: DataFrame, topic: str, checkpoint: str, path: str | None = None,
+                   kafka_options: Mapping[str, str] | None = None, key_col: str = "symbol",
+                   trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Append a stream to a topic as keyed JSON (nulls written): to Kafka when
+    options are given, else to a message folder, one folder per micro-batch."""
+    writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(
+        **(trigger or {"processingTime": "10 seconds"}))
+    if kafka_options:
+        return (keyed_json(df, topic, key_col).selectExpr("topic", "key", "value").writeStream
+                .format("kafka").options(**kafka_options).option("checkpointLocation", checkpoint)
+                .outputMode("append").start())
+    if path is None:
+        raise ValueError("publish_stream needs a folder or Kafka options")
+    return writer.foreachBatch(idempotent_batch_writer(path, topic)).start()

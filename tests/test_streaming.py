@@ -88,3 +88,37 @@ def test_restart_from_checkpoint_equals_one_run(spark, scratch):
     second = restart.run_incremental(spark, ticks, ckpt).collect()
     both = [(r["symbol"], r["timestamp"], r["open"], r["close"], r["volume"]) for r in first + second]
     assert len(both) == len(set(both)) and set(both) == whole
+
+
+def test_structured_stream_restart_from_checkpoint(spark, scratch):
+    src = os.path.join(scratch, "in")
+    out = os.path.join(scratch, "out")
+    ckpt = os.path.join(scratch, "ckpt")
+    write_batches(spark, src, BATCHES[:3])
+    stream = candle_stream.tick_source(spark, path=src, max_per_trigger=1)
+    q = candle_stream.start_candle_streams(stream, out, ckpt, ["1m"], trigger={"availableNow": True})[0]
+    q.awaitTermination(120)
+    extra = messages(BATCHES)[5:]
+    by_batch = {}
+    for r in extra:
+        by_batch.setdefault(r[5], []).append(r)
+    for _, rs in sorted(by_batch.items()):
+        spark.createDataFrame(rs, candle_stream.MESSAGE_ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+    stream = candle_stream.tick_source(spark, path=src, max_per_trigger=1)
+    q = candle_stream.start_candle_streams(stream, out, ckpt, ["1m"], trigger={"availableNow": True})[0]
+    q.awaitTermination(120)
+    got = spark.read.parquet(os.path.join(out, "interval=1m"))
+    rows = sorted((r["timestamp"].strftime("%H:%M"), r["open"], r["high"], r["low"], r["close"]) for r in got.collect())
+    assert rows == [("00:00", 1, 9, 1, 3), ("00:02", 4, 5, 4, 5)]
+
+
+def test_stream_sink_runs_each_batch_once(spark, scratch):
+    from marketlake.plans import jobs
+
+    calls = []
+    body = jobs.once_per_batch(spark, os.path.join(scratch, "commits"), lambda df: calls.append(df.count()))
+    df = spark.range(3)
+    body(df, 0)
+    body(df, 0)
+    body(df, 1)
+    assert calls == [3, 3]
