@@ -222,5 +222,8 @@ def check(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFr
 
 
 def split_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid rows and rejected rows of a checked batch."""
+    """Valid rows and rejected rows of a checked batch.
+
+    Persist or checkpoint ``checked`` first: a filter on the rule result is
+    otherwise pushed through the rule projections, inlining every rule."""
     return checked.filter("valid"), checked.filter("NOT valid")

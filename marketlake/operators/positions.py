@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.running import running_sum
+from marketlake.session import cut_lineage
 from marketlake.operators.versions import latest_by
 from marketlake.schemas import SYMBOL_PATTERN
 
@@ -29,20 +30,19 @@ def running_positions(trades: DataFrame) -> DataFrame:
     """
     signed = F.when(F.col("side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
     order = ["timestamp", "msg_offset"]
-    t = trades.select("symbol", "timestamp", "msg_offset", "price", signed.alias("q"),
-                      F.to_date("timestamp").alias("day"))
-    t = running_sum(t, ["symbol"], "day", order, "q", "pos")
+    t = cut_lineage(trades.select("symbol", "timestamp", "msg_offset", "price", signed.alias("q"),
+                                  F.to_date("timestamp").alias("day")))
+    t = running_sum(t, ["symbol"], "day", order, {"pos": "q"})
     t = t.withColumn("before", F.col("pos") - F.col("q"))
     opens = ((F.col("before") == 0) | (F.signum("before") * F.signum("pos") < 0)) & (F.col("pos") != 0)
-    t = t.withColumn("starts", opens.cast("long"))
-    t = running_sum(t, ["symbol"], "day", order, "starts", "epoch")
+    t = cut_lineage(t.withColumn("starts", opens.cast("long")))
+    t = running_sum(t, ["symbol"], "day", order, {"epoch": "starts"})
     # Quantity that opens or adds to the position: all of it in the position's
     # direction, or only the part beyond zero on a flip.
     adds = (F.when(F.signum("q") == F.signum("pos"), F.least(F.abs("q"), F.abs("pos")))
             .otherwise(F.lit(0.0)))
-    t = t.withColumn("adds", adds).withColumn("cost", F.col("adds") * F.col("price"))
-    t = running_sum(t, ["symbol", "epoch"], "day", order, "cost", "epoch_cost")
-    t = running_sum(t, ["symbol", "epoch"], "day", order, "adds", "epoch_qty")
+    t = cut_lineage(t.withColumn("adds", adds).withColumn("cost", F.col("adds") * F.col("price")))
+    t = running_sum(t, ["symbol", "epoch"], "day", order, {"epoch_cost": "cost", "epoch_qty": "adds"})
     avg = F.when((F.col("pos") != 0) & (F.col("epoch_qty") > 0), F.col("epoch_cost") / F.col("epoch_qty"))
     return t.select("symbol", "timestamp", "msg_offset", F.col("pos").alias("quantity"),
                     avg.alias("average_entry_price"))

@@ -9,19 +9,26 @@ and bucket, whose own window is bounded by the number of buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def running_sum(df: DataFrame, part: Sequence[str], bucket: str, order: Sequence[str | Column],
-                value: str, out: str) -> DataFrame:
-    """Adds ``out``: the inclusive running sum of ``value`` per ``part`` in the
-    order (bucket, *order). Bucket order must agree with the row order."""
+                sums: Mapping[str, str]) -> DataFrame:
+    """Adds, for each ``out: value`` in ``sums``, the inclusive running sum of
+    ``value`` per ``part`` in the order (bucket, *order). Bucket order must agree
+    with the row order.
+
+    The input appears twice in the plan (rows and bucket totals); callers that
+    chain several levels materialise between them.
+    """
     inside = Window.partitionBy(*part, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = df.groupBy(*part, bucket).agg(F.sum(value).alias("__t"))
+    totals = df.groupBy(*part, bucket).agg(*[F.sum(v).alias(f"__t_{o}") for o, v in sums.items()])
     earlier = Window.partitionBy(*part).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*part, bucket, F.coalesce(F.sum("__t").over(earlier), F.lit(0)).alias("__off"))
+    offsets = totals.select(*part, bucket, *[F.coalesce(F.sum(f"__t_{o}").over(earlier), F.lit(0)).alias(f"__o_{o}")
+                                            for o in sums])
     joined = df.join(offsets, [*part, bucket])
-    return joined.withColumn(out, F.col("__off") + F.sum(value).over(inside)).drop("__off")
+    return joined.select("*", *[(F.col(f"__o_{o}") + F.sum(v).over(inside)).alias(o) for o, v in sums.items()]).drop(
+        *[f"__o_{o}" for o in sums])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas as S
 from marketlake.operators import contracts, features as feats, model, positions, signals, versions
 from marketlake.plans.features import preferred_bars
+from marketlake.session import cut_lineage
 from marketlake.sources import tables
 
 
@@ -44,14 +45,16 @@ def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest valid position per symbol (greatest updated_at, then offset)."""
-    valid = validate_positions(spark, data_dir).filter("valid").drop("valid")
+    # Materialised before filtering: a filter on the rule result would otherwise be
+    # pushed through the rule projections and inline every rule several times.
+    valid = cut_lineage(validate_positions(spark, data_dir)).filter("valid").drop("valid")
     latest = versions.latest_by(valid, ["symbol"], ["updated_at", "msg_offset"])
     return latest.select("symbol", "quantity", "average_entry_price", "current_price",
                          "unrealized_pnl", "updated_at", "msg_offset")
 
 
 def positions_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    trades = validate_trades(spark, data_dir).filter("valid").drop("valid")
+    trades = cut_lineage(validate_trades(spark, data_dir)).filter("valid").drop("valid")
     return positions.latest_from_trades(trades, preferred_bars(spark, data_dir))
 
 
