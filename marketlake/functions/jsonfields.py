@@ -70,16 +70,24 @@ def _kind_from_type(t: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
-def stage_fields(df: DataFrame, value_col: str, keys, obj_name: str = "__obj") -> DataFrame:
+def stage_fields(df: DataFrame, value_col: str, keys, obj_name: str = "__obj",
+                 only_when: dict[str, Column] | None = None) -> DataFrame:
     """Parse the payload once and add, per key, staged columns: the variant
     (``__v_k``), its JSON kind (``__k_k``), its text when a string (``__s_k``)
     and its double when a number (``__n_k``).
 
     Each stage is its own projection, so the parse and the type of each field
-    are computed once per row however many rules read them.
+    are computed once per row however many rules read them. ``only_when`` maps
+    a key to the rows that need it; elsewhere the key is left unstaged (null).
     """
+    only_when = only_when or {}
     parsed = df.select("*", parse_object(F.col(value_col)).alias(obj_name))
-    parsed = parsed.select("*", *[field(F.col(obj_name), k).alias(f"__v_{k}") for k in keys])
+
+    def pick(k: str) -> Column:
+        v = field(F.col(obj_name), k)
+        return F.when(only_when[k], v) if k in only_when else v
+
+    parsed = parsed.select("*", *[pick(k).alias(f"__v_{k}") for k in keys])
     typed = parsed.select("*", *[F.coalesce(F.schema_of_variant(F.col(f"__v_{k}")), F.lit("MISSING"))
                                  .alias(f"__t_{k}") for k in keys])
     kinds = typed.select("*", *[_kind_from_type(F.col(f"__t_{k}")).alias(f"__k_{k}") for k in keys])
@@ -94,3 +102,15 @@ def stage_fields(df: DataFrame, value_col: str, keys, obj_name: str = "__obj") -
 
 def staged_names(keys, obj_name: str = "__obj") -> list[str]:
     return [obj_name] + [f"__{p}_{k}" for k in keys for p in ("v", "t", "k", "s", "n")]
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so that later filters on parsed fields stay
+    above it.
+
+    The optimizer pushes a filter below projections by inlining the aliases it
+    references; on parsed payloads that re-evaluates the whole parse once per
+    reference. A filter is never pushed below a generator's output, so parsing
+    happens once per row and the filter runs on its results.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -218,7 +218,7 @@ def check(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFr
     valid = F.size("violations") == 0
     typed = [F.when(valid, typed_value(f, value_col)).alias(f.name) for f in contract.fields]
     keep = [c for c in df.columns if c not in contract.keys]
-    return staged.select(*keep, "violations", valid.alias("valid"), *typed)
+    return J.fence(staged.select(*keep, "violations", valid.alias("valid"), *typed))
 
 
 def split_rejects(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
