@@ -859,3 +859,21 @@ best AS (
 SELECT symbol, interval, timestamp, map_from_entries(list((feature_name, v))) AS features
 FROM best GROUP BY ALL
 """
+
+RECONCILE_WINDOW_REPORT_SQL = RECONCILE_WINDOW_SQL.rsplit("\nSELECT event_id, symbol, interval, timestamp", 1)[0] + """,
+c AS (SELECT count_if(emitted AND reconciliation_status = 'matched') AS matched,
+             count_if(emitted AND reconciliation_status = 'corrected') AS corrected,
+             count_if(emitted AND reconciliation_status = 'raw_only') AS raw_only,
+             count_if(emitted AND reconciliation_status = 'calculated_only') AS calculated_only,
+             count_if(NOT emitted) AS missing FROM marked)
+SELECT *, CASE WHEN matched + corrected + raw_only > 0
+               THEN (matched + corrected) / (matched + corrected + raw_only) END AS coverage
+FROM c
+"""
+
+DEDUPE_COUNTS_SQL = DEDUPE_TICK_STREAM_SQL.split("\nSELECT min(msg_offset)")[0] + """,
+g AS (SELECT count(*) AS n, count_if(wm IS NOT NULL AND ts < wm) AS late_n
+      FROM ticks JOIN w USING (batch)
+      GROUP BY event_id, symbol, ts, ingestion_timestamp, price, volume, bid, ask, source)
+SELECT sum(n) AS ticks, sum(late_n) AS dropped_late, sum(greatest(n - late_n - 1, 0)) AS dropped_repeats FROM g
+"""

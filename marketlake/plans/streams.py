@@ -52,3 +52,8 @@ def restart_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     first = restart.run_incremental(spark, ticks, checkpoint, created_at=created_at, until_offset=cut)
     second = restart.run_incremental(spark, ticks, checkpoint, created_at=created_at)
     return first.unionByName(second).select(*CANDLE_OUT)
+
+
+def dedupe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: ticks seen by the de-duplication step, dropped as late, dropped as repeats."""
+    return event_time.dedupe_counts(_ticks(spark, data_dir))
