@@ -26,10 +26,12 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     files reads as a few splits. A large archive already has far more splits
     than cores and is left as it is, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def candle_log(spark: SparkSession, data_dir: str) -> DataFrame:
