@@ -42,6 +42,17 @@ def rsi(closes: Column, n: Column, period: int = 14) -> Column:
     return F.when(n >= period + 1, value)
 
 
+def rsi_from_moves(gains: Column, losses: Column, n: Column, period: int = 14) -> Column:
+    """Wilder RSI from the loaded bars' up and down moves (one fewer than the loaded
+    closes), already split per bar. Same result as ``rsi`` without rebuilding the
+    moves from the closes at every bar."""
+    m = F.size(gains)
+    gain = wilder(gains, m, period)
+    loss = wilder(losses, m, period)
+    value = F.when(loss == 0, F.lit(100.0)).otherwise(F.lit(100.0) - F.lit(100.0) / (1 + gain / loss))
+    return F.when(n >= period + 1, value)
+
+
 def atr(ranges: Column, n: Column, period: int = 14) -> Column:
     """Wilder ATR of the loaded true ranges (one fewer than the loaded bars).
     Null when fewer than period + 1 bars are loaded."""

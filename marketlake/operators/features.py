@@ -49,10 +49,14 @@ def per_bar_features(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
         F.when(c1.isNotNull(), F.greatest(h - lo, F.abs(h - c1), F.abs(lo - c1))).alias("tr"),
         F.try_divide(c - c1, c1).alias("ret"),
         (c1 == 0).alias("zero_prev"),
+        F.when(c1.isNotNull(), F.greatest(c - c1, F.lit(0.0))).alias("up"),
+        F.when(c1.isNotNull(), F.greatest(c1 - c, F.lit(0.0))).alias("down"),
     )
     staged = staged.select(
         "*",
         F.collect_list("tr").over(w.rowsBetween(-(lookback - 2), 0)).alias("ranges"),
+        F.collect_list("up").over(w.rowsBetween(-(lookback - 2), 0)).alias("ups"),
+        F.collect_list("down").over(w.rowsBetween(-(lookback - 2), 0)).alias("downs"),
         F.stddev_pop("ret").over(w.rowsBetween(-9, 0)).alias("std_ret"),
         F.max(F.col("zero_prev").cast("int")).over(w.rowsBetween(-9, 0)).alias("zero_in_std"),
     )
@@ -68,7 +72,7 @@ def per_bar_features(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
         "lower_wick": F.least(o, c) - lo,
         "ema_9": folds.ema(F.col("closes"), n, 9),
         "ema_21": folds.ema(F.col("closes"), n, 21),
-        "rsi_14": folds.rsi(F.col("closes"), n, 14),
+        "rsi_14": folds.rsi_from_moves(F.col("ups"), F.col("downs"), n, 14),
         "atr_14": folds.atr(F.col("ranges"), n, 14),
         "rolling_std_10": F.when(F.coalesce(F.col("zero_in_std"), F.lit(0)) == 0, F.col("std_ret")),
         "relative_volume": F.when(F.col("mean_prev_volume") > 0, v / F.col("mean_prev_volume")),
