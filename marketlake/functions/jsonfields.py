@@ -25,36 +25,6 @@ def field(obj: Column, key: str) -> Column:
     return F.element_at(obj, F.lit(key))
 
 
-def json_kind(v: Column) -> Column:
-    """JSON type of a field: missing, null, string, number, boolean, object or array."""
-    schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit("missing"))
-            .when(schema == "VOID", F.lit("null"))
-            .when(schema == "STRING", F.lit("string"))
-            .when(schema == "BOOLEAN", F.lit("boolean"))
-            .when(schema.startswith("OBJECT"), F.lit("object"))
-            .when(schema.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("number")))
-
-
-def as_string(v: Column) -> Column:
-    """Text of a string field; null for any other JSON type."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-
-
-def as_number(v: Column) -> Column:
-    """Double of a numeric field; null for strings, booleans, objects and nulls."""
-    schema = F.schema_of_variant(v)
-    numeric = ~((schema == "VOID") | (schema == "STRING") | (schema == "BOOLEAN")
-                | schema.startswith("OBJECT") | schema.startswith("ARRAY"))
-    return F.when(numeric, F.try_variant_get(v, "$", "double"))
-
-
-def as_json_text(v: Column) -> Column:
-    """Compact JSON text of a field."""
-    return F.to_json(v)
-
-
 def is_finite(x: Column) -> Column:
     """True for a number that is neither NaN nor infinite."""
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
@@ -100,10 +70,6 @@ def stage_fields(df: DataFrame, value_col: str, keys, obj_name: str = "__obj",
     )
 
 
-def staged_names(keys, obj_name: str = "__obj") -> list[str]:
-    return [obj_name] + [f"__{p}_{k}" for k in keys for p in ("v", "t", "k", "s", "n")]
-
-
 def fence(df: DataFrame) -> DataFrame:
     """Pass rows through a generator so that later filters on parsed fields stay
     above it.

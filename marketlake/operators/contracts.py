@@ -207,10 +207,6 @@ def typed_value(f: Field, value_col: str = "value") -> Column:
     return F.when(F.col(_kind_col(f.name)) == "object", F.get_json_object(F.col(value_col), f"$.{f.name}"))
 
 
-def staged_columns(contract: Contract) -> list[str]:
-    return J.staged_names(contract.keys)
-
-
 def check(df: DataFrame, contract: Contract, value_col: str = "value") -> DataFrame:
     """Adds ``violations``, ``valid`` and one typed column per field (null unless valid)."""
     staged = with_fields(df, contract, value_col)
