@@ -43,6 +43,7 @@ def candles_in_window(spark: SparkSession, data_dir: str, start=None, end=None)
 
 
 def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preferred candles per series: reconciled if the series has any, else official, flagged."""
     return series.prefer_source(tables.candle_log(spark, data_dir))
 
 
@@ -73,10 +74,12 @@ def publish_candles_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_candle_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and source: stored rows, distinct bar times, duplicate keys and exact repeats."""
     return quality.duplicate_candle_keys(tables.candle_log(spark, data_dir))
 
 
 def ohlc_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible candles breaking the OHLC or volume rules, with the rules broken in fixed order."""
     return quality.ohlc_violation_rows(current_candles(spark, data_dir))
 
 
@@ -89,5 +92,6 @@ def candle_freshness(spark: SparkSession, data_dir: str, as_of=None,
 
 
 def missing_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar times missing inside each trading day of every candle series, for refetching."""
     return quality.missing_bars(current_candles(spark, data_dir))
 

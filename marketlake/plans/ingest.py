@@ -19,6 +19,7 @@ CANDLE_OUT = ["event_id", "symbol", "interval", "timestamp", "open", "high", "lo
 
 
 def ingest_vendor_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor quote messages normalised to ticks, validated, marked published or rejected."""
     return vendor.normalize_quotes(tables.vendor_quotes(spark, data_dir))
 
 
@@ -40,6 +41,7 @@ def sink_candle_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor history bar in the candle shape, marked valid when it passes the candle rules."""
     bars = vendor.bars_to_candles(tables.vendor_bars(spark, data_dir))
     valid = vendor.bars_valid() & F.col("interval").isin(*S.INTERVALS)
     return bars.withColumn("valid", F.coalesce(valid, F.lit(False)))
@@ -97,5 +99,6 @@ def backfill_candles(bars: DataFrame, interval: str, start, end, created_at) ->
 
 
 def select_symbols(spark: SparkSession, data_dir: str, text: str = " orbt, SPY,,qqq ") -> DataFrame:
+    """Instruments selected by a comma-separated symbol list (trimmed, upper-cased)."""
     return series.select_symbols(tables.instruments(spark, data_dir), text)
 

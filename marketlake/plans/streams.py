@@ -36,10 +36,12 @@ def stream_candles(spark: SparkSession, data_dir: str, created_at=None) -> DataF
 
 
 def late_tick_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and interval: ticks the streaming candle job drops as late."""
     return event_time.late_tick_report(_ticks(spark, data_dir))
 
 
 def dedupe_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks kept by the opt-in de-duplication step (late ticks and repeats dropped)."""
     return event_time.dedupe_ticks(_ticks(spark, data_dir))
 
 

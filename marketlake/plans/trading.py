@@ -18,6 +18,7 @@ def _checked(spark: SparkSession, data_dir: str, topic: str, entity: str) -> Dat
 
 
 def validate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal messages checked against the signal contract, typed when valid."""
     c = _checked(spark, data_dir, S.SIGNAL_TOPIC, "signal")
     feats = F.when(F.col("valid"), F.coalesce(F.col("features"), F.lit("{}")))
     return c.select("msg_offset", "valid", "event_id", "symbol", "timestamp", "strategy", "signal",
@@ -25,6 +26,7 @@ def validate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order messages checked against the order contract, typed when valid."""
     c = _checked(spark, data_dir, S.ORDER_TOPIC, "order")
     strategy = F.when(F.col("valid"), F.coalesce(F.col("strategy"), F.lit("")))
     return c.select("msg_offset", "valid", "order_id", "symbol", "timestamp", "side", "quantity",
@@ -32,12 +34,14 @@ def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade messages checked against the trade contract, typed when valid."""
     c = _checked(spark, data_dir, S.TRADE_TOPIC, "trade")
     return c.select("msg_offset", "valid", "trade_id", "order_id", "symbol", "timestamp", "side",
                     "quantity", "price", "commission")
 
 
 def validate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position messages checked against the position contract, typed when valid."""
     c = _checked(spark, data_dir, S.POSITION_TOPIC, "position")
     return c.select("msg_offset", "valid", "symbol", "quantity", "average_entry_price",
                     "current_price", "unrealized_pnl", "updated_at")
@@ -54,19 +58,23 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positions_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest position per symbol derived from valid trades, marked to the newest close."""
     trades = cut_lineage(validate_trades(spark, data_dir)).filter("valid").drop("valid")
     return positions.latest_from_trades(trades, preferred_bars(spark, data_dir))
 
 
 def ema_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BUY/SELL signals where EMA 9 crosses EMA 21, checked as signal messages."""
     return signals.ema_crossover(preferred_bars(spark, data_dir))
 
 
 def breakout_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BUY/SELL signals when the close leaves the previous 20 bars' range, checked as signals."""
     return signals.breakout(preferred_bars(spark, data_dir))
 
 
 def vwap_reversion_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signals when the close strays over two ATRs from VWAP, checked as signals."""
     return signals.vwap_reversion(preferred_bars(spark, data_dir))
 
 
