@@ -6,8 +6,9 @@ each other, and every row is kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake import schemas as S
 from marketlake.functions.time import date_parts
@@ -53,3 +54,24 @@ def write_candles(candles: DataFrame, root: str, zone: str | None = None) -> Non
         (part.write.mode("append")
          .partitionBy("symbol", "year", "month", "day", "interval", "source")
          .parquet(f"{root.rstrip('/')}/{z}/candles"))
+
+
+def _with_labels(schema: T.StructType, labels) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(n, T.StringType()) for n in labels])
+
+
+def read_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Ticks of the lake with their folder labels as text (``month`` stays '03',
+    not 3). The ``symbol`` column is the folder label, so an empty symbol reads
+    back as ``UNKNOWN``."""
+    fields = [f for f in S.TICK.fields if f.name != "symbol"]
+    schema = _with_labels(T.StructType(fields), ("symbol", "year", "month", "day"))
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/raw/ticks")
+
+
+def read_candles(spark: SparkSession, root: str, zone: str) -> DataFrame:
+    """Candles of one lake zone with their folder labels as text (``interval`` stays
+    '1d' rather than being inferred as a number)."""
+    fields = [f for f in S.CANDLE.fields if f.name not in ("symbol", "interval", "source")]
+    schema = _with_labels(T.StructType(fields), ("symbol", "year", "month", "day", "interval", "source"))
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{zone}/candles")

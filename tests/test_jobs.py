@@ -69,3 +69,25 @@ def test_vendor_ticks_job(spark, data_root, scratch):
     published = spark.read.parquet(store.topics)
     assert published.count() == counts["published"]
     assert published.filter(F.col("value").contains('"bid":null')).count() > 0
+
+
+def test_lake_round_trip_keeps_labels_and_rows(spark, scratch):
+    from marketlake.sinks import lake
+
+    t = datetime(2026, 3, 2, 14, 0)
+    ticks = spark.createDataFrame(
+        [("A20260302140000", "A", t, t, 1.0, None, None, None, "yahoo_finance"),
+         ("A20260302140000", "A", t, t, 1.0, None, None, None, "yahoo_finance"),
+         ("20260302140000", "", t, t, 2.0, 5.0, None, None, "yahoo_finance")], S.TICK)
+    lake.write_ticks(ticks, scratch)
+    back = lake.read_ticks(spark, scratch)
+    assert back.count() == 3
+    assert {r["symbol"] for r in back.collect()} == {"A", "UNKNOWN"}
+    assert {r["month"] for r in back.collect()} == {"03"}
+    day = datetime(2026, 3, 2)
+    candle = spark.createDataFrame(
+        [("A20260302000000", "A", "1d", day, 1.0, 2.0, 0.5, 1.5, 9.0, S.RECONCILED, t, "matched")], S.CANDLE)
+    lake.write_candles(candle, scratch)
+    got = lake.read_candles(spark, scratch, "reconciled").collect()
+    assert len(got) == 1 and got[0]["interval"] == "1d" and got[0]["source"] == S.RECONCILED
+    assert got[0]["reconciliation_status"] == "matched" and got[0]["close"] == 1.5
