@@ -104,8 +104,10 @@ def context_asof(bars: DataFrame, symbols: Sequence[str] = S.CONTEXT_SYMBOLS) ->
 
     The as-of lookup runs on the distinct (interval, timestamp) keys, whose
     number is bounded by the time span, not by the symbol count: keys and
-    context returns are unioned, ordered, and the last non-null value carried
-    forward, then the result is joined back on the equi-key.
+    context returns are unioned and the last non-null value carried forward,
+    then the result is joined back on the equi-key. The carry runs in two
+    levels, within each (interval, UTC day) and then across days from a table
+    of each day's last values, so no single task holds a whole interval's history.
     """
     rets = context_returns(bars, symbols)
     names = [context_feature_name(s) for s in symbols]
@@ -115,12 +117,20 @@ def context_asof(bars: DataFrame, symbols: Sequence[str] = S.CONTEXT_SYMBOLS) ->
     keys = bars.select("interval", "timestamp").distinct().select(
         "interval", "timestamp", F.lit(1).alias("is_key"),
         *[F.lit(None).cast("double").alias(nm) for nm in names])
-    w = (Window.partitionBy("interval").orderBy("timestamp", "is_key")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = ctx_rows.unionByName(keys).select(
-        "interval", "timestamp", "is_key",
-        *[F.last(nm, ignorenulls=True).over(w).alias(nm) for nm in names])
-    return carried.filter(F.col("is_key") == 1).drop("is_key")
+    rows = ctx_rows.unionByName(keys).withColumn("day", F.to_date("timestamp"))
+    within = (Window.partitionBy("interval", "day").orderBy("timestamp", "is_key")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    carried = rows.select("interval", "day", "timestamp", "is_key",
+                          *[F.last(nm, ignorenulls=True).over(within).alias(nm) for nm in names])
+    day_last = carried.groupBy("interval", "day").agg(
+        *[F.max_by(nm, F.when(F.col(nm).isNotNull(), F.col("timestamp"))).alias(nm) for nm in names])
+    before = (Window.partitionBy("interval").orderBy("day")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prior = day_last.select("interval", "day",
+                            *[F.last(nm, ignorenulls=True).over(before).alias(f"prior_{nm}") for nm in names])
+    out = carried.filter(F.col("is_key") == 1).join(prior, ["interval", "day"], "left")
+    return out.select("interval", "timestamp",
+                      *[F.coalesce(F.col(nm), F.col(f"prior_{nm}")).alias(nm) for nm in names])
 
 
 def context_asof_features(bars: DataFrame, lookback: int = LOOKBACK,
