@@ -224,3 +224,11 @@ def health_verdict_job(verdict: DataFrame, store: Store, as_of) -> None:
     """Append a verdict, stamped with its as_of time, to the health table for trending."""
     table_sink.append(verdict.withColumn("as_of", F.lit(as_of).cast("timestamp")), store.table("health"),
                       HEALTH, time_col="as_of", sort=("check",))
+
+
+def replay_from_lake(spark: SparkSession, store: Store, intervals: Sequence[str] = ("1m", "5m")) -> DataFrame:
+    """Candles rebuilt in batch from the archived tick lake, for any interval, with
+    no watermark drops (ticks stored under ``UNKNOWN`` keep that folder label)."""
+    from marketlake.sinks.lake import read_ticks
+
+    return candle_ops.candles_from_ticks(read_ticks(spark, store.lake), intervals)

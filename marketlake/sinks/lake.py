@@ -23,8 +23,10 @@ def _with_day_parts(df: DataFrame) -> DataFrame:
 
 def write_ticks(ticks: DataFrame, root: str) -> None:
     """Append ticks under ``<root>/raw/ticks/symbol=/year=/month=/day=``; an empty
-    symbol is stored under ``UNKNOWN``."""
-    out = _with_day_parts(ticks.select(*S.TICK_COLUMNS))
+    symbol is stored under ``UNKNOWN``. The message offset is kept when present,
+    so candles replayed from the lake break time ties as the stream does."""
+    extra = ["msg_offset"] if "msg_offset" in ticks.columns else []
+    out = _with_day_parts(ticks.select(*extra, *S.TICK_COLUMNS))
     folder_symbol = F.when(F.coalesce(F.col("symbol"), F.lit("")) == "", F.lit("UNKNOWN")).otherwise(F.col("symbol"))
     out = out.withColumn("symbol", folder_symbol)
     (out.repartition("symbol", "year", "month", "day")
@@ -64,7 +66,7 @@ def read_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks of the lake with their folder labels as text (``month`` stays '03',
     not 3). The ``symbol`` column is the folder label, so an empty symbol reads
     back as ``UNKNOWN``."""
-    fields = [f for f in S.TICK.fields if f.name != "symbol"]
+    fields = [T.StructField("msg_offset", T.LongType())] + [f for f in S.TICK.fields if f.name != "symbol"]
     schema = _with_labels(T.StructType(fields), ("symbol", "year", "month", "day"))
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/raw/ticks")
 

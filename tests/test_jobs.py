@@ -91,3 +91,17 @@ def test_lake_round_trip_keeps_labels_and_rows(spark, scratch):
     got = lake.read_candles(spark, scratch, "reconciled").collect()
     assert len(got) == 1 and got[0]["interval"] == "1d" and got[0]["source"] == S.RECONCILED
     assert got[0]["reconciliation_status"] == "matched" and got[0]["close"] == 1.5
+
+
+def test_replay_from_lake_equals_replay_of_stored_ticks(spark, data_root, scratch):
+    from marketlake.operators import candles as candle_ops
+
+    store = jobs.Store(scratch)
+    msgs = tables.tick_messages(spark, os.path.join(data_root, "sf0.001"))
+    jobs.archive_ticks_batch(msgs, store, at=datetime(2026, 3, 3))
+    stored = candle_ops.stored_ticks(msgs).filter("stored").withColumn(
+        "symbol", F.when(F.col("symbol") == "", F.lit("UNKNOWN")).otherwise(F.col("symbol")))
+    want = candle_ops.candles_from_ticks(stored, ["1m", "1h", "1d"])
+    got = jobs.replay_from_lake(spark, store, ["1m", "1h", "1d"])
+    cols = want.columns
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect()))
