@@ -171,12 +171,21 @@ def generate_features_job(spark: SparkSession, store: Store, computed_at, interv
         rows.unpersist()
 
 
+# Values stored for optional fields a valid record leaves out.
+STORED_DEFAULTS = {"features": "{}", "strategy": ""}
+
+
 def store_valid(checked: DataFrame, contract: contracts.Contract, store: Store, table: str,
                 time_col: str = "timestamp") -> dict[str, int]:
-    """Store valid trading records in their table; dead-letter the invalid messages."""
+    """Store valid trading records in their table, stamped with ``created_at`` and
+    with absent optional fields defaulted (features ``{}``, strategy ``''``);
+    dead-letter the invalid messages."""
     checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = contracts.split_rejects(checked)
+        for name, default in STORED_DEFAULTS.items():
+            if name in contract.keys:
+                good = good.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
         schema = T.StructType([T.StructField(f.name, T.TimestampType() if f.kind == "time" else
                                              T.DoubleType() if f.kind == "number" else T.StringType())
                                for f in contract.fields] + [T.StructField("created_at", T.TimestampType())])

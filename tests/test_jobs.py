@@ -105,3 +105,15 @@ def test_replay_from_lake_equals_replay_of_stored_ticks(spark, data_root, scratc
     got = jobs.replay_from_lake(spark, store, ["1m", "1h", "1d"])
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_store_valid_signals(spark, data_root, scratch):
+    from marketlake.operators import contracts
+
+    store = jobs.Store(scratch)
+    msgs = tables.trading_messages(spark, os.path.join(data_root, "sf0.01")).filter(F.col("topic") == S.SIGNAL_TOPIC)
+    counts = jobs.store_valid(contracts.check(msgs, contracts.SIGNAL), contracts.SIGNAL, store, "signals")
+    stored = spark.read.parquet(store.table("signals"))
+    assert stored.count() == counts["stored"] and counts["rejected"] > 0
+    assert stored.filter(F.col("features").isNull() | F.col("created_at").isNull()).count() == 0
+    assert spark.read.parquet(store.errors).count() == counts["rejected"]
