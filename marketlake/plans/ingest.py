@@ -25,14 +25,15 @@ def ingest_vendor_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick message the archive stores, with its lake date labels."""
-    parsed = candle_ops.stored_ticks(tables.tick_messages(spark, data_dir)).filter("stored")
+    msgs = tables.tick_messages(spark, data_dir).select("msg_offset", "value")
+    parsed = candle_ops.stored_ticks(msgs).filter("stored")
     parts = date_parts(F.col("timestamp"))
     return parsed.select("msg_offset", *S.TICK_COLUMNS, *[v.alias(k) for k, v in parts.items()])
 
 
 def sink_candle_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candle message checked against the candle contract and routed to a lake zone."""
-    msgs = tables.candle_messages(spark, data_dir)
+    msgs = tables.candle_messages(spark, data_dir).select("msg_offset", "topic", "value")
     checked = contracts.check(msgs, contracts.CANDLE)
     zone = (F.when(F.col("topic") == S.CALCULATED_CANDLE_TOPIC, F.lit("calculated"))
             .when(F.col("topic") == S.RECONCILED_CANDLE_TOPIC, F.lit("reconciled"))

@@ -13,7 +13,7 @@ from marketlake.sources import tables
 
 
 def _checked(spark: SparkSession, data_dir: str, topic: str, entity: str) -> DataFrame:
-    msgs = tables.trading_messages(spark, data_dir).filter(F.col("topic") == topic)
+    msgs = tables.trading_messages(spark, data_dir).filter(F.col("topic") == topic).select("msg_offset", "value")
     return contracts.check(msgs, contracts.CONTRACTS[entity])
 
 
