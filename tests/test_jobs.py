@@ -117,3 +117,22 @@ def test_store_valid_signals(spark, data_root, scratch):
     assert stored.count() == counts["stored"] and counts["rejected"] > 0
     assert stored.filter(F.col("features").isNull() | F.col("created_at").isNull()).count() == 0
     assert spark.read.parquet(store.errors).count() == counts["rejected"]
+
+
+def test_published_candles_parse_back(spark, small_dir):
+    from marketlake.functions.time import parse_time
+    from marketlake.plans import candle_store
+
+    published = candle_store.publish_candles_keyed(spark, small_dir)
+    schema = ", ".join(f"{f.name} {'string' if f.dataType.typeName() == 'timestamp' else f.dataType.simpleString()}"
+                       for f in S.CANDLE.fields)
+    back = published.select("topic", "key", F.from_json("value", schema).alias("c")).select("topic", "key", "c.*")
+    back = back.withColumn("timestamp", parse_time(F.col("timestamp"))).withColumn(
+        "created_at", parse_time(F.col("created_at")))
+    visible = candle_store.current_candles(spark, small_dir)
+    assert back.select(*S.CANDLE_COLUMNS).exceptAll(visible).count() == 0
+    assert visible.exceptAll(back.select(*S.CANDLE_COLUMNS)).count() == 0
+    assert back.filter(F.col("key") != F.col("symbol")).count() == 0
+    assert published.filter(F.col("value").contains('"reconciliation_status":null')).count() > 0
+    topics = {r["topic"] for r in published.select("topic").distinct().collect()}
+    assert topics == {S.RAW_CANDLE_TOPIC, S.CALCULATED_CANDLE_TOPIC, S.RECONCILED_CANDLE_TOPIC}
