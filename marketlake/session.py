@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,38 +21,32 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and lineage cuts.
+    """Folder for checkpoints and lineage cuts, shared by all executors.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set. Only a session
-    without one (a local test run) gets a fresh private folder.
+    The cluster names it in ``spark.checkpoint.dir``. A session without that
+    setting keeps them in its warehouse folder, which executors share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="marketlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints").rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the checkpoint folder and read it back, so an
     expensive parse feeding several branches of a plan runs once and a lost
     executor recomputes from the checkpoint, not from the source."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    folder = scratch_dir(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    if root.startswith("/") or root.startswith("file:"):
-        local = root[len("file:"):] if root.startswith("file:") else root
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
-
-    return f"{root}/{name}-{uuid.uuid4().hex}"
+    """A path for one run's files under the checkpoint root, not yet there.
+
+    Its folder, made here, is removed when the application ends.
+    """
+    folder = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/data"
