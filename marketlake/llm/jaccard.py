@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
@@ -25,7 +25,7 @@ _U = np.uint64
 #: Assumed share of documents that carry the same long passage, the part of such
 #: a document that the passage fills, and the cost of comparing two documents in
 #: index entries. They steer the cost of the index, not its results.
-SHARERS, PASSAGE, PAIR_COST = 1e-3, 0.25, 50
+SHARERS, PASSAGE, PAIR_COST = 1e-5, 0.25, 50
 
 
 class Bands(NamedTuple):
@@ -130,13 +130,61 @@ def _sets(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds to the pairs (a, b) their exact Jaccard ``distance`` and whether they are ``linked``."""
+    """Adds to the pairs (a, b) how many elements they have in ``common``, the
+    ``size`` of b, and whether they are ``linked``."""
     one, two = (sets.select(F.col("id").alias(x), F.col("grams").alias(f"g{x}")) for x in "ab")
-    common = F.size(F.array_intersect("ga", "gb"))
     counted = pairs.join(two, "b").join(one, "a").select(
-        "a", "b", common.alias("c"), (F.size("ga") + F.size("gb") - common).alias("u"))
-    return counted.select("a", "b", (1 - F.col("c") / F.col("u")).alias("distance"),
-                          (100 * F.col("c") >= percent * F.col("u")).alias("linked"))
+        "a", "b", F.size(F.array_intersect("ga", "gb")).alias("common"), F.size("ga").alias("other"),
+        F.size("gb").alias("size"))
+    return counted.select("a", "b", "common", "size", reaches(F.col("common"), F.col("other") + F.col("size"), percent)
+                          .alias("linked"))
+
+
+def reaches(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets, of ``sizes`` elements together, are similar enough."""
+    return 100 * common >= percent * (sizes - common)
+
+
+def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents that share an index entry but no component yet.
+
+    Documents with too many elements that no other one here has can have no link and
+    leave. Each other one is first compared with the centre, the smallest id, of any
+    larger component under its entries. What it shares with the centre bounds what it can
+    share with each member, so most members need no comparison of their own.
+    """
+    known = groups.join(groups.groupBy("component").agg(F.count("*").alias("weight")), "component")
+    placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", F.struct(F.coalesce("weight", F.lit(1)).alias("weight"), F.coalesce("component", "id").alias("id"))
+        .alias("group"))
+
+    def undecided(rows: DataFrame) -> DataFrame:
+        several = rows.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x != y")
+        return cut_lineage(rows.join(several.select("key"), "key", "left_semi"))
+
+    placed = undecided(placed)
+    here = sets.join(placed.select("id").distinct(), "id", "left_semi")
+    alone = here.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(
+        F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
+    hopeless = here.select("id", F.size("grams").alias("size")).join(alone, "id").filter(
+        100 * (F.col("size") - F.col("alone")) < percent * F.col("size"))
+    placed = undecided(placed.join(hopeless, "id", "left_anti"))
+
+    larger = placed.select("key", F.col("group").alias("other")).distinct()
+    outside = cut_lineage(placed.join(larger, "key").filter("group < other").select(
+        "key", F.col("other.id").alias("a"), F.col("id").alias("b")))
+    inside = placed.select("key", F.col("group.id").alias("a"), F.col("id").alias("b")).join(
+        outside.select("key", "a").distinct(), ["key", "a"], "left_semi")
+    measured = cut_lineage(compare(outside.union(inside).select("a", "b").distinct(), sets, percent))
+
+    one = outside.join(measured.filter("not linked"), ["a", "b"]).alias("l")
+    two = inside.join(measured, ["a", "b"]).alias("r")
+    # what two sets share lies inside the centre's set or outside it
+    most = F.least("l.common", "r.common") + F.least(F.expr("l.size - l.common"), F.expr("r.size - r.common"))
+    rest = one.join(two, ["key", "a"]).filter(reaches(most, F.col("l.size") + F.col("r.size"), percent)).select(
+        F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct()
+    direct = measured.join(outside, ["a", "b"], "left_semi")
+    return direct.union(compare(cut_lineage(rest), sets, percent)).filter("linked").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -152,9 +200,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     columns are ignored. Sets are compared as 64-bit hashes of their runs.
 
     Large groups never meet pair by pair: every document under an index entry is
-    compared with the first one there, and only where that leaves an entry with
-    several components are the others compared, those that the triangle inequality
-    rules out excepted.
+    compared with the first one there. Only entries that this leaves with several
+    components are looked at again.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter(
         "id is not null")
@@ -168,22 +215,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
 
     pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = cut_lineage(map_texts(texts.join(wanted, "id", "left_semi"), "text", partial(_sets, width=width),
-                                 "id long, grams array<long>").dropDuplicates(["id"]))
+    sets = cut_lineage(map_texts(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "text",
+                                 partial(_sets, width=width), "id long, grams array<long>"))
     checked = cut_lineage(compare(pairs, sets, percent))
     links = checked.filter("linked").select("a", "b")
     groups = cut_lineage(connected_components(links))
 
-    placed = (shared.join(checked.select(F.col("a").alias("first"), F.col("b").alias("id"), "distance"), ["first", "id"])
-              .join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", "distance", F.coalesce("component", "id").alias("component")))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    left = cut_lineage(placed.join(split.select("key"), "key", "left_semi"))
-    near = F.abs(F.col("l.distance") - F.col("r.distance")) <= (100 - percent) / 100 + 1e-9
-    rest = cut_lineage(left.alias("l").join(left.alias("r"), "key").filter(
-        (F.col("l.component") < F.col("r.component")) & near).select(
-        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct())
-    more = cut_lineage(compare(rest, sets, percent).filter("linked").select("a", "b"))
+    more = cut_lineage(_links_between(shared, groups, sets, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     return sizes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
