@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.text import list_array, map_texts, spans
 
 SPACE = "▁"
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 1_000_000
+_NEVER = float("-inf")
 
 
 class Vocabulary:
@@ -39,6 +40,8 @@ class Vocabulary:
         self.unknown = spm.unk_id()
         self.penalty = min((s for s, _ in self.pieces.values()), default=0.0) - 10
         self.longest = max(map(len, self.pieces), default=1)
+        self.begins = {p[:n]: _NEVER for p in self.pieces for n in range(1, len(p))} | {
+            p: score for p, (score, _) in self.pieces.items()}  # pieces, and what pieces begin with
         self.texts = [b""] * len(ids)
         for piece, (_, i) in self.pieces.items():
             self.texts[i] = piece.replace(SPACE, " ").encode()
@@ -59,49 +62,57 @@ class Vocabulary:
     def search(self, text: str) -> array:
         """Ids of the segmentation with the highest total score; of equal ones, the
         one whose last piece is longest."""
-        pieces, longest, out = self.pieces, self.longest, array("i")
-        best, start, done = {0: 0.0}, {}, 0
-        for end in range(1, len(text) + 1):
-            top = None
-            for begin in range(max(done, end - longest), end):
-                found = pieces.get(text[begin:end])
-                if found is None:
-                    if begin < end - 1:
-                        continue
-                    found = (self.penalty,)
-                if begin in best and (top is None or best[begin] + found[0] > top):
-                    top, start[end] = best[begin] + found[0], begin
-            best[end] = top
-            best.pop(end - longest, None)
-            if end - done > 4 * longest or end == len(text):
-                boundary = end if end == len(text) else self._meeting(start, best, done)
-                if boundary > done:
-                    self._commit(text, start, done, boundary, out)
-                    start = {k: v for k, v in start.items() if k > boundary}
-                    done = boundary
-        return out
+        find, pieces, longest, penalty = self.begins.get, self.pieces, self.longest, self.penalty
+        size, done, begin, out = len(text), 0, 0, array("i")
+        best = [0.0] + [_NEVER] * min(size, 5 * longest)  # of the positions from `done` on
+        start = [0] * len(best)
+        while True:
+            known = done + len(best) - 1
+            stop = size if known == size else known - longest
+            for begin in range(begin, stop):
+                score = best[begin - done]
+                if score == _NEVER:
+                    continue
+                for end in range(begin + 1, min(begin + longest, size) + 1):
+                    found = find(text[begin:end])
+                    if found is None:
+                        break
+                    if score + found > best[end - done]:
+                        best[end - done], start[end - done] = score + found, begin
+                if score + penalty > best[begin + 1 - done] and text[begin] not in pieces:
+                    best[begin + 1 - done], start[begin + 1 - done] = score + penalty, begin
+            begin = stop
+            boundary = size if stop == size else self._meeting(best, start, done, stop)
+            self._commit(text, start, done, boundary, out)
+            if boundary == size:
+                return out
+            best, start = best[boundary - done:], start[boundary - done:]
+            done = boundary
+            more = min(size - done, max(5, len(best) // longest + 2) * longest) + 1 - len(best)
+            best += [_NEVER] * more
+            start += [0] * more
 
     @staticmethod
-    def _meeting(start: dict[int, int], open_ends: dict[int, float], done: int) -> int:
-        """The last boundary that the paths to all open ends have in common."""
-        heads = set(open_ends)
+    def _meeting(best: list[float], start: list[int], done: int, stop: int) -> int:
+        """The last boundary that all paths have in common that end at ``stop`` or later."""
+        heads = {done + i for i in range(stop - done, len(best)) if best[i] > _NEVER}
         while len(heads) > 1:
             last = max(heads)
             heads.remove(last)
-            heads.add(start[last])
-        return max(heads.pop(), done)
+            heads.add(start[last - done])
+        return heads.pop()
 
-    def _commit(self, text: str, start: dict[int, int], done: int, end: int, out: array) -> None:
+    def _commit(self, text: str, start: list[int], done: int, end: int, out: array) -> None:
         path = []
         while end > done:
-            path.append((start[end], end))
-            end = start[end]
-        for a, b in reversed(path):
-            found = self.pieces.get(text[a:b])
+            path.append(text[start[end - done]:end])
+            end = start[end - done]
+        for piece in reversed(path):
+            found = self.pieces.get(piece)
             if found:
                 out.append(found[1])
             elif self.bytes:
-                out.extend(self.bytes[x] for x in text[a:b].encode())
+                out.extend([self.bytes[x] for x in piece.encode()])
             else:
                 out.append(self.unknown)
 
@@ -114,9 +125,7 @@ class Vocabulary:
             ids = words.get(part)
             if ids is None:
                 ids = self.search(part).tobytes()
-                if len(part) <= 64:
-                    if len(words) >= _CACHED_WORDS:
-                        words.clear()
+                if len(part) <= 64 and len(words) < _CACHED_WORDS:  # frequent words come early
                     words[part] = ids
             out.append(ids)
         return b"".join(out)
