@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketlake.llm.pieces import vocabulary
+from marketlake.llm.pieces import OwnRule, vocabulary
 from marketlake.llm.text import chunks
 
 #: Tokens that are packed together; more would fill rows hardly better.
@@ -88,7 +88,7 @@ def _pack(segments: list[tuple[int | None, int, np.ndarray]], length: int, paddi
 
 def _pack_partition(batches: Iterable[pa.RecordBatch], model: bytes, length: int, padding: int,
                     end: int) -> Iterator[pa.RecordBatch]:
-    vocab, segments, held = vocabulary(model), [], 0
+    vocab, segments, held = vocabulary(model, OwnRule), [], 0
     for batch in chunks(batches, "text"):
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             ids = np.append(np.frombuffer(vocab.encode(text or ""), np.int32), np.int32(end))

@@ -32,7 +32,7 @@ class Vocabulary:
     """
 
     def __init__(self, model: bytes) -> None:
-        spm = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.library = spm = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(spm.get_piece_size())
         plain = [i for i in ids if not (spm.is_control(i) or spm.is_unknown(i) or spm.is_byte(i) or spm.is_unused(i))]
         self.pieces = {spm.id_to_piece(i): (spm.get_score(i), i) for i in plain}
@@ -135,14 +135,26 @@ class Vocabulary:
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode(errors="replace")
 
 
-_LOADED: dict[int, Vocabulary] = {}
+class OwnRule(Vocabulary):
+    """Segments each part by the rule the model was made with, merges or scores, as
+    the SentencePiece library does."""
 
+    def search(self, text: str) -> array:
+        if text == SPACE:
+            return array("i", [self.library.piece_to_id(SPACE)])
+        if text[0] == SPACE:  # the library puts a space before a text
+            return array("i", self.library.encode(text[1:].replace(SPACE, " ")))
+        return array("i", self.library.encode("\n" + text)[len(self.library.encode("\n")):])
+
+
+_LOADED: dict[tuple[type, int], Vocabulary] = {}
 
-def vocabulary(model: bytes) -> Vocabulary:
+
+def vocabulary(model: bytes, kind: type[Vocabulary] = Vocabulary) -> Vocabulary:
     """The vocabulary of a model, read once in each Python worker."""
-    key = hash(model)
+    key = kind, hash(model)
     if key not in _LOADED:
-        _LOADED[key] = Vocabulary(model)
+        _LOADED[key] = kind(model)
     return _LOADED[key]
 
 
@@ -174,7 +186,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
 
 def _count(batch: pa.RecordBatch, model: bytes) -> pa.RecordBatch:
-    vocab = vocabulary(model)
+    vocab = vocabulary(model, OwnRule)
     n = [len(vocab.encode(t or "")) // 4 for t in batch.column("text").to_pylist()]
     return pa.record_batch([batch.column("doc_id"), batch.column("source"), batch.column("lang"), pa.array(n, pa.int64()),
                             batch.column("digest")], ["doc_id", "source", "lang", "n_tokens", "digest"])

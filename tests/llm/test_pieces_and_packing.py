@@ -7,7 +7,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
 from marketlake.llm.packing import best_fit, pack_documents
-from marketlake.llm.pieces import Vocabulary, decode_ids, encode_texts
+from marketlake.llm.pieces import OwnRule, Vocabulary, decode_ids, encode_texts
 
 SCHEMA = "doc_id long, text string, ids string"
 TEXTS = [None, "", " ", "  two  spaces ", "the cat\nsat on the mat.\n\n Then", "naïve café ① 🙂 日本語", "a" * 5000, "ab" * 900 + " x",
@@ -47,6 +47,13 @@ def test_equals_the_library_on_a_unigram_model(model_path):
         assert np.frombuffer(ours.encode(text), np.int32).tolist() == library.encode(text), text
 
 
+def test_own_rule_equals_the_library_on_whole_texts(model_path):
+    with open(model_path, "rb") as file:
+        ours = OwnRule(file.read())
+    for text in [t for t in TEXTS if t] + ["line\nnext line ", "\n", "  \n  x\n"]:
+        assert np.frombuffer(ours.encode(text), np.int32).tolist() == ours.library.encode(text), text
+
+
 def test_best_fit_equals_a_plain_search():
     rng = random.Random(3)
     lengths = [rng.randint(1, 50) for _ in range(400)]
@@ -67,7 +74,8 @@ def test_best_fit_equals_a_plain_search():
 
 def test_packed_rows_give_every_document_back(spark, model_path):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS * 3)], SCHEMA)
-    want = {r.doc_id: [*r.ids, 2] for r in encode_texts(docs, model_path).collect()}
+    library = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    want = {i: [*library.encode(t or ""), 2] for i, t in enumerate(TEXTS * 3)}
     parts = {}
     for r in pack_documents(docs, model_path, length=64).collect():
         ids, positions = np.frombuffer(r.ids, np.int32), np.frombuffer(r.positions, np.int32)
