@@ -15,9 +15,15 @@ _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 
 def parse_object(value: Column) -> Column:
-    """``map<string, variant>`` of a JSON object's fields; null when not an object."""
-    parsed = F.from_json(value.cast("string"), "variant", _OPTIONS)
-    return F.try_variant_get(parsed, "$", "map<string,variant>")
+    """``map<string, variant>`` of a JSON object's fields; null when not an object.
+
+    The parser stops where an object ends, so the text is read as the only item of
+    a list: anything after the object then breaks the list.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), "variant", _OPTIONS)
+    items = F.try_variant_get(parsed, "$", "array<map<string,variant>>")
+    # named once in a lambda, so that the text is parsed once
+    return F.transform(F.array(items), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))[0]
 
 
 def field(obj: Column, key: str) -> Column:

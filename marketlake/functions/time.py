@@ -42,11 +42,11 @@ def utc_iso(ts: Column) -> Column:
 def from_epoch_millis_text(text: Column) -> Column:
     """Timestamp from epoch milliseconds written as decimal text; null text means 0.
 
-    Text that is not a number gives null, which callers treat as a failed
+    Text that is not a number, or one out of range, gives null, which callers treat as a failed
     conversion.
     """
     millis = F.coalesce(text, F.lit("0")).try_cast("decimal(38,6)")
-    return F.timestamp_micros((millis * 1000).cast("long"))
+    return F.timestamp_micros((millis * 1000).try_cast("long"))
 
 
 def date_parts(ts: Column) -> dict[str, Column]:

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.running import running_sum
-from marketlake.session import cut_lineage
 from marketlake.operators.versions import latest_by
 from marketlake.schemas import SYMBOL_PATTERN
+from marketlake.session import cut_lineage
 
 
 def running_positions(trades: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def running_positions(trades: DataFrame) -> DataFrame:
     plus day offsets), so a symbol with a large share of all trades is never
     held in one task.
     """
-    signed = F.when(F.col("side") == "BUY", F.col("quantity")).otherwise(-F.col("quantity"))
+    exact = F.col("quantity").cast("decimal(28,10)")  # sums of doubles would miss zero
+    signed = F.when(F.col("side") == "BUY", exact).otherwise(-exact)
     order = ["timestamp", "msg_offset"]
     t = cut_lineage(trades.select("symbol", "timestamp", "msg_offset", "price", signed.alias("q"),
                                   F.to_date("timestamp").alias("day")))
@@ -40,11 +41,11 @@ def running_positions(trades: DataFrame) -> DataFrame:
     # Quantity that opens or adds to the position: all of it in the position's
     # direction, or only the part beyond zero on a flip.
     adds = (F.when(F.signum("q") == F.signum("pos"), F.least(F.abs("q"), F.abs("pos")))
-            .otherwise(F.lit(0.0)))
-    t = cut_lineage(t.withColumn("adds", adds).withColumn("cost", F.col("adds") * F.col("price")))
+            .otherwise(F.lit(0)))
+    t = cut_lineage(t.withColumn("adds", adds).withColumn("cost", F.col("adds").cast("double") * F.col("price")))
     t = running_sum(t, ["symbol", "epoch"], "day", order, {"epoch_cost": "cost", "epoch_qty": "adds"})
-    avg = F.when((F.col("pos") != 0) & (F.col("epoch_qty") > 0), F.col("epoch_cost") / F.col("epoch_qty"))
-    return t.select("symbol", "timestamp", "msg_offset", F.col("pos").alias("quantity"),
+    avg = F.when((F.col("pos") != 0) & (F.col("epoch_qty") > 0), F.col("epoch_cost") / F.col("epoch_qty").cast("double"))
+    return t.select("symbol", "timestamp", "msg_offset", F.col("pos").cast("double").alias("quantity"),
                     avg.alias("average_entry_price"))
 
 

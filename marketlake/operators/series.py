@@ -49,9 +49,13 @@ def newest_n(df: DataFrame, partition: tuple[str, ...] | list[str], n: int,
 
 
 def in_window(df: DataFrame, start, end) -> DataFrame:
-    """Rows whose bar opens in ``[start, end)``: a bar opening at ``end`` is excluded."""
-    ts = F.col("timestamp")
-    return df.filter((ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp")))
+    """Rows whose bar opens in ``[start, end)``: a bar opening at ``end`` is excluded.
+    A bound that is None does not limit them."""
+    if start is not None:
+        df = df.filter(F.col("timestamp") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        df = df.filter(F.col("timestamp") < F.lit(end).cast("timestamp"))
+    return df
 
 
 def normalized_symbols(text: str) -> list[str]:

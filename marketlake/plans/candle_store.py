@@ -32,9 +32,10 @@ def latest_candles(spark: SparkSession, data_dir: str, n: int = 100) -> DataFram
 
 
 def candles_in_window(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Visible candles opening in [start, end), oldest first; defaults to the last UTC day."""
+    """Visible candles opening in [start, end), oldest first; either bound may be
+    left out; without both, it is the last UTC day."""
     log = tables.candle_log(spark, data_dir)
-    if start is None or end is None:
+    if start is None and end is None:
         start, end = clock.last_day(log)
     # Filtering before versioning is exact (the window is on a key column) and
     # lets the time range reach the Parquet scan.

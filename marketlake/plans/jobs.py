@@ -129,14 +129,14 @@ def reconcile_job(spark: SparkSession, store: Store, start, end, run_time,
     classified = reconcile.classify(reconcile.pair_candles(log, intervals, start, end), run_time)
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = classified.filter("emitted").drop("emitted")
+        out = classified.filter("emitted").drop("emitted", "official")
         topics.publish(topics.keyed_json(out, S.RECONCILED_CANDLE_TOPIC), store.topics)
         table_sink.upsert_candles(out, store.table("candles"))
         lake.write_candles(out, store.lake, "reconciled")
         counts = reconcile.outcome_counts(classified).first().asDict()
     finally:
         classified.unpersist()
-    official = counts[S.MATCHED] + counts[S.CORRECTED] + counts[S.RAW_ONLY]
+    official = counts.pop("official")
     counts["coverage"] = (official - counts[S.RAW_ONLY]) / official if official else None
     return counts
 
@@ -158,11 +158,13 @@ def store_vendor_candles(candles: DataFrame, store: Store) -> int:
 
 
 def generate_features_job(spark: SparkSession, store: Store, computed_at, interval: str = "1m",
-                          lookback: int = feats.LOOKBACK) -> int:
-    """Compute the feature snapshot from the candle table and append it to the feature table."""
+                          lookback: int = feats.LOOKBACK, instruments: DataFrame | None = None) -> int:
+    """Compute the feature snapshot from the candle table and append it to the feature
+    table: for the active symbols of ``instruments``, or for all without that list."""
     log = table_sink.read_table(spark, store.table("candles"), S.CANDLE).drop(table_sink.PARTITION)
     bars = series.prefer_source(log.filter(F.col("interval") == interval))
-    rows = feats.feature_snapshot(bars, feats.market_context(bars), computed_at, lookback)
+    own = bars if instruments is None else bars.join(series.active_symbols(instruments), "symbol", "left_semi")
+    rows = feats.feature_snapshot(own, feats.market_context(bars), computed_at, lookback)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table_sink.append(rows, store.table("features"), S.FEATURE)

@@ -865,9 +865,9 @@ c AS (SELECT count_if(emitted AND reconciliation_status = 'matched') AS matched,
              count_if(emitted AND reconciliation_status = 'corrected') AS corrected,
              count_if(emitted AND reconciliation_status = 'raw_only') AS raw_only,
              count_if(emitted AND reconciliation_status = 'calculated_only') AS calculated_only,
-             count_if(NOT emitted) AS missing FROM marked)
-SELECT *, CASE WHEN matched + corrected + raw_only > 0
-               THEN (matched + corrected) / (matched + corrected + raw_only) END AS coverage
+             count_if(NOT emitted) AS missing, count_if(reconciliation_status <> 'calculated_only') AS official
+      FROM marked)
+SELECT * EXCLUDE (official), CASE WHEN official > 0 THEN (official - raw_only) / official END AS coverage
 FROM c
 """
 

@@ -60,6 +60,7 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def positions_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest position per symbol derived from valid trades, marked to the newest close."""
     trades = cut_lineage(validate_trades(spark, data_dir)).filter("valid").drop("valid")
+    trades = versions.latest_by(trades, ["trade_id"], ["msg_offset"])  # a trade can be sent twice
     return positions.latest_from_trades(trades, preferred_bars(spark, data_dir))
 
 

@@ -29,7 +29,7 @@ def write_ticks(ticks: DataFrame, root: str) -> None:
     out = _with_day_parts(ticks.select(*extra, *S.TICK_COLUMNS))
     folder_symbol = F.when(F.coalesce(F.col("symbol"), F.lit("")) == "", F.lit("UNKNOWN")).otherwise(F.col("symbol"))
     out = out.withColumn("symbol", folder_symbol)
-    (out.repartition("symbol", "year", "month", "day")
+    (out.repartitionByRange("symbol", "year", "month", "day", "timestamp")
      .write.mode("append").partitionBy("symbol", "year", "month", "day")
      .parquet(f"{root.rstrip('/')}/raw/ticks"))
 
@@ -53,7 +53,7 @@ def write_candles(candles: DataFrame, root: str, zone: str | None = None) -> Non
     zones = [zone] if zone else ["raw", "calculated", "reconciled"]
     for z in zones:
         part = _with_day_parts(zoned.filter(F.col("__zone") == z).drop("__zone"))
-        (part.write.mode("append")
+        (part.repartitionByRange("symbol", "year", "month", "day", "interval", "source", "timestamp").write.mode("append")
          .partitionBy("symbol", "year", "month", "day", "interval", "source")
          .parquet(f"{root.rstrip('/')}/{z}/candles"))
 

@@ -1,7 +1,8 @@
 """Partitioned Parquet tables: append, upsert-on-read and compaction.
 
 Tables are partitioned by ``yyyyMM`` of their time column and sorted within
-partitions by symbol first, so reads for a symbol and month skip most files.
+files by symbol first, so reads for a symbol and month skip most files. Rows are
+spread by ranges of that order, so a large month becomes several files.
 Plain Parquet has no MERGE: an upsert appends the new versions and readers
 resolve the newest version per key (``operators.versions``); compaction
 rewrites the visible versions to a new location.
@@ -35,7 +36,7 @@ def append(df: DataFrame, path: str, schema: T.StructType, time_col: str = "time
     if df.isEmpty():
         return
     out = project(df, schema).withColumn(PARTITION, year_month(F.col(time_col)))
-    (out.repartition(PARTITION).sortWithinPartitions(*sort, time_col)
+    (out.repartitionByRange(PARTITION, *sort, time_col).sortWithinPartitions(PARTITION, *sort, time_col)
      .write.mode("append").partitionBy(PARTITION).parquet(path))
 
 
@@ -64,6 +65,7 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
         raise ValueError("compaction writes to a new location, never over its input")
     visible = read_visible_candles(spark, source)
     out = visible.withColumn(PARTITION, year_month(F.col("timestamp")))
-    (out.repartition(PARTITION).sortWithinPartitions("symbol", "interval", "timestamp")
+    order = PARTITION, "symbol", "interval", "timestamp"
+    (out.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("errorifexists").partitionBy(PARTITION).parquet(target))
     return read_table(spark, target, S.CANDLE).drop(PARTITION)

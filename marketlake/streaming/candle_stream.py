@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from marketlake import schemas as S
 from marketlake.functions.time import event_id
@@ -35,7 +35,7 @@ WATERMARK = "10 seconds"
 
 def message_source(spark: SparkSession, path: str | None = None,
                 kafka_options: Mapping[str, str] | None = None,
-                max_per_trigger: int = 500, starting_offsets: str = "latest") -> DataFrame:
+                max_per_trigger: int = 500, starting_offsets: str = "earliest") -> DataFrame:
     """Streaming DataFrame of topic messages in the ``MESSAGE_ENVELOPE`` shape.
 
     With Kafka options (``subscribe`` may list several topics; each record keeps
@@ -108,14 +108,29 @@ def start_candle_streams(messages: DataFrame, output: str, checkpoint_root: str,
     return queries
 
 
-def dropped_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operator dropped as late, summed over its progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+class LateDrops(StreamingQueryListener):
+    """Counts the rows that each query drops as late, from its first batch on.
+
+    Add it with ``spark.streams.addListener`` before the queries start; a query's own
+    ``recentProgress`` forgets old batches.
+    """
+
+    def __init__(self) -> None:
+        self.by_query: dict[str, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        self.by_query.setdefault(str(event.id), 0)
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        key = str(event.progress.id)
+        self.by_query[key] = self.by_query.get(key, 0) + dropped
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
 
 
 def dedupe_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
@@ -131,12 +146,11 @@ def publish_stream(df: DataFrame, topic: str, checkpoint: str, path: str | None
                    trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Append a stream to a topic as keyed JSON (nulls written): to Kafka when
     options are given, else to a message folder, one folder per micro-batch."""
-    writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(
-        **(trigger or {"processingTime": "10 seconds"}))
-    if kafka_options:
-        return (keyed_json(df, topic, key_col).selectExpr("topic", "key", "value").writeStream
-                .format("kafka").options(**kafka_options).option("checkpointLocation", checkpoint)
-                .outputMode("append").start())
-    if path is None:
+    if path is None and not kafka_options:
         raise ValueError("publish_stream needs a folder or Kafka options")
-    return writer.foreachBatch(idempotent_batch_writer(path, topic)).start()
+    if kafka_options:
+        out = keyed_json(df, topic, key_col).selectExpr("topic", "key", "value").writeStream.format("kafka").options(
+            **kafka_options)
+    else:
+        out = df.writeStream.foreachBatch(idempotent_batch_writer(path, topic))
+    return out.option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "10 seconds"})).start()

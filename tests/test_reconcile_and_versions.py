@@ -1,6 +1,5 @@
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas as S
@@ -11,8 +10,8 @@ TS = datetime(2026, 8, 22, 15, 30)
 RUN = datetime(2026, 8, 22, 16, 0)
 
 
-def candle(event_id, source, o=100.0, h=101.0, lo=99.0, c=100.5, v=5000.0, created=TS, ts=TS,
-           symbol="NVDA", status=None):
+def candle(event_id, source, o=41.0, h=44.5, lo=40.25, c=43.0, v=800.0, created=TS, ts=TS,
+           symbol="ZED", status=None):
     return (event_id, symbol, "1m", ts, o, h, lo, c, v, source, created, status)
 
 
@@ -27,28 +26,26 @@ def one(spark, rows):
 
 
 def test_statuses(spark):
-    r = one(spark, [candle("raw-1", S.OFFICIAL), candle("calc-1", S.CALCULATED)])
-    assert (r["reconciliation_status"], r["event_id"], r["source"]) == ("matched", "raw-1", "reconciled")
-    assert r["created_at"] == RUN
-    assert one(spark, [candle("raw-1", S.OFFICIAL), candle("calc-1", S.CALCULATED, c=110.0)])[
-        "reconciliation_status"] == "corrected"
-    r = one(spark, [candle("raw-1", S.OFFICIAL), candle("calc-1", S.CALCULATED, v=9000.0)])
-    assert r["reconciliation_status"] == "corrected" and r["volume"] == 5000.0
-    assert one(spark, [candle("raw-1", S.OFFICIAL)])["reconciliation_status"] == "raw_only"
-    assert one(spark, [candle("calc-1", S.CALCULATED)])["reconciliation_status"] == "calculated_only"
-
-
-@pytest.mark.parametrize("a,b,ok", [(100, 100, True), (100, 100.01, True), (600, 600.005, True),
-                                    (100, 100.05, False), (600, 605, False), (3, 3.02, False)])
-def test_price_tolerance(spark, a, b, ok):
-    df = spark.createDataFrame([(float(a), float(b))], "a double, b double")
-    assert df.select(reconcile.price_within(F.col("a"), F.col("b"))).first()[0] is ok
-
-
-@pytest.mark.parametrize("a,b,ok", [(5000, 5000, True), (1000, 1040, True), (0, 0, True), (1000, 1400, False)])
-def test_volume_tolerance(spark, a, b, ok):
-    df = spark.createDataFrame([(float(a), float(b))], "a double, b double")
-    assert df.select(reconcile.volume_within(F.col("a"), F.col("b"))).first()[0] is ok
+    official, calculated = candle("o", S.OFFICIAL), candle("k", S.CALCULATED)
+    both = one(spark, [calculated, official])
+    assert (both["reconciliation_status"], both["event_id"], both["source"], both["created_at"]) == (
+        S.MATCHED, "o", S.RECONCILED, RUN)
+    for change in ({"o": 41.5}, {"h": 50.0}, {"lo": 39.0}, {"c": 43.02}, {"v": 700.0}):
+        row = one(spark, [official, candle("k", S.CALCULATED, **change)])
+        assert row["reconciliation_status"] == S.CORRECTED and (row["close"], row["volume"]) == (43.0, 800.0)
+    assert one(spark, [official])["reconciliation_status"] == S.RAW_ONLY
+    assert one(spark, [calculated])["reconciliation_status"] == S.CALCULATED_ONLY
+
+
+def test_tolerance_edges(spark):
+    """Just inside and just outside |a - b| <= 0.01 and |a - b| <= 0.05 max(|a|, |b|, 1)."""
+    prices = [(p, p + step, step < 0.01) for p in (0.5, 37.0, 2048.0) for step in (0.0099, 0.0101)]
+    volumes = [(v * share, v, share > 0.95) for v in (20.0, 31e6) for share in (0.951, 0.949)]
+    volumes += [(0.0, 0.0, True), (0.0, 0.049, True), (0.0, 0.051, False)]
+    for within, cases in ((reconcile.price_within, prices), (reconcile.volume_within, volumes)):
+        df = spark.createDataFrame(cases, "a double, b double, ok boolean")
+        assert df.filter(within(F.col("a"), F.col("b")) != F.col("ok")).count() == 0
+        assert df.filter(within(F.col("b"), F.col("a")) != F.col("ok")).count() == 0
 
 
 def test_times_and_keys(spark):

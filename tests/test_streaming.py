@@ -6,6 +6,8 @@ per micro-batch.
 
 import json
 import os
+import time
+from types import SimpleNamespace
 from datetime import datetime
 
 
@@ -69,13 +71,28 @@ def test_structured_stream_equals_batch_rules(spark, scratch):
     write_batches(spark, src, BATCHES)
     stream = candle_stream.tick_source(spark, path=src, max_per_trigger=1)
     out = os.path.join(scratch, "out")
+    drops = candle_stream.LateDrops()
+    spark.streams.addListener(drops)
     q = candle_stream.start_candle_streams(stream, out, os.path.join(scratch, "ckpt"), ["1m"],
                                            trigger={"availableNow": True})[0]
     q.awaitTermination(120)
     got = spark.read.parquet(os.path.join(out, "interval=1m"))
     rows = {r["timestamp"].strftime("%H:%M"): (r["open"], r["high"], r["low"], r["close"]) for r in got.collect()}
     assert rows == {"00:00": (1, 9, 1, 3), "00:02": (4, 5, 4, 5)}
-    assert candle_stream.dropped_late(q) == 1
+    for _ in range(50):  # events arrive a little later
+        if drops.by_query.get(str(q.id)):
+            break
+        time.sleep(0.2)
+    spark.streams.removeListener(drops)
+    assert drops.by_query[str(q.id)] == 1
+
+
+def test_late_drops_add_up_over_many_batches():
+    drops = candle_stream.LateDrops()
+    for _ in range(250):
+        operator = SimpleNamespace(numRowsDroppedByWatermark=2)
+        drops.onQueryProgress(SimpleNamespace(progress=SimpleNamespace(id="q", stateOperators=[operator])))
+    assert drops.by_query == {"q": 500}
 
 
 def test_restart_from_checkpoint_equals_one_run(spark, scratch):
