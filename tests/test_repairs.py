@@ -2,11 +2,12 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from marketlake import schemas as S
 from marketlake.functions.time import from_epoch_millis_text
-from marketlake.operators import positions
+from marketlake.operators import latency, positions
 from marketlake.plans import candle_store, reconciliation
 from marketlake.sinks import tables
 
@@ -60,3 +61,20 @@ def test_a_large_month_becomes_several_sorted_files(spark, scratch):
     files = spark.read.parquet(f"{scratch}/t").groupBy(F.input_file_name()).agg(F.min("symbol").alias("a"), F.max("symbol").alias("b"))
     spans = sorted((r.a, r.b) for r in files.collect())
     assert len(spans) > 3 and all(x[1] <= y[0] for x, y in zip(spans, spans[1:]))
+
+
+def test_latency_percentiles_equal_sorted_values(spark):
+    rng = np.random.default_rng(5)
+    micros = {"one": [7], "tied": [3, 3, 3, 9], None: [-5, 400_000], "wide": rng.integers(-10**6, 10**9, 501).tolist(),
+              "close": rng.integers(0, 3000, 1000).tolist()}
+    rows = [(s, DAY, DAY + timedelta(microseconds=v)) for s, values in micros.items() for v in values]
+    ticks = spark.createDataFrame([*rows, ("one", None, DAY)], "symbol string, timestamp timestamp, ingestion_timestamp timestamp")
+    got = {r.symbol: r for r in latency.ingestion_latency(ticks).collect()}
+    assert set(got) == set(micros)
+    for symbol, values in micros.items():
+        r = got[symbol]
+        assert r.ticks == len(values) and r.max_latency == max(values) / 1e6
+        assert np.allclose([r.p50, r.p95], np.percentile(values, [50, 95]) / 1e6, rtol=1e-12)
+    everything = [v for values in micros.values() for v in values]
+    assert np.isclose(latency.overall_latency_p95(ticks).first().p95, np.percentile(everything, 95) / 1e6, rtol=1e-12)
+    assert latency.overall_latency_p95(ticks.limit(0)).first().p95 is None
