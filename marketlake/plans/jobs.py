@@ -20,6 +20,7 @@ from marketlake import schemas as S
 from marketlake.operators import candles as candle_ops
 from marketlake.operators import contracts, features as feats, reconcile, series
 from marketlake.sinks import lake, tables as table_sink, topics
+from marketlake.sinks.batches import named_batches
 
 
 @dataclass(frozen=True)
@@ -43,48 +44,28 @@ class Store:
         return f"{self.root.rstrip('/')}/errors"
 
 
-def archive_ticks_batch(batch: DataFrame, store: Store, at=None) -> dict[str, int]:
-    """Store a batch of tick messages: tick table, lake, and dead letters for the rest."""
+def archive_ticks_batch(batch: DataFrame, store: Store, at=None, name: str | None = None) -> dict[str, int]:
+    """Store a batch of tick messages: tick table, lake, and dead letters for the rest.
+    A batch with a ``name`` can be stored again without adding rows twice."""
     parsed = candle_ops.stored_ticks(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = parsed.filter("stored")
-        table_sink.append(good, store.table("ticks"), S.TICK)
-        lake.write_ticks(good, store.lake)
+        table_sink.append(good, store.table("ticks"), S.TICK, batch=name)
+        lake.write_ticks(good, store.lake, name)
         bad = parsed.filter("NOT stored")
         when = F.current_timestamp() if at is None else F.lit(at)
         topics.write_dead_letters(topics.dead_letters(bad, F.lit("tick not stored"), F.col("value"), when),
-                                  store.errors)
+                                  store.errors, name)
         return {"stored": good.count(), "rejected": bad.count()}
     finally:
         parsed.unpersist()
 
 
-def once_per_batch(spark: SparkSession, marker_root: str, write) -> callable:
-    """foreachBatch body that runs ``write(batch)`` once per batch id.
-
-    A replayed micro-batch (after a failure between the writes and the offset
-    commit) finds its commit marker and is skipped, so it adds no rows twice.
-    The marker is written only after every write of the batch succeeded; a
-    failed write raises, the batch fails and its offsets are not committed.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{marker_root.rstrip('/')}/batch={batch_id}"
-        try:
-            spark.read.parquet(marker)
-            return
-        except Exception:
-            pass
-        write(batch)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
-    return run
-
-
 def run_tick_archive(spark: SparkSession, messages_stream: DataFrame, store: Store, checkpoint: str,
                      processing_time: str = "10 seconds"):
     """Stream the tick topic into the archive, one micro-batch per trigger
     (at most 500 messages per batch with the default source settings)."""
-    body = once_per_batch(spark, f"{checkpoint.rstrip('/')}/commits",
-                          lambda df: archive_ticks_batch(df, store))
+    body = named_batches(lambda rows, name: archive_ticks_batch(rows, store, name=name))
     return (messages_stream.writeStream
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=processing_time)
@@ -95,25 +76,26 @@ def run_tick_archive(spark: SparkSession, messages_stream: DataFrame, store: Sto
 def run_candle_sink(spark: SparkSession, messages_stream: DataFrame, store: Store, checkpoint: str,
                     processing_time: str = "10 seconds"):
     """Stream the candle topics into the lake and the candle table."""
-    body = once_per_batch(spark, f"{checkpoint.rstrip('/')}/commits", lambda df: sink_candles_batch(df, store))
+    body = named_batches(lambda rows, name: sink_candles_batch(rows, store, name))
     return (messages_stream.writeStream.option("checkpointLocation", checkpoint)
             .trigger(processingTime=processing_time).foreachBatch(body).start())
 
 
-def sink_candles_batch(batch: DataFrame, store: Store) -> dict[str, int]:
+def sink_candles_batch(batch: DataFrame, store: Store, name: str | None = None) -> dict[str, int]:
     """Validate candle messages, route valid ones to their topic's lake zone,
-    upsert them, and dead-letter the rest with their violations."""
+    upsert them, and dead-letter the rest with their violations. A batch with a
+    ``name`` can be stored again without adding rows twice."""
     checked = contracts.check(batch, contracts.CANDLE).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = contracts.split_rejects(checked)
         for topic, zone in ((S.CALCULATED_CANDLE_TOPIC, "calculated"), (S.RECONCILED_CANDLE_TOPIC, "reconciled")):
-            lake.write_candles(good.filter(F.col("topic") == topic), store.lake, zone)
+            lake.write_candles(good.filter(F.col("topic") == topic), store.lake, zone, name)
         routed = [S.CALCULATED_CANDLE_TOPIC, S.RECONCILED_CANDLE_TOPIC]
-        lake.write_candles(good.filter(~F.col("topic").isin(*routed)), store.lake, "raw")
-        table_sink.upsert_candles(good, store.table("candles"))
+        lake.write_candles(good.filter(~F.col("topic").isin(*routed)), store.lake, "raw", name)
+        table_sink.upsert_candles(good, store.table("candles"), name)
         topics.write_dead_letters(
             topics.dead_letters(bad, F.array_join("violations", "; "), F.col("value"), F.current_timestamp()),
-            store.errors)
+            store.errors, name)
         return {"written": good.count(), "rejected": bad.count()}
     finally:
         checked.unpersist()

@@ -1,7 +1,7 @@
 """The Parquet lake: ticks and candles in Hive-style folders by symbol and UTC day.
 
 Spark names the files, so rows written in the same second never overwrite
-each other, and every row is kept.
+each other, and every row is kept. The innermost folder names the batch.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from marketlake import schemas as S
 from marketlake.functions.time import date_parts
+from marketlake.sinks.batches import BATCH, add_rows
 
 CANDLE_ZONES = {S.RECONCILED: "reconciled", S.CALCULATED: "calculated"}
 
@@ -21,7 +22,7 @@ def _with_day_parts(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in parts], *[v.alias(k) for k, v in parts.items()])
 
 
-def write_ticks(ticks: DataFrame, root: str) -> None:
+def write_ticks(ticks: DataFrame, root: str, batch: str | None = None) -> None:
     """Append ticks under ``<root>/raw/ticks/symbol=/year=/month=/day=``; an empty
     symbol is stored under ``UNKNOWN``. The message offset is kept when present,
     so candles replayed from the lake break time ties as the stream does."""
@@ -29,9 +30,8 @@ def write_ticks(ticks: DataFrame, root: str) -> None:
     out = _with_day_parts(ticks.select(*extra, *S.TICK_COLUMNS))
     folder_symbol = F.when(F.coalesce(F.col("symbol"), F.lit("")) == "", F.lit("UNKNOWN")).otherwise(F.col("symbol"))
     out = out.withColumn("symbol", folder_symbol)
-    (out.repartitionByRange("symbol", "year", "month", "day", "timestamp")
-     .write.mode("append").partitionBy("symbol", "year", "month", "day")
-     .parquet(f"{root.rstrip('/')}/raw/ticks"))
+    folders = ["symbol", "year", "month", "day"]
+    add_rows(out.repartitionByRange(*folders, "timestamp"), f"{root.rstrip('/')}/raw/ticks", folders, batch)
 
 
 def candle_zone(source_col: str = "source"):
@@ -42,7 +42,7 @@ def candle_zone(source_col: str = "source"):
             .otherwise(F.lit("raw")))
 
 
-def write_candles(candles: DataFrame, root: str, zone: str | None = None) -> None:
+def write_candles(candles: DataFrame, root: str, zone: str | None = None, batch: str | None = None) -> None:
     """Append candles under ``<root>/<zone>/candles/symbol=/year=/month=/day=/interval=/source=``.
 
     The zone comes from ``zone`` when given (routing by topic), else from the
@@ -53,9 +53,8 @@ def write_candles(candles: DataFrame, root: str, zone: str | None = None) -> Non
     zones = [zone] if zone else ["raw", "calculated", "reconciled"]
     for z in zones:
         part = _with_day_parts(zoned.filter(F.col("__zone") == z).drop("__zone"))
-        (part.repartitionByRange("symbol", "year", "month", "day", "interval", "source", "timestamp").write.mode("append")
-         .partitionBy("symbol", "year", "month", "day", "interval", "source")
-         .parquet(f"{root.rstrip('/')}/{z}/candles"))
+        folders = ["symbol", "year", "month", "day", "interval", "source"]
+        add_rows(part.repartitionByRange(*folders, "timestamp"), f"{root.rstrip('/')}/{z}/candles", folders, batch)
 
 
 def _with_labels(schema: T.StructType, labels) -> T.StructType:
@@ -68,7 +67,7 @@ def read_ticks(spark: SparkSession, root: str) -> DataFrame:
     back as ``UNKNOWN``."""
     fields = [T.StructField("msg_offset", T.LongType())] + [f for f in S.TICK.fields if f.name != "symbol"]
     schema = _with_labels(T.StructType(fields), ("symbol", "year", "month", "day"))
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/raw/ticks")
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/raw/ticks").drop(BATCH)
 
 
 def read_candles(spark: SparkSession, root: str, zone: str) -> DataFrame:
@@ -76,4 +75,4 @@ def read_candles(spark: SparkSession, root: str, zone: str) -> DataFrame:
     '1d' rather than being inferred as a number)."""
     fields = [f for f in S.CANDLE.fields if f.name not in ("symbol", "interval", "source")]
     schema = _with_labels(T.StructType(fields), ("symbol", "year", "month", "day", "interval", "source"))
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{zone}/candles")
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{zone}/candles").drop(BATCH)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from marketlake import schemas as S
 from marketlake.functions.time import year_month
 from marketlake.operators.versions import visible_candles
+from marketlake.sinks.batches import BATCH, add_rows
 
 PARTITION = "month"
 
@@ -31,25 +32,26 @@ def project(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def append(df: DataFrame, path: str, schema: T.StructType, time_col: str = "timestamp",
-           sort: Sequence[str] = ("symbol",)) -> None:
-    """Append rows partitioned by yyyyMM of ``time_col``. An empty input writes nothing."""
+           sort: Sequence[str] = ("symbol",), batch: str | None = None) -> None:
+    """Append rows partitioned by yyyyMM of ``time_col``. An empty input writes nothing.
+    Rows of a named ``batch`` replace those of its earlier attempts."""
     if df.isEmpty():
         return
     out = project(df, schema).withColumn(PARTITION, year_month(F.col(time_col)))
-    (out.repartitionByRange(PARTITION, *sort, time_col).sortWithinPartitions(PARTITION, *sort, time_col)
-     .write.mode("append").partitionBy(PARTITION).parquet(path))
+    add_rows(out.repartitionByRange(PARTITION, *sort, time_col).sortWithinPartitions(PARTITION, *sort, time_col), path,
+             [PARTITION], batch)
 
 
-def upsert_candles(candles: DataFrame, path: str) -> None:
+def upsert_candles(candles: DataFrame, path: str, batch: str | None = None) -> None:
     """Append candle versions; the newest created_at per key is what readers see."""
-    append(candles, path, S.CANDLE, sort=("symbol", "interval"))
+    append(candles, path, S.CANDLE, sort=("symbol", "interval"), batch=batch)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table written by ``append`` with its declared schema, so partition
     labels are never re-inferred (a month like 08 stays text)."""
     full = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(full).parquet(path).drop(BATCH)
 
 
 def read_visible_candles(spark: SparkSession, path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.time import utc_iso
+from marketlake.sinks.batches import add_rows
 
 
 def keyed_json(df: DataFrame, topic: str | Column, key_col: str = "symbol") -> DataFrame:
@@ -43,5 +44,5 @@ def dead_letters(rejected: DataFrame, reason: Column, original: Column, at) -> D
                            original.cast("string").alias("original"))
 
 
-def write_dead_letters(errors: DataFrame, path: str) -> None:
-    errors.write.mode("append").parquet(path)
+def write_dead_letters(errors: DataFrame, path: str, batch: str | None = None) -> None:
+    add_rows(errors, path, batch=batch)

@@ -10,6 +10,8 @@ import time
 from types import SimpleNamespace
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketlake.streaming import candle_stream, event_time, restart
 from marketlake.operators.candles import counted_ticks
@@ -128,13 +130,27 @@ def test_structured_stream_restart_from_checkpoint(spark, scratch):
     assert rows == [("00:00", 1, 9, 1, 3), ("00:02", 4, 5, 4, 5)]
 
 
-def test_stream_sink_runs_each_batch_once(spark, scratch):
+def test_a_retried_batch_adds_no_row_twice(spark, scratch, monkeypatch):
+    from marketlake import schemas as S
     from marketlake.plans import jobs
 
-    calls = []
-    body = jobs.once_per_batch(spark, os.path.join(scratch, "commits"), lambda df: calls.append(df.count()))
-    df = spark.range(3)
-    body(df, 0)
-    body(df, 0)
-    body(df, 1)
-    assert calls == [3, 3]
+    src, store = os.path.join(scratch, "in"), jobs.Store(os.path.join(scratch, "store"))
+    write_batches(spark, src, BATCHES)
+
+    def archive():
+        stream = candle_stream.message_source(spark, path=src)
+        return jobs.run_tick_archive(spark, stream, store, os.path.join(scratch, "ckpt"), processing_time="0 seconds")
+
+    def broken(*args):
+        raise OSError("made up for the test: the lake can't be written")
+
+    with monkeypatch.context() as patch:  # the tick table is written before the lake
+        patch.setattr(jobs.lake, "write_ticks", broken)
+        with pytest.raises(StreamingQueryException):
+            archive().awaitTermination(60)
+    stored = lambda: jobs.table_sink.read_table(spark, store.table("ticks"), S.TICK).count()
+    assert stored() == 9
+    query = archive()
+    query.processAllAvailable()
+    query.stop()
+    assert (stored(), jobs.lake.read_ticks(spark, store.lake).count()) == (9, 9)
