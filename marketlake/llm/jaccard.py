@@ -148,39 +148,47 @@ def reaches(common: Column, sizes: Column, percent: int) -> Column:
 def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents that share an index entry but no component yet.
 
-    Documents with too many elements that no other one here has can have no link and
-    leave. Each other one is first compared with the centre, the smallest id, of any
-    larger component under its entries. What it shares with the centre bounds what it can
-    share with each member, so most members need no comparison of their own.
+    Elements are put in one order: first those that only one component here has, then
+    from rare to frequent. What two linked sets share begins with an element after which
+    both still have enough others, so only documents that meet in such an element can be
+    linked. Each is first compared with the centre, the smallest id, of any larger
+    component it meets. What it shares with the centre bounds what it can share with
+    each member, so most members need no comparison of their own.
     """
     known = groups.join(groups.groupBy("component").agg(F.count("*").alias("weight")), "component")
     placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.struct(F.coalesce("weight", F.lit(1)).alias("weight"), F.coalesce("component", "id").alias("id"))
         .alias("group"))
 
-    def undecided(rows: DataFrame) -> DataFrame:
-        several = rows.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x != y")
-        return cut_lineage(rows.join(several.select("key"), "key", "left_semi"))
-
-    placed = undecided(placed)
-    here = sets.join(placed.select("id").distinct(), "id", "left_semi")
-    alone = here.select("id", F.explode("grams").alias("gram")).groupBy("gram").agg(
-        F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("alone"))
-    hopeless = here.select("id", F.size("grams").alias("size")).join(alone, "id").filter(
-        100 * (F.col("size") - F.col("alone")) < percent * F.col("size"))
-    placed = undecided(placed.join(hopeless, "id", "left_anti"))
-
-    larger = placed.select("key", F.col("group").alias("other")).distinct()
-    outside = cut_lineage(placed.join(larger, "key").filter("group < other").select(
-        "key", F.col("other.id").alias("a"), F.col("id").alias("b")))
-    inside = placed.select("key", F.col("group.id").alias("a"), F.col("id").alias("b")).join(
+    def several_groups(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y")).filter(
+            "x != y").select("key", "n")
+
+    unsure = cut_lineage(placed.join(several_groups(placed), "key", "left_semi").select("id", "group").distinct())
+    here = sets.join(unsure, "id").select("id", "group", F.size("grams").alias("size"), F.explode("grams").alias("key"))
+    met = here.join(cut_lineage(several_groups(here)), "key").groupBy("id", "group", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("met"))
+    # left: elements from this one on that another component has too
+    placed = cut_lineage(met.select("id", "group", "size", F.size("met").alias("all"), F.posexplode("met").alias("at", "gram"))
+                         .select("id", "group", "size", F.expr("all - at").alias("left"), "gram.key")
+                         .filter(100 * F.col("left") >= percent * F.col("size")))
+
+    larger = placed.groupBy("key", F.col("group").alias("other")).agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("left").alias("other_left"))
+    can_link = ((F.col("group") < F.col("other")) & (100 * F.col("size") >= percent * F.col("least"))
+                & (100 * F.col("most") >= percent * F.col("size"))
+                & reaches(F.least("left", "other_left"), F.col("size") + F.col("least"), percent))
+    outside = cut_lineage(placed.join(larger, "key").filter(can_link).select(
+        "key", F.col("other.id").alias("a"), F.col("id").alias("b"), "left"))
+    inside = placed.select("key", F.col("group.id").alias("a"), F.col("id").alias("b"), "left").join(
         outside.select("key", "a").distinct(), ["key", "a"], "left_semi")
     measured = cut_lineage(compare(outside.union(inside).select("a", "b").distinct(), sets, percent))
 
     one = outside.join(measured.filter("not linked"), ["a", "b"]).alias("l")
     two = inside.join(measured, ["a", "b"]).alias("r")
     # what two sets share lies inside the centre's set or outside it
-    most = F.least("l.common", "r.common") + F.least(F.expr("l.size - l.common"), F.expr("r.size - r.common"))
+    most = F.least(F.least("l.common", "r.common") + F.least(F.expr("l.size - l.common"), F.expr("r.size - r.common")),
+                   "l.left", "r.left")
     rest = one.join(two, ["key", "a"]).filter(reaches(most, F.col("l.size") + F.col("r.size"), percent)).select(
         F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct()
     direct = measured.join(outside, ["a", "b"], "left_semi")
