@@ -3,7 +3,7 @@
 These evaluate the live candle job's rules (arrival-minute micro-batches,
 10-second watermark) as batch plans, to audit what the stream emitted,
 count late drops and de-duplicate ticks; ``restart_candle_stream`` runs the
-checkpointed incremental job in two legs.
+streaming job itself, in two runs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from marketlake.operators.candles import counted_ticks
 from marketlake.plans import clock
 from marketlake.session import cut_lineage, scratch_dir
 from marketlake.sources import tables
-from marketlake.streaming import event_time, restart
+from marketlake.streaming import candle_stream, event_time
 
 CANDLE_OUT = ["event_id", "symbol", "interval", "timestamp", "open", "high", "low", "close",
               "volume", "source", "created_at"]
@@ -46,14 +46,30 @@ def dedupe_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles of two checkpointed runs split between two micro-batches."""
+    """Candles of the streaming job, stopped halfway through the topic and started
+    again from its checkpoint.
+
+    Each run reads its half of the topic in one large batch. Spark's watermark then
+    never runs ahead of the per-minute one, so the ticks that the latter drops as
+    late are left out first and the stream drops no others.
+    """
     ticks = _ticks(spark, data_dir)
     created_at = clock.column_max(ticks, "msg_timestamp")
-    checkpoint = scratch_dir(spark, "candle-restart")
-    cut = restart.split_point(ticks)
-    first = restart.run_incremental(spark, ticks, checkpoint, created_at=created_at, until_offset=cut)
-    second = restart.run_incremental(spark, ticks, checkpoint, created_at=created_at)
-    return first.unionByName(second).select(*CANDLE_OUT)
+    on_time = cut_lineage(event_time.tag_late(ticks, event_time.batch_watermarks(ticks)).filter("not late").select(
+        "interval", "batch", "symbol", "timestamp", "msg_offset", "price", "volume"))
+    middle = on_time.agg(F.percentile_approx(F.unix_micros("batch"), 0.5)).first()[0]
+    early = F.coalesce(F.unix_micros("batch") < F.lit(middle), F.lit(False))
+    folder = scratch_dir(spark, "candle-restart")
+    for half in (early, ~early):
+        on_time.filter(half).write.mode("append").parquet(f"{folder}/ticks")
+        arriving = spark.readStream.schema(on_time.schema).parquet(f"{folder}/ticks")
+        runs = [candle_stream.start_candles(
+            candle_stream.candles_of_ticks(arriving.filter(F.col("interval") == interval), interval), interval,
+            f"{folder}/candles", f"{folder}/checkpoints", {"availableNow": True}) for interval in ("1m", "5m")]
+        for run in runs:
+            run.awaitTermination()
+    candles = spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/candles")
+    return candles.withColumn("created_at", F.lit(created_at).cast("timestamp")).select(*CANDLE_OUT)
 
 
 def dedupe_counts(spark: SparkSession, data_dir: str) -> DataFrame:

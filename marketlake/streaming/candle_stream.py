@@ -65,8 +65,13 @@ def tick_source(spark: SparkSession, path: str | None = None,
 
 def candle_stream(messages: DataFrame, interval: str, watermark: str = WATERMARK) -> DataFrame:
     """Streaming OHLCV candles of one interval from tick messages."""
+    return candles_of_ticks(counted_ticks(messages), interval, watermark)
+
+
+def candles_of_ticks(ticks: DataFrame, interval: str, watermark: str = WATERMARK) -> DataFrame:
+    """Streaming OHLCV candles of one interval from parsed ticks."""
     minutes = S.INTERVAL_MINUTES[interval]
-    ticks = counted_ticks(messages).withWatermark("timestamp", watermark)
+    ticks = ticks.withWatermark("timestamp", watermark)
     agg = (ticks.groupBy("symbol", F.window("timestamp", f"{minutes} minutes"))
            .agg(F.min(F.struct("timestamp", "msg_offset", "price")).alias("first"),
                 F.max(F.struct("timestamp", "msg_offset", "price")).alias("last"),
@@ -97,15 +102,18 @@ def start_candle_streams(messages: DataFrame, output: str, checkpoint_root: str,
     """One query per interval, each with its own checkpoint, appending closed
     candles to ``<output>/interval=<label>`` (as keyed JSON when ``topic`` is given,
     for the calculated-candle topic)."""
-    queries = []
-    for interval in intervals:
-        q = (candle_stream(messages, interval, watermark).writeStream
-             .outputMode("append")
-             .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{interval}")
-             .foreachBatch(idempotent_batch_writer(f"{output.rstrip('/')}/interval={interval}", topic)))
-        q = q.trigger(**(trigger or {"processingTime": "10 seconds"}))
-        queries.append(q.queryName(f"candles_{interval}").start())
-    return queries
+    return [start_candles(candle_stream(messages, interval, watermark), interval, output, checkpoint_root, trigger, topic)
+            for interval in intervals]
+
+
+def start_candles(candles: DataFrame, interval: str, output: str, checkpoint_root: str,
+                  trigger: Mapping[str, object] | None = None, topic: str | None = None) -> StreamingQuery:
+    """The query that appends the closed candles of one interval. Started again with the
+    same folders, it goes on from its checkpoint."""
+    q = (candles.writeStream.outputMode("append")
+         .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/{interval}")
+         .foreachBatch(idempotent_batch_writer(f"{output.rstrip('/')}/interval={interval}", topic)))
+    return q.trigger(**(trigger or {"processingTime": "10 seconds"})).queryName(f"candles_{interval}").start()
 
 
 class LateDrops(StreamingQueryListener):

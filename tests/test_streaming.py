@@ -13,8 +13,9 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from marketlake.streaming import candle_stream, event_time, restart
 from marketlake.operators.candles import counted_ticks
+from marketlake.plans import streams
+from marketlake.streaming import candle_stream, event_time
 
 BATCHES = [
     [("00:00:30", 2), ("00:00:05", 1), ("00:00:30", 2)],
@@ -97,15 +98,12 @@ def test_late_drops_add_up_over_many_batches():
     assert drops.by_query == {"q": 500}
 
 
-def test_restart_from_checkpoint_equals_one_run(spark, scratch):
-    ticks = counted_ticks(spark.createDataFrame(messages(BATCHES), candle_stream.MESSAGE_ENVELOPE))
-    whole = {(r["symbol"], r["timestamp"], r["open"], r["close"], r["volume"])
-             for r in event_time.streamed_candles(ticks, ["1m", "5m"]).collect()}
-    ckpt = os.path.join(scratch, "ck")
-    first = restart.run_incremental(spark, ticks, ckpt, until_offset=4).collect()
-    second = restart.run_incremental(spark, ticks, ckpt).collect()
-    both = [(r["symbol"], r["timestamp"], r["open"], r["close"], r["volume"]) for r in first + second]
-    assert len(both) == len(set(both)) and set(both) == whole
+def test_a_restarted_job_emits_what_one_run_does(spark, scratch):
+    spark.createDataFrame(messages(BATCHES), candle_stream.MESSAGE_ENVELOPE).write.parquet(
+        os.path.join(scratch, "tick_messages.parquet"))
+    whole, halves = (sorted(map(str, query(spark, scratch).collect()))
+                     for query in (streams.stream_candles, streams.restart_candle_stream))
+    assert len(whole) == 3 and halves == whole
 
 
 def test_structured_stream_restart_from_checkpoint(spark, scratch):
