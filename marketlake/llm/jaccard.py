@@ -145,6 +145,13 @@ def reaches(common: Column, sizes: Column, percent: int) -> Column:
     return 100 * common >= percent * (sizes - common)
 
 
+def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of the documents in the pairs. They are written first, as few pairs
+    would otherwise move all sets."""
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    return cut_lineage(sets.join(ids, "id", "left_semi"))
+
+
 def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between documents that share an index entry but no component yet.
 
@@ -161,13 +168,15 @@ def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
         .alias("group"))
 
     def several_groups(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("x"), F.max("group").alias("y")).filter(
+        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group.id").alias("x"), F.max("group.id").alias("y")).filter(
             "x != y").select("key", "n")
 
-    unsure = cut_lineage(placed.join(several_groups(placed), "key", "left_semi").select("id", "group").distinct())
-    here = sets.join(unsure, "id").select("id", "group", F.size("grams").alias("size"), F.explode("grams").alias("key"))
-    met = here.join(cut_lineage(several_groups(here)), "key").groupBy("id", "group", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("met"))
+    unsure = cut_lineage(placed.join(several_groups(placed), "key", "left_semi").select("id", "group").distinct().join(
+        sets.select("id", "size"), "id"))
+    here = sets.drop("size").join(unsure, "id").select("id", "group", F.explode("grams").alias("key"))
+    # only ids and elements travel; what else is known of a document joins its finished list
+    met = here.select("id", "key").join(cut_lineage(several_groups(here)), "key").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("met")).join(unsure, "id")
     # left: elements from this one on that another component has too
     placed = cut_lineage(met.select("id", "group", "size", F.size("met").alias("all"), F.posexplode("met").alias("at", "gram"))
                          .select("id", "group", "size", F.expr("all - at").alias("left"), "gram.key")
@@ -182,7 +191,8 @@ def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
         "key", F.col("other.id").alias("a"), F.col("id").alias("b"), "left"))
     inside = placed.select("key", F.col("group.id").alias("a"), F.col("id").alias("b"), "left").join(
         outside.select("key", "a").distinct(), ["key", "a"], "left_semi")
-    measured = cut_lineage(compare(outside.union(inside).select("a", "b").distinct(), sets, percent))
+    centres = cut_lineage(outside.union(inside).select("a", "b").distinct())
+    measured = cut_lineage(compare(centres, _sets_of(centres, sets), percent))
 
     one = outside.join(measured.filter("not linked"), ["a", "b"]).alias("l")
     two = inside.join(measured, ["a", "b"]).alias("r")
@@ -191,8 +201,9 @@ def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
                    "l.left", "r.left")
     rest = one.join(two, ["key", "a"]).filter(reaches(most, F.col("l.size") + F.col("r.size"), percent)).select(
         F.col("l.b").alias("a"), F.col("r.b").alias("b")).distinct()
+    rest = cut_lineage(rest)
     direct = measured.join(outside, ["a", "b"], "left_semi")
-    return direct.union(compare(cut_lineage(rest), sets, percent)).filter("linked").select("a", "b")
+    return direct.union(compare(rest, _sets_of(rest, sets), percent)).filter("linked").select("a", "b")
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
@@ -224,7 +235,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = cut_lineage(map_texts(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "text",
-                                 partial(_sets, width=width), "id long, grams array<long>"))
+                                 partial(_sets, width=width), "id long, grams array<long>").withColumn(
+                                     "size", F.size("grams")))
     checked = cut_lineage(compare(pairs, sets, percent))
     links = checked.filter("linked").select("a", "b")
     groups = cut_lineage(connected_components(links))
