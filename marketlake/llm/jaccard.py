@@ -168,8 +168,8 @@ def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
         .alias("group"))
 
     def several_groups(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group.id").alias("x"), F.max("group.id").alias("y")).filter(
-            "x != y").select("key", "n")
+        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group.id").alias("x"),
+                                       F.max("group.id").alias("y")).filter("x != y").select("key", "n")
 
     unsure = cut_lineage(placed.join(several_groups(placed), "key", "left_semi").select("id", "group").distinct().join(
         sets.select("id", "size"), "id"))
