@@ -7,15 +7,14 @@ expectation-maximisation on texts kept out of the counts.
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.text import find_words, map_texts, mix, text_bytes
+from marketlake.llm.text import CHUNK_BYTES, find_words, map_texts, mix, text_bytes
 from marketlake.session import cut_lineage
 
 _U = np.uint64
@@ -24,26 +23,9 @@ START, END = mix(np.array([1, 2], dtype=_U) << _U(60))
 _STEPS = 8  # steps of a decade in the summary of held-out ratios
 
 
-class Grams(NamedTuple):
-    """n-grams of one order, sorted by code. ``follow`` sums the counts of the kept
-    n-grams that continue each one."""
-
-    code: np.ndarray
-    count: np.ndarray
-    follow: np.ndarray
-
-
-def _find(grams: Grams, code: np.ndarray) -> np.ndarray:
-    """Place of each code among the n-grams, -1 where it has none."""
-    if not len(grams.code):
-        return np.full(len(code), -1)
-    place = np.minimum(np.searchsorted(grams.code, code), len(grams.code) - 1)
-    return np.where(grams.code[place] == code, place, -1)
-
-
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """START, the words and END of every text; the text of each."""
-    words = find_words(*text_bytes(batch.column("text")))
+    words = find_words(*text_bytes(texts))
     sizes = np.diff(words.bounds) + 2
     ends = np.cumsum(sizes)
     out = np.empty(ends[-1], dtype=_U)
@@ -53,70 +35,92 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _places(tokens: np.ndarray, model: list[Grams]) -> list[np.ndarray]:
-    """For each order, the place of the n-gram that ends at each token."""
-    places = [_find(model[0], tokens)]
-    for grams in model[1:]:
-        places.append(_find(grams, _codes(places, len(model[0].code))))
-    return places
-
-
-def _codes(places: list[np.ndarray], words: int) -> np.ndarray:
-    """Codes of the next order: the n-gram before each token, then the token itself."""
-    before = np.concatenate([[-1], places[-1][:-1]])
-    return np.where((before >= 0) & (places[0] >= 0), before * words + places[0], -1)
-
-
-def _tally(codes: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    """Distinct codes with how many come from texts to fit and from texts to tune."""
-    code, at = np.unique(codes, return_inverse=True)
-    fit = np.bincount(at, weights=weights == 0, minlength=len(code)).astype(np.int64)
-    tune = np.bincount(at, weights=weights == 1, minlength=len(code)).astype(np.int64)
-    return pa.record_batch([pa.array(code.view(np.int64)), pa.array(fit), pa.array(tune)], ["code", "fit", "tune"])
-
-
 def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    tokens, of = _tokens(batch)
-    tune = batch.column("tuning").to_numpy(zero_copy_only=False).astype(int)[of]
+    """Distinct tokens with how many come from texts to fit and from texts to tune."""
+    tokens, of = _tokens(batch.column("text"))
+    tune = batch.column("tuning").to_numpy(zero_copy_only=False).astype(bool)[of]
     real = tokens != START
-    return _tally(tokens[real], tune[real])
+    code, at = np.unique(tokens[real], return_inverse=True)
+    fit, tune = (np.bincount(at, weights=w, minlength=len(code)).astype(np.int64) for w in (~tune[real], tune[real]))
+    return pa.record_batch([pa.array(code.view(np.int64)), pa.array(fit), pa.array(tune)], ["code", "fit", "tune"])
 
 
-def _count_grams(batch: pa.RecordBatch, model: list[Grams]) -> pa.RecordBatch:
-    tokens, of = _tokens(batch)
-    codes = _codes(_places(tokens, model), len(model[0].code))
-    tune = batch.column("tuning").to_numpy(zero_copy_only=False).astype(int)[of]
-    real = (codes >= 0) & (tokens != START)
-    return _tally(codes[real], tune[real])
+class Grams(NamedTuple):
+    """The n-grams of a group of texts, of all orders, by sorted code.
 
+    ``places`` has for each order the place of the n-gram that ends at each token, -1
+    where the text has none. The counts end with a 0 for that place.
+    """
 
-def _ratios(tokens: np.ndarray, model: list[Grams], total: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    tokens: np.ndarray
+    of: np.ndarray
+    code: np.ndarray
+    places: list[np.ndarray]
+    fit: np.ndarray
+    tune: np.ndarray
+
+
+def _grams(texts: pa.Table, order: int) -> Grams:
+    """All n-grams of the texts with their counts in these texts."""
+    tokens, of = _tokens(texts.column("text").combine_chunks())
+    training, tuning = (texts.column(c).to_numpy().astype(bool)[of] for c in ("training", "tuning"))
+    code, ends = tokens, np.arange(len(tokens))
+    codes, places = [code], [ends]
+    for _ in range(1, order):
+        code = np.concatenate([tokens[:1], mix(code[:-1] + _U(1)) * _U(3) + tokens[1:]])
+        ends = ends + 1
+        ends = ends[ends < len(tokens)]
+        ends = ends[tokens[ends] != START]
+        codes.append(mix(code[ends]))
+        places.append(ends)
+    distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
+    end = np.concatenate(places)
+    fit, tune = (np.bincount(at, weights=w[end], minlength=len(distinct) + 1).astype(np.int64)
+                 for w in (training & ~tuning, training & tuning))
+    for k, part in enumerate(np.split(at, np.cumsum([len(p) for p in places])[:-1])):
+        ends, places[k] = places[k], np.full(len(tokens), -1)
+        places[k][ends] = part
+    return Grams(tokens, of, distinct, places, fit, tune)
+
+
+def _count_grams(texts: pa.Table, order: int) -> pa.Table:
+    grams = _grams(texts, order)
+    group = np.full(len(grams.code), texts.column("part")[0].as_py())
+    return pa.table({"part": group, "code": grams.code.view(np.int64), "fit": grams.fit[:-1], "tune": grams.tune[:-1]})
+
+
+def _with_totals(texts: pa.Table, shared: pa.Table, order: int) -> Grams:
+    """The n-grams of the texts with their counts in the whole corpus. ``shared`` has
+    those of the n-grams that other groups have as well."""
+    grams = _grams(texts, order)
+    place = np.searchsorted(grams.code, shared.column("code").to_numpy().view(_U))
+    grams.fit[place], grams.tune[place] = shared.column("fit").to_numpy(), shared.column("tune").to_numpy()
+    return grams
+
+
+def _ratios(places: list[np.ndarray], count: np.ndarray, total: float) -> tuple[np.ndarray, list[np.ndarray]]:
     """For each token its context bucket, and per order above one the estimate over
     the smoothed word frequency. The bucket joins the longest known context's order
     with the power of two of its frequency; bucket 0 has no known context."""
-    places = _places(tokens, model)
-    word = (model[0].count[places[0]] + 1) / total
-    bucket, ratios = np.zeros(len(tokens), dtype=np.int64), []
-    for order, grams in enumerate(model[1:], 1):
-        context = np.concatenate([[-1], places[order - 1][:-1]])
-        seen = np.where(context >= 0, model[order - 1].follow[context], 0) if len(model[order - 1].code) else 0 * context
+    word = (count[places[0]] + 1) / total
+    bucket, ratios = np.zeros(len(word), dtype=np.int64), []
+    for order, place in enumerate(places[1:], 1):
+        seen = np.where(place >= 0, count[np.concatenate([[-1], places[order - 1][:-1]])], 0)
         bucket = np.where(seen > 0, order * 64 + np.log2(np.maximum(seen, 1)).astype(np.int64), bucket)
-        hit = places[order] >= 0
-        count = grams.count[places[order]] if len(grams.code) else 0 * context
-        ratios.append(np.where(hit, count / np.maximum(seen, 1) / word, 0))
+        ratios.append(count[place] / np.maximum(seen, 1) / word)
     return bucket, ratios
 
 
-def _summarise(batch: pa.RecordBatch, model: list[Grams], total: float) -> pa.RecordBatch:
-    """Held-out tokens by bucket and rounded ratios."""
-    tokens, _ = _tokens(batch)
-    bucket, ratios = _ratios(tokens, model, total)
-    code = bucket
+def _summarise(texts: pa.Table, shared: pa.Table, order: int, total: float) -> pa.Table:
+    """Tokens of the texts to tune by bucket and rounded ratios, against the others' counts."""
+    grams = _with_totals(texts, shared, order)
+    code, ratios = _ratios(grams.places, grams.fit, total)
     for ratio in ratios:
         step = np.where(ratio > 0, np.round(_STEPS * np.log10(np.maximum(ratio, 1e-12))) + 128, 0)
         code = code * 256 + np.clip(step, 0, 255).astype(np.int64)
-    code, n = np.unique(code[tokens != START], return_counts=True)
-    return pa.record_batch([pa.array(code), pa.array(n)], ["code", "n"])
+    tuned = (texts.column("training").to_numpy() & texts.column("tuning").to_numpy()).astype(bool)[grams.of]
+    code, n = np.unique(code[tuned & (grams.tokens != START)], return_counts=True)
+    return pa.table({"code": code, "n": n})
 
 
 def learn_weights(code: np.ndarray, n: np.ndarray, orders: int, rounds: int = 50) -> dict[int, np.ndarray]:
@@ -139,35 +143,21 @@ def learn_weights(code: np.ndarray, n: np.ndarray, orders: int, rounds: int = 50
     return weights
 
 
-def _score(batch: pa.RecordBatch, model: list[Grams], total: float, weights: np.ndarray) -> pa.RecordBatch:
-    """A row for each text with what its frequent words give, and one for each rare
-    word, whose frequency is looked up afterwards."""
-    ids = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
-    tokens, of = _tokens(batch)
-    bucket, ratios = _ratios(tokens, model, total)
-    w = weights[bucket]
+def _score(texts: pa.Table, shared: pa.Table, order: int, total: float, weights: np.ndarray) -> pa.Table:
+    grams = _with_totals(texts, shared, order)
+    count = grams.fit + grams.tune
+    bucket, ratios = _ratios(grams.places, count, total)
+    w, real = weights[bucket], grams.tokens != START
+    seen = count[grams.places[0]]
+    base = np.log10((seen + 1) / total)
     gain = np.log10(w[:, 0] + sum(w[:, m] * r for m, r in enumerate(ratios, 1)))
-    place, real = _find(model[0], tokens), tokens != START
-    known, rare = (place >= 0) & real, (place < 0) & real
-    base = np.where(known, np.log10((model[0].count[place] + 1) / total), 0)
-    per = partial(np.bincount, of, minlength=len(ids))
-    own = mix(ids.view(_U) ^ _U(0x2545F4914F6CDD1D)).view(np.int64)
-    n = int(rare.sum())
-    zeros, none = np.zeros(n), np.zeros(n, dtype=np.int64)
-    return pa.record_batch([
-        pa.array(np.concatenate([tokens[rare].view(np.int64), own])), pa.array(np.concatenate([ids[of[rare]], ids])),
-        pa.array(np.concatenate([none + 1, 0 * ids])), pa.array(np.concatenate([none, per(weights=known).astype(int)])),
-        pa.array(np.concatenate([zeros, per(weights=base)])), pa.array(np.concatenate([zeros, per(weights=gain * real)])),
-    ], ["code", "id", "rare", "known", "base", "gain"])
-
-
-def _read(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    table = counts.select("code", "fit", "tune").toArrow()
-    code, fit, tune = (table.column(c).to_numpy() for c in ("code", "fit", "tune"))
-    return code, fit, tune
-
-
-def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order: int = 3, least_share: float = 1e-6,
+    per = lambda x: np.bincount(grams.of, weights=x * real, minlength=texts.num_rows)
+    return pa.table({"id": texts.column("id"), "held_out": pa.array(~texts.column("training").to_numpy().astype(bool)),
+                     "n_tokens": per(1).astype(np.int64), "n_known": per(seen > 0).astype(np.int64),
+                     "base_score": per(base), "score": per(base + gain)})
+
+
+def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order: int = 3,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """log10 probability of every text under a model learned from the training texts.
 
@@ -177,10 +167,9 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
     to ``order``; weights depend on how often the context was seen and are learned
     on the training texts where ``is_tuning`` holds, against counts of the others.
 
-    Every training text is counted. An n-gram gets an estimate of its own if it
-    makes up at least ``least_share`` of all tokens, so an order has at most
-    1 / ``least_share`` of them, however large the corpus; the rest share what the
-    shorter context gives. Base counts of all words are exact.
+    Every n-gram of every training text counts, however rare. Texts are dealt into
+    groups of a few megabytes; a group knows its own counts, and only n-grams that
+    several groups have are added up between them. No task or driver holds a model.
 
     Returns a row per id: held_out, n_tokens, n_known (tokens with c > 0),
     train_tokens (N), base_score and score. A null text is empty and has its end as
@@ -190,33 +179,22 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(is_training, F.lit(False)).alias("training"),
                        F.coalesce(is_tuning, F.lit(False)).alias("tuning")).filter("id is not null")
-    training = rows.filter("training")
-    schema, summed = "code long, fit long, tune long", [F.sum(c).alias(c) for c in ("fit", "tune")]
-    words = cut_lineage(map_texts(training.select("text", "tuning"), "text", _count_words, schema)
-                        .groupBy("code").agg(*summed))
+    words = map_texts(rows.filter("training").select("text", "tuning"), "text", _count_words,
+                      "code long, fit long, tune long").groupBy("code").agg(F.sum("fit").alias("fit"), F.sum("tune").alias("tune"))
     fitted, tuned, distinct = (x or 0 for x in words.agg(F.sum("fit"), F.sum("tune"), F.count("*")).first())
-    tokens = fitted + tuned
-    total, least = tokens + distinct + 1, least_share * tokens
-
-    # the model's n-grams with counts of all training texts, and of those to fit only
-    full: list[Grams] = []
-    part: list[Grams] = []
-    for level in range(order):
-        found = words if not level else map_texts(training.select("text", "tuning"), "text",
-                                                  partial(_count_grams, model=full), schema).groupBy("code").agg(*summed)
-        code, fit, tune = _read(found.filter(F.col("fit") + F.col("tune") >= least))
-        if not level:
-            texts = fit[code.view(_U) == END].sum(), tune[code.view(_U) == END].sum()
-            code, fit, tune = np.append(code.view(_U), START), np.append(fit, texts[0]), np.append(tune, texts[1])
-        order_by = np.argsort(code)
-        code, fit, tune = code[order_by], fit[order_by], tune[order_by]
-        for model, count in ((full, fit + tune), (part, fit)):
-            if level:
-                np.add.at(model[-1].follow, code // len(model[0].code), count)
-            model.append(Grams(code, count, np.zeros(len(code), dtype=np.int64)))
-
-    summary = map_texts(training.filter("tuning").select("text"), "text",
-                        partial(_summarise, model=part, total=fitted + distinct + 1), "code long, n long")
+    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)))
+
+    same = Window.partitionBy("code")
+    counts = rows.groupBy("part").applyInArrow(
+        lambda texts: _count_grams(texts, order), "part long, code long, fit long, tune long")
+    shared = cut_lineage(counts.select(
+        "part", "code", (F.col("tune") > 0).alias("tunes"), F.sum("fit").over(same).alias("fit"),
+        F.sum("tune").over(same).alias("tune"), F.count("*").over(same).alias("parts")).filter("parts > 1").drop("parts"))
+    by_part = lambda table: rows.groupBy("part").cogroup(table.groupBy("part"))
+
+    summary = by_part(shared.filter("tunes").select("part", "code", "fit", "tune")).applyInArrow(
+        lambda texts, counts: _summarise(texts, counts, order, fitted + distinct + 1), "code long, n long")
     events = summary.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     weights = np.zeros((64 * (order + 1), order))
     for bucket in range(len(weights)):  # without held-out texts, the known orders count alike
@@ -227,15 +205,10 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
         if near:
             weights[bucket] = learned[min(near, key=lambda b: abs(b - bucket))]
 
-    scored = map_texts(rows.select("id", "text"), "text", partial(_score, model=full, total=total, weights=weights),
-                       "code long, id long, rare long, known long, base double, gain double")
-    count = F.coalesce(F.col("fit") + F.col("tune"), F.lit(0))
-    held = rows.groupBy("id").agg(F.max(~F.col("training")).alias("held_out"))
-    sums = scored.join(words, "code", "left").groupBy("id").agg(
-        F.sum(F.col("known") + F.col("rare")).alias("n_tokens"),
-        F.sum(F.col("known") + F.when(count > 0, F.col("rare")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base") + F.col("rare") * F.log10((count + 1) / F.lit(float(total)))).alias("base_score"),
-        F.sum("gain").alias("gain"))
-    return sums.join(held, "id").select(
-        F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-        "base_score", (F.col("base_score") + F.col("gain")).alias("score"))
+    scored = by_part(shared.select("part", "code", "fit", "tune")).applyInArrow(
+        lambda texts, counts: _score(texts, counts, order, fitted + tuned + distinct + 1, weights),
+        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    return scored.groupBy("id").agg(F.max("held_out").alias("held_out"), *sums).select(
+        F.col("id").alias(id_column), "held_out", "n_tokens", "n_known",
+        F.lit(fitted + tuned).cast("long").alias("train_tokens"), "base_score", "score")

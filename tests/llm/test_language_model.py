@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.llm import language_model
 from marketlake.llm.language_model import score_texts
 
 SCHEMA = "doc_id long, text string, score string"
@@ -30,11 +31,12 @@ def made_up_texts(n):
         yield i, " ".join(chain)
 
 
-@pytest.mark.parametrize("least_share", [1e-6, 1e-3])
-def test_base_is_exact_and_context_helps_on_held_out_texts(spark, least_share):
+@pytest.mark.parametrize("group_bytes", [4 << 20, 20_000])
+def test_base_is_exact_and_context_helps_on_held_out_texts(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", group_bytes)
     rows = [*made_up_texts(400), (1000, None), (1001, ""), (1002, "NEW words W1 W1")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
-    got = {r.doc_id: r for r in score_texts(docs, fold() != 2, fold() == 3, least_share=least_share).collect()}
+    got = {r.doc_id: r for r in score_texts(docs, fold() != 2, fold() == 3).collect()}
     tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for i, t in rows}
     held = {i for i in tokens if zlib.crc32(str(i).encode()) % 7 == 2}
     count = Counter(w for i in tokens if i not in held for w in tokens[i])
@@ -59,5 +61,17 @@ def test_texts_that_exclude_each_other_stay_below_one(spark):
     assert 0.01 < sum(10 ** got[i] for i, _ in asked) < 1
 
 
+def test_rare_ngrams_keep_their_estimates_in_a_large_corpus(spark):
+    """A pair of words seen three times among 3.5 million tokens still tells what follows."""
+    filler = " ".join(f"f{i % 50}" for i in range(35_000))
+    pairs = [(i, f"left{i % 40} right{i % 40}") for i in range(160)]
+    docs = spark.createDataFrame([(*r, "") for r in pairs + [(1000 + i, filler) for i in range(100)]], SCHEMA)
+    is_pair = F.col("doc_id") < 160
+    scored = score_texts(docs, ~is_pair | (F.col("doc_id") >= 40), is_pair & (F.col("doc_id") >= 120))
+    held = scored.filter("held_out").collect()
+    assert len(held) == 40
+    assert all(r.score > r.base_score + 6 for r in held)
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA), fold() != 2, fold() == 3).count() == 0
