@@ -18,7 +18,7 @@ COMMON_WORDS = (
     "el", "en", "y", "los", "para",
 )
 #: Character classes; what none of them matches is its own class.
-CLASSES = (r"[a-z]", r"\p{Lu}", r"[^\x00-\x7F&&\p{L}&&[^\p{Lu}]]", r"[0-9]", r"[\x20\x09-\x0D]", r"[.,;:!?'\"()-]")
+CLASSES = (r"[a-z]", r"\p{Lu}", r"[\p{L}&&[^a-z\p{Lu}]]", r"[0-9]", r"[\x20\x09-\x0D]", r"[.,;:!?'\"()-]")
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 5
 

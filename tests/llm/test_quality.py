@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm.quality import jensen_shannon, judge_quality
+from marketlake.llm.quality import jensen_shannon, judge_quality, measure
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, kept string, words int"
@@ -42,6 +42,12 @@ def test_counts_and_verdicts(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_character_classes_are_disjoint(spark):
+    text = "Ab é É я Я 中 7 #|\t.,"
+    docs = spark.createDataFrame([(1, text, "en", "x", 1)], SCHEMA)
+    assert measure(docs).first().classes == [1, 3, 3, 1, 8, 2, 2]
+
+
 def test_jensen_shannon(spark):
     p, q = [0.5, 0.5, 0.0], [0.25, 0.0, 0.75]
     half = lambda a: sum(x * math.log2(x / ((x + y) / 2)) for x, y in zip(*a, strict=True) if x)
