@@ -72,7 +72,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, most_class_distance: float = 0.08, most_word_distance: float = 0.25,
-                  least_words: int = 50, least_share: float = 0.01) -> DataFrame:
+                  least_words: int = 50, least_documents: int = 20) -> DataFrame:
     """Says which documents (doc_id, text, lang) to keep, and why not.
 
     A text fails the base rules with fewer than ten words, or if over a fifth of them
@@ -80,8 +80,9 @@ def judge_quality(docs: DataFrame, most_class_distance: float = 0.08, most_word_
     classes and of common words are held against each language's mean, learned from
     all its documents that pass the base rules. A text of ``least_words`` words or
     more is dropped if it is too far from every language by both measures; shorter
-    ones say too little and stay. Languages with fewer than ``least_share`` of the
-    documents give no reference; without any, the base rules decide.
+    ones say too little and stay. A language with fewer than ``least_documents`` such
+    documents gives no reference; the base rules alone decide on its documents, and
+    on those whose language is null.
 
     Returns a row per row of ``docs``: doc_id, the counts of ``measure``, base_failed,
     class_distance, word_distance (to the nearest language) and kept. A null text is
@@ -93,7 +94,7 @@ def judge_quality(docs: DataFrame, most_class_distance: float = 0.08, most_word_
     sums = lambda name, n: [F.avg(shares(F.col(name))[i]).alias(f"{name}{i}") for i in range(n)]
     sizes = {"classes": len(CLASSES) + 1, "common": len(COMMON_WORDS) + 1}
     means = good.groupBy("lang").agg(F.count("*").alias("n"), *[c for x in sizes.items() for c in sums(*x)])
-    references = means.filter(F.col("n") >= least_share * rows.count()).collect()
+    references = means.filter(F.col("n") >= least_documents).collect()
 
     def nearest(name: str) -> Column:
         each = [jensen_shannon(F.col(f"{name}_shares"), F.array(*[F.lit(r[f"{name}{i}"]) for i in range(sizes[name])]))
@@ -103,6 +104,8 @@ def judge_quality(docs: DataFrame, most_class_distance: float = 0.08, most_word_
     judged = rows.withColumns({f"{name}_shares": shares(F.col(name)) for name in sizes}).withColumns(
         {"class_distance": nearest("classes"), "word_distance": nearest("common")})
     far = (F.col("class_distance") > most_class_distance) & (F.col("word_distance") > most_word_distance)
+    comparable = F.coalesce(F.col("lang").isin([r.lang for r in references]), F.lit(False))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance",
-        "word_distance", (~F.col("base_failed") & ~((F.col("n_words") >= least_words) & far)).alias("kept"))
+        "word_distance", (~F.col("base_failed") & ~((F.col("n_words") >= least_words) & comparable & far))
+        .alias("kept"))

@@ -48,6 +48,16 @@ def test_character_classes_are_disjoint(spark):
     assert measure(docs).first().classes == [1, 3, 3, 1, 8, 2, 2]
 
 
+def test_rare_languages_are_not_judged_by_others(spark):
+    rng = random.Random(5)
+    text = lambda words: " ".join(rng.choice(words.split()) + str(rng.randrange(99)) for _ in range(90))
+    english = [(i, text("the of and river stone walks"), "en", "x", 1) for i in range(3000)]
+    russian = [(5000 + i, text("и в не река камень идёт"), "ru", "x", 1) for i in range(25)]
+    greek = [(6000 + i, text("και το να ποτάμι πέτρα"), "el" if i else None, "x", 1) for i in range(3)]
+    docs = spark.createDataFrame(english + russian + greek, SCHEMA)
+    assert judge_quality(docs).filter("not kept").count() == 0
+
+
 def test_jensen_shannon(spark):
     p, q = [0.5, 0.5, 0.0], [0.25, 0.0, 0.75]
     half = lambda a: sum(x * math.log2(x / ((x + y) / 2)) for x, y in zip(*a, strict=True) if x)
