@@ -58,6 +58,17 @@ def test_rare_languages_are_not_judged_by_others(spark):
     assert judge_quality(docs).filter("not kept").count() == 0
 
 
+def test_another_language_does_not_shelter_junk(spark):
+    """Made-up fragment lists without function words stay far from English, whatever other language is there."""
+    rng = random.Random(6)
+    text = lambda words, n: " ".join(rng.choice(words.split()) if rng.random() < 0.5 else f"{rng.choice('abcdefgh')}ord" * 2 for _ in range(n))
+    english = [(i, text("the of and to in is", 300), "en", "x", 1) for i in range(100)]
+    polish = [(1000 + i, text("się nie że jest który są", 300).replace("ord", "ść"), "pl", "x", 1) for i in range(100)]
+    junk = [(2000 + i, " | ".join(f"{rng.choice('KLMN')}t{rng.randrange(10**6)}" for _ in range(150)), "en", "x", 1) for i in range(5)]
+    got = judge_quality(spark.createDataFrame(english + polish + junk, SCHEMA)).filter("not kept and not base_failed")
+    assert {r.doc_id for r in got.collect()} == {r[0] for r in junk}
+
+
 def test_jensen_shannon(spark):
     p, q = [0.5, 0.5, 0.0], [0.25, 0.0, 0.75]
     half = lambda a: sum(x * math.log2(x / ((x + y) / 2)) for x, y in zip(*a, strict=True) if x)
