@@ -19,8 +19,11 @@ _BREAK[:128] = True
 _BREAK[[*range(65, 91), *range(97, 123)]] = False
 _LOWER = np.where(np.isin(np.arange(256), np.arange(65, 91)), np.arange(256) + 32, np.arange(256))
 _BYTE = np.where(_BREAK, _U(0), mix(_LOWER.astype(_U) + _U(1)))
-#: Longest n-gram of bytes, and the most of a word's bytes that n-grams look at.
+#: Longest n-gram of bytes, and the longest run of bytes that can be one word. Longer
+#: runs are text written without spaces.
 LONGEST, WORD_BYTES = 6, 64
+#: So many n-grams of an unseen run weigh as much as a word.
+WORD_GRAMS = 8
 
 
 class Features(NamedTuple):
@@ -33,7 +36,7 @@ class Features(NamedTuple):
 def _ngrams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the ``size``-byte runs of each word, and the word of each. A space
     stands before and after a word."""
-    lengths = np.minimum(ends - starts, WORD_BYTES) + 2
+    lengths = ends - starts + 2
     n = np.maximum(lengths - size + 1, 0)
     of = np.repeat(np.arange(len(n)), n)
     at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -80,7 +83,7 @@ def _predict(batch: pa.RecordBatch, model: list[Features], languages: list[str])
     score = np.zeros((len(hashes), len(languages)))
     left = np.arange(len(hashes))
     if len(model[0].code):
-        place = _look_up(model[0], hashes)
+        place = np.where(words.ends[first] - words.starts[first] <= WORD_BYTES, _look_up(model[0], hashes), -1)
         score[place >= 0] = model[0].weight[place[place >= 0]]
         left = np.flatnonzero(place < 0)
     for size in range(LONGEST, 0, -1):  # a word takes the longest n-grams that any of its own matches
@@ -92,7 +95,7 @@ def _predict(batch: pa.RecordBatch, model: list[Features], languages: list[str])
         hits = np.bincount(of, minlength=len(left))
         for lang in range(len(languages)):
             total = np.bincount(of, weights=model[size].weight[place, lang], minlength=len(left))
-            score[left, lang] = total / np.maximum(hits, 1)
+            score[left, lang] = total / np.clip(hits, 1, WORD_GRAMS)
         left = left[hits == 0]
     of = np.repeat(np.arange(batch.num_rows), np.diff(words.bounds))
     total = np.stack([np.bincount(of, weights=score[inverse, k], minlength=batch.num_rows)
@@ -110,7 +113,9 @@ def identify_language(docs: DataFrame, is_training: Column, least_share: float =
 
     A word seen in training adds the logarithm of its frequency in each language.
     An unseen one adds the mean over its longest character n-grams that were seen,
-    from six bytes down to one. Words are runs of letters, A-Z lower-cased. Every
+    from six bytes down to one, once for every eight of them. So does a run too long
+    for a word, as in languages without spaces; all of it counts. Words are runs of
+    letters, A-Z lower-cased. Every
     training text is counted; a word or n-gram gets weights of its own if it makes
     up at least ``least_share`` of its kind, so there are at most 1 / ``least_share``
     of each, however large the corpus.

@@ -24,6 +24,17 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert got[603].lang_pred in SYLLABLES and all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_all_of_a_text_without_spaces_counts(spark):
+    """Texts that open with a quotation in another language keep their own."""
+    rng = random.Random(7)
+    run = lambda first, n: "".join(chr(first + rng.randrange(60)) for _ in range(n))
+    rows = [(i, run((0x3041, 0x4E00)[i % 2], 400), ("aa", "bb")[i % 2], "x") for i in range(40)]
+    mixed = [(100 + i, run((0x4E00, 0x3041)[i % 2], 30) + run((0x3041, 0x4E00)[i % 2], 400), ("aa", "bb")[i % 2], "x")
+             for i in range(10)]
+    got = identify_language(spark.createDataFrame(rows + mixed, SCHEMA), F.col("doc_id") < 100).filter("held_out").collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {r[0]: r[2] for r in mixed}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, "x")], SCHEMA)
     assert identify_language(docs, F.lit(True)).first().lang_pred == "und"
