@@ -100,14 +100,14 @@ def references(good: DataFrame, common: dict[str, list[str]], least_documents: i
 
 def distances(known: dict[str, Column]) -> Column:
     """Distances of a measured text from each language: by character classes and by common words."""
-
-    def one(language: Column) -> Column:
-        times = F.transform(language["words"], lambda w: F.coalesce(F.try_element_at("common", w), F.lit(0)).cast("double"))
-        other = F.col("n_words") - F.aggregate(times, F.lit(0.0), lambda a, x: a + x)
-        return F.struct(jensen_shannon(shares(F.col("classes")), language["classes"]).alias("classes"),
-                        jensen_shannon(shares(F.concat(times, F.array(other))), language["common"]).alias("words"))
-
-    return F.transform(F.array(*known.values()), one)
+    share = lambda w: F.coalesce(F.try_element_at("common", w), F.lit(0)) / F.greatest("n_words", F.lit(1))
+    # in two steps, as Spark evaluates an expression again wherever a lambda names it
+    found = F.transform(F.array(*known.values()), lambda r: F.struct(
+        r.alias("mean"), F.transform(r["words"], share).alias("common")))
+    rest = lambda common: F.greatest(F.lit(0.0), 1 - F.aggregate(common, F.lit(0.0), lambda a, x: a + x))
+    return F.transform(found, lambda f: F.struct(
+        jensen_shannon(shares(F.col("classes")), f["mean"]["classes"]).alias("classes"),
+        jensen_shannon(F.concat(f["common"], F.array(rest(f["common"]))), f["mean"]["common"]).alias("words")))
 
 
 def judge_quality(docs: DataFrame, most_class_distance: float = 0.25, most_word_distance: float = 0.3,
