@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.decontaminate import shared_passages
 from marketlake.llm.jaccard import similar_documents
 from marketlake.llm.language import identify_language
 from marketlake.llm.language_model import score_texts
@@ -71,3 +72,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with a check that they decode to its text."""
     return encode_texts(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document shares with benchmark items, by passages of ten words."""
+    return shared_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
