@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.collocations import mine_collocations
 from marketlake.llm.decontaminate import shared_passages
 from marketlake.llm.jaccard import similar_documents
 from marketlake.llm.language import identify_language
@@ -77,3 +78,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document shares with benchmark items, by passages of ten words."""
     return shared_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to five words in each language."""
+    return mine_collocations(read_table(spark, data_dir, "documents"))

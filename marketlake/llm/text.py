@@ -38,7 +38,7 @@ IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_BYTE = np.where(IS_SPACE, _U(0), mix(_LOWER.astype(_U) + _U(1)))
+BYTE_VALUES = np.where(IS_SPACE, _U(0), mix(_LOWER.astype(_U) + _U(1)))
 _POWERS = {"up": _powers(_BASE, _WINDOW), "down": _powers(pow(_BASE, -1, 1 << 64), _WINDOW)}
 
 
@@ -64,9 +64,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_words(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = IS_SPACE,
-               byte_value: np.ndarray = _BYTE) -> Words:
+               byte_value: np.ndarray = BYTE_VALUES) -> Words:
     """Words of the texts that ``bounds`` cuts from ``data``, window by window,
-    so that temporary arrays stay small whatever the length of a text."""
+    so that temporary arrays stay small whatever the length of a text. Bytes that
+    separate words must have the value 0."""
     hashes, starts, ends = [np.zeros(0, _U)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     at, stop = int(bounds[0]), int(bounds[-1])
     while at < stop:
