@@ -2,14 +2,14 @@
 
 Tasks count phrases in hash containers under a shallow trie of word ids. A trie
 that grows too large hands over whole subtrees as sorted runs, and Spark merges
-the runs of each prefix. Only phrases whose shorter parts are frequent are counted,
-which loses none: no phrase is more frequent than its parts.
+the runs of each prefix. Only phrases in which every pair of words is frequent are
+counted, which loses none: no phrase is more frequent than its parts. Pairs are sifted
+by short hashes first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 from typing import NamedTuple
 
@@ -30,6 +30,8 @@ _PARTS_WORDS[[9, 32]] = True
 _VALUES = np.where(_PARTS_WORDS, _U(0), BYTE_VALUES)
 _COUNTS = "lang string, phrase string, n long"
 UNKNOWN = "und"
+#: Enough to tell most pairs apart. Pairs that share a hash are only counted in vain.
+PAIR_BITS = 40
 
 
 class Branch(dict):
@@ -147,20 +149,33 @@ def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
                            ["lang", "phrase", "n"])
 
 
-def _code_phrases(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The hash of each phrase, as made from running text."""
-    tokens = _tokens(batch.column("phrase"), batch.column("lang"))
-    first = np.flatnonzero(np.diff(tokens.of, prepend=-1))
-    codes, width = tokens.codes[first], np.bincount(tokens.of, minlength=batch.num_rows)
-    for k in range(1, width.max(initial=0)):
-        more = width > k
-        codes[more] = longer(codes[more], tokens.codes[first[more] + k])
-    return pa.record_batch([pa.array(codes.view(np.int64))], ["code"])
+def _code_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The hash of each word, as made from running text."""
+    return pa.record_batch([pa.array(_tokens(batch.column("phrase"), batch.column("lang")).codes.view(np.int64))], ["code"])
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], shortest: int, longest: int, known: Filter,
-                   most: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of ``shortest`` to ``longest`` words whose parts of ``shortest - 1`` words are known."""
+def _count_pairs(batches: Iterator[pa.RecordBatch], known: Filter, most: int) -> Iterator[pa.RecordBatch]:
+    """How often pairs of known words share the upper ``PAIR_BITS`` bits of their hash."""
+    held, size = [np.zeros(0, _U)], 0
+
+    def rows() -> pa.RecordBatch:
+        codes, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.record_batch([pa.array(codes.view(np.int64)), pa.array(n)], ["code", "n"])
+
+    for batch in chunks(batches, "text"):
+        tokens = _tokens(batch.column("text"), batch.column("lang"))
+        fits = known.has(tokens.codes)
+        pairs = longer(tokens.codes[:-1], tokens.codes[1:])[tokens.linked[:-1] & fits[:-1] & fits[1:]]
+        held.append(pairs >> _U(64 - PAIR_BITS))
+        size += len(pairs)
+        if size > most:
+            yield rows()
+            held, size = [np.zeros(0, _U)], 0
+    yield rows()
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], longest: int, known: Filter, most: int) -> Iterator[pa.RecordBatch]:
+    """Phrases of two to ``longest`` words in which every pair is known."""
     trie, ids, names = PhraseTrie(), {}, []
 
     def rows(run: Iterator[tuple[bytes, int]]) -> Iterator[pa.RecordBatch]:
@@ -173,23 +188,14 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], shortest: int, longest: in
 
     for batch in chunks(batches, "text"):
         tokens, data = _tokens(batch.column("text"), batch.column("lang")), text_bytes(batch.column("text"))[0]
-        codes, fits = tokens.codes, np.ones(len(tokens.codes), dtype=bool)
         words, at, word = np.unique(tokens.codes, return_index=True, return_inverse=True)
         local = np.full(len(words), -1)
-        part_fits = fits
-        for width in range(1, longest + 1):
-            if width > 1:
-                n = len(tokens.codes) - width + 1
-                if n <= 0:
-                    break
-                codes = longer(codes[:n], tokens.codes[width - 1:])
-                fits = fits[:n] & tokens.linked[width - 2:width - 2 + n]
-                if width >= shortest:  # its last part must be known as well
-                    fits &= part_fits[width - shortest + 1:][:n]
-            if width == shortest - 1:
-                part_fits = fits = fits & known.has(codes)
-            if width < shortest:
-                continue
+        codes = longer(tokens.codes[:-1], tokens.codes[1:])
+        fits = pair_fits = tokens.linked[:-1] & known.has(codes)
+        for width in range(2, longest + 1):
+            if width > 2:
+                codes = longer(codes[:-1], tokens.codes[width - 1:])
+                fits = fits[:-1] & pair_fits[width - 2:]
             places = np.flatnonzero(fits)
             _, first, n = np.unique(codes[places], return_index=True, return_counts=True)
             phrases = word[places[first][:, None] + np.arange(width)]
@@ -211,22 +217,19 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], shortest: int, longest: in
 def frequent_phrases(docs: DataFrame, longest: int, least: int, most_in_trie: int = 1_000_000) -> DataFrame:
     """(lang, phrase, n, width) of all phrases of up to ``longest`` words that occur ``least``
     times or more in a language, and all single words. ``docs`` has no null ``lang``."""
-    merge = lambda rows: rows.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    words = cut_lineage(merge(map_texts(docs, "text", _count_words, _COUNTS)).withColumn("width", F.lit(1)))
-    levels, parts = [words], words
-    for shortest, upto in ((2, 2), (3, longest)):
-        if upto < shortest or upto > longest:
-            continue
-        known = build_filter(map_texts(parts.filter(F.col("n") >= least), "phrase", _code_phrases, "code long"))
-        runs = docs.mapInArrow(lambda batches, a=shortest, b=upto, known=known: _count_phrases(
-            batches, a, b, known, most_in_trie), _COUNTS)
-        # one partition merges all runs of a prefix of two words
-        merged = runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(
-            F.sum("n").alias("n"))
-        parts = cut_lineage(merged.filter(F.col("n") >= least).select(
-            "lang", "phrase", "n", F.size(F.split("phrase", " ")).alias("width")))
-        levels.append(parts)
-    return reduce(DataFrame.union, levels)
+    words = cut_lineage(map_texts(docs, "text", _count_words, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    frequent = map_texts(words.filter(F.col("n") >= least), "phrase", _code_words, "code long")
+    known = build_filter(cut_lineage(frequent))
+    pairs = docs.mapInArrow(lambda batches: _count_pairs(batches, known, 8 * most_in_trie), "code long, n long")
+    frequent = pairs.groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    known_pairs = build_filter(cut_lineage(frequent.select(F.shiftleft("code", 64 - PAIR_BITS).alias("code"))))
+
+    runs = docs.mapInArrow(lambda batches: _count_phrases(batches, longest, known_pairs, most_in_trie), _COUNTS)
+    # one partition merges all runs of a prefix of two words
+    merged = cut_lineage(runs.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix").groupBy(
+        "lang", "prefix", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
+    return words.select("lang", "phrase", "n", F.lit(1).alias("width")).union(
+        merged.select("lang", "phrase", "n", F.size(F.split("phrase", " ")).alias("width")))
 
 
 def mine_collocations(docs: DataFrame, longest: int = 5, least: int = 100, best: int = 2000, absorb: int = 100) -> DataFrame:
