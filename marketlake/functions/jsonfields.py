@@ -12,18 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+#: An object with a control character as its key, which no record has.
+_END = '{"\\u001e":0}'
 
 
 def parse_object(value: Column) -> Column:
     """``map<string, variant>`` of a JSON object's fields; null when not an object.
 
-    The parser stops where an object ends, so the text is read as the only item of
-    a list: anything after the object then breaks the list.
+    The parser stops where a value ends, so the text is read as the first of two items of
+    a list. Anything after the object breaks the list, or ends it before the second item.
     """
-    parsed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), "variant", _OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit(f",{_END}]")), "variant", _OPTIONS)
     items = F.try_variant_get(parsed, "$", "array<map<string,variant>>")
+    whole = lambda x: (F.size(x) == 2) & F.map_contains_key(F.get(x, F.lit(1)), F.lit("\x1e"))
     # named once in a lambda, so that the text is parsed once
-    return F.transform(F.array(items), lambda x: F.when(F.size(x) == 1, F.get(x, F.lit(0))))[0]
+    return F.transform(F.array(items), lambda x: F.when(whole(x), F.get(x, F.lit(0))))[0]
 
 
 def field(obj: Column, key: str) -> Column:

@@ -28,8 +28,9 @@ def _series_window():
     return Window.partitionBy("symbol", "interval").orderBy("timestamp")
 
 
-def per_bar_features(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
-    """The thirteen bar features at every bar (plus ``n``, the loaded bar count)."""
+def per_bar_features(bars: DataFrame, lookback: int = LOOKBACK, keep: Sequence[str] = ()) -> DataFrame:
+    """The thirteen bar features at every bar, plus ``n``, the loaded bar count, and the
+    bar's own ``keep`` columns (prices or volume)."""
     w = _series_window()
     frame = w.rowsBetween(-(lookback - 1), 0)
     c, o, h, lo, v = (F.col(x) for x in ("close", "open", "high", "low", "volume"))
@@ -79,7 +80,7 @@ def per_bar_features(bars: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
         "vwap": F.when(F.col("vol_sum") > 0, F.col("pv") / F.col("vol_sum")),
     }
     return staged.select(
-        "symbol", "interval", "timestamp", "n",
+        "symbol", "interval", "timestamp", *keep, "n",
         *[F.when(ok, expr).cast("double").alias(name) for name, expr in feats.items()],
     )
 

@@ -98,7 +98,7 @@ def missing_bars(candles: DataFrame) -> DataFrame:
         F.unix_micros(F.min("timestamp").over(w.rowsBetween(Window.unboundedPreceding, 0))).alias("first"),
         F.unix_micros(F.lag("timestamp").over(w)).alias("prev"),
         F.unix_micros("timestamp").alias("cur"),
-    ).filter(F.col("prev").isNotNull() & (F.col("cur") - F.col("prev") > F.col("step")))
+    ).filter(F.col("prev").isNotNull())
     k_lo = F.floor((F.col("prev") - F.col("first")) / F.col("step")) + 1
     k_hi = F.ceil((F.col("cur") - F.col("first")) / F.col("step")) - 1
     gaps = with_prev.filter(k_hi >= k_lo).select(

@@ -54,7 +54,7 @@ def fetch_recent_bars(spark: SparkSession, data_dir: str, as_of=None, interval:
     newest fetch per bar, as candles with ``created_at = as_of``."""
     bars = tables.vendor_bars(spark, data_dir)
     if as_of is None:
-        as_of = clock.column_max(bars.filter(F.col("interval") == interval), "fetched_at")
+        as_of = clock.column_max(bars.filter(F.col("interval") == interval), "fetched_at") or datetime(1970, 1, 1)
     length = S.INTERVAL_MINUTES.get(interval, 1)
     start = as_of - timedelta(minutes=overlap_minutes + length)
     recent = bars.filter((F.col("interval") == interval) & (F.col("fetched_at") <= F.lit(as_of))
