@@ -82,3 +82,14 @@ def window_start(ts: Column, minutes: Column) -> Column:
     step = minutes.cast("long") * 60_000_000
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, step))
+
+
+def duration_micros(text: Column) -> Column:
+    """Microseconds of an ISO-8601 duration of days, hours, minutes and seconds, such as
+    ``P1DT2H`` or ``PT1.5H``; null for anything else. A day is 24 hours, only the smallest
+    part may have a fraction, and more than 3000 years count as that."""
+    number = r"\d+(?:[.,]\d+(?=[DHMS]$))?"
+    pattern = rf"^P(?=[\dT])(?:({number})D)?(?:T(?=\d)(?:({number})H)?(?:({number})M)?(?:({number})S)?)?$"
+    parts = [F.regexp_replace(F.regexp_extract(text, pattern, i), ",", ".").try_cast("double") for i in range(1, 5)]
+    seconds = sum((F.coalesce(x, F.lit(0.0)) * n for x, n in zip(parts, (86400, 3600, 60, 1), strict=True)), F.lit(0.0))
+    return F.when(text.rlike(pattern), F.round(F.least(seconds, F.lit(1e11)) * 1e6).cast("long"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators import contracts
-from marketlake.operators.features import per_bar_features
+from marketlake.operators.features import LOOKBACK, per_bar_features
 
 OUT = ["event_id", "symbol", "interval", "timestamp", "strategy", "signal", "confidence", "price",
        "features", "valid", "violations"]
@@ -37,23 +37,19 @@ def _emit(fired: DataFrame, strategy: str, side: Column, confidence: Column,
                           (F.size("violations") == 0).alias("valid")).select(*OUT)
 
 
-def _with_features(bars: DataFrame) -> DataFrame:
-    f = per_bar_features(bars)
-    return f.join(bars.select("symbol", "interval", "timestamp", "close", "high", "low"),
-                  ["symbol", "interval", "timestamp"])
-
-
 def ema_crossover(bars: DataFrame) -> DataFrame:
-    """BUY when EMA 9 crosses above EMA 21, SELL when it crosses below."""
-    f = _with_features(bars)
-    w = Window.partitionBy("symbol", "interval").orderBy("timestamp")
-    diff = F.col("ema_9") - F.col("ema_21")
-    f = f.withColumn("diff", diff).withColumn("prev_diff", F.lag("diff").over(w))
-    up = (F.col("prev_diff") <= 0) & (F.col("diff") > 0)
-    down = (F.col("prev_diff") >= 0) & (F.col("diff") < 0)
-    fired = f.filter(up | down)
+    """BUY when EMA 9 crosses above EMA 21, SELL when it crosses below.
+
+    A crossing turns the sign of the last difference that wasn't zero among the loaded
+    bars before, so a short EMA that only touches the long one gives no signal.
+    """
+    f = per_bar_features(bars, keep=("close",))
+    earlier = Window.partitionBy("symbol", "interval").orderBy("timestamp").rowsBetween(-(LOOKBACK - 1), -1)
+    f = f.withColumn("diff", F.col("ema_9") - F.col("ema_21")).withColumn(
+        "before", F.last(F.when(F.col("diff") != 0, F.col("diff")), ignorenulls=True).over(earlier))
+    fired = f.filter(F.signum("before") * F.signum("diff") < 0)
     side = F.when(F.col("diff") > 0, F.lit("BUY")).otherwise(F.lit("SELL"))
-    conf = F.abs(F.col("diff")) / F.col("close") * F.lit(100.0)
+    conf = F.coalesce(F.try_divide(F.abs(F.col("diff")), F.col("close")), F.lit(1.0)) * F.lit(100.0)
     return _emit(fired, "ema_crossover", side, conf, ["ema_9", "ema_21", "rsi_14"])
 
 
@@ -79,7 +75,7 @@ def breakout(bars: DataFrame, lookback: int = 20) -> DataFrame:
 def vwap_reversion(bars: DataFrame, band_atr: float = 2.0) -> DataFrame:
     """SELL when the close is more than ``band_atr`` ATRs above VWAP, BUY when as far
     below: the price is expected to revert to VWAP."""
-    f = _with_features(bars)
+    f = per_bar_features(bars, keep=("close",))
     dev = F.col("close") - F.col("vwap")
     fired = f.filter(F.col("atr_14").isNotNull() & (F.col("atr_14") > 0)
                      & (F.abs(dev) > F.lit(band_atr) * F.col("atr_14")))
@@ -87,3 +83,12 @@ def vwap_reversion(bars: DataFrame, band_atr: float = 2.0) -> DataFrame:
     conf = (F.abs(dev) / F.col("atr_14") - F.lit(band_atr)) / F.lit(band_atr)
     return _emit(fired.withColumn("deviation", dev), "vwap_reversion", side, conf,
                  ["vwap", "atr_14", "deviation"])
+
+
+#: How many bars before a bar decide on its signals: the loaded bars of each loaded bar.
+BARS_BEFORE = 2 * (LOOKBACK - 1)
+
+
+def every_strategy(bars: DataFrame) -> DataFrame:
+    """The signals of all strategies. Materialise ``bars`` first, as each strategy reads them."""
+    return ema_crossover(bars).unionByName(breakout(bars)).unionByName(vwap_reversion(bars))

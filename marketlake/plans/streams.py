@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake import schemas as S
 from marketlake.operators.candles import counted_ticks
 from marketlake.plans import clock
+from marketlake.plans.jobs import Store
 from marketlake.session import cut_lineage, scratch_dir
 from marketlake.sources import tables
-from marketlake.streaming import candle_stream, event_time
+from marketlake.streaming import candle_stream, event_time, signal_stream
 
 CANDLE_OUT = ["event_id", "symbol", "interval", "timestamp", "open", "high", "low", "close",
               "volume", "source", "created_at"]
@@ -72,6 +74,15 @@ def restart_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.withColumn("created_at", F.lit(created_at).cast("timestamp")).select(*CANDLE_OUT)
 
 
+def live_signals(spark: SparkSession, data_dir: str, topic: str = S.RAW_CANDLE_TOPIC) -> DataFrame:
+    """Signals of all strategies, published as the candles of a topic stream in."""
+    store = Store(scratch_dir(spark, "live-signals"))
+    messages = candle_stream.message_source(tables.use_utc(spark), f"{data_dir.rstrip('/')}/candle_messages.parquet")
+    for query in signal_stream.start_live_signals(messages, store, f"{store.root}/checkpoints", topic, {"availableNow": True}):
+        query.awaitTermination()
+    return signal_stream.read_live_signals(spark, store).drop("features", "created_at")
+
+
 def dedupe_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: ticks seen by the de-duplication step, dropped as late, dropped as repeats."""
     return event_time.dedupe_counts(_ticks(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas as S
-from marketlake.operators import contracts, features as feats, model, positions, signals, versions
+from marketlake.operators import backtest, contracts, features as feats, model, orders, positions, signals, versions
 from marketlake.plans.features import preferred_bars
 from marketlake.session import cut_lineage
 from marketlake.sources import tables
@@ -57,11 +57,42 @@ def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
                          "unrealized_pnl", "updated_at", "msg_offset")
 
 
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trades, each once: one can be sent twice."""
+    trades = cut_lineage(validate_trades(spark, data_dir)).filter("valid").drop("valid")
+    return versions.latest_by(trades, ["trade_id"], ["msg_offset"])
+
+
 def positions_from_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest position per symbol derived from valid trades, marked to the newest close."""
-    trades = cut_lineage(validate_trades(spark, data_dir)).filter("valid").drop("valid")
-    trades = versions.latest_by(trades, ["trade_id"], ["msg_offset"])  # a trade can be sent twice
-    return positions.latest_from_trades(trades, preferred_bars(spark, data_dir))
+    return positions.latest_from_trades(_trades(spark, data_dir), preferred_bars(spark, data_dir))
+
+
+def portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day: the position at the day's end, its exposure, and its profit."""
+    return positions.portfolio_history(_trades(spark, data_dir), preferred_bars(spark, data_dir))
+
+
+def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with how much its trades filled, and where they contradict each other."""
+    placed = cut_lineage(validate_orders(spark, data_dir)).filter("valid")
+    return orders.reconcile_orders(placed, _trades(spark, data_dir))
+
+
+def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published BUY or SELL with what the price did over its expected holding period."""
+    published = cut_lineage(validate_signals(spark, data_dir)).filter("valid")
+    fields = [c for c in published.columns if c not in ("event_id", "valid", "msg_offset")]
+    first = published.groupBy("event_id").agg(F.min_by(F.struct(*fields), "msg_offset").alias("s")).select("event_id", "s.*")
+    bars = cut_lineage(preferred_bars(spark, data_dir).filter(F.col("interval") == "1m").select("symbol", "timestamp", "open"))
+    return backtest.signal_outcomes(first.filter(F.col("signal") != "HOLD"), bars)
+
+
+def backtest_strategies(spark: SparkSession, data_dir: str, slippage: float = 0.0, commission: float = 0.0) -> DataFrame:
+    """Every holding that the three strategies would have had over the stored history."""
+    bars = cut_lineage(preferred_bars(spark, data_dir))
+    found = cut_lineage(signals.every_strategy(bars)).filter("valid")
+    return backtest.backtest(found, bars, slippage, commission)
 
 
 def ema_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:

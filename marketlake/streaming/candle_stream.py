@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from marketlake import schemas as S
 from marketlake.functions.time import event_id
 from marketlake.operators.candles import counted_ticks
+from marketlake.sinks.batches import add_rows, named_batches
 from marketlake.sinks.topics import keyed_json
 
 MESSAGE_ENVELOPE = T.StructType([
@@ -86,13 +87,11 @@ def candles_of_ticks(ticks: DataFrame, interval: str, watermark: str = WATERMARK
 
 
 def idempotent_batch_writer(path: str, topic: str | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink writing each micro-batch to its own ``batch=<id>`` folder,
-    so a replayed batch overwrites itself instead of adding rows twice. With a
-    ``topic`` the rows are written as keyed JSON messages (key = symbol)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = keyed_json(batch, topic) if topic else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
-    return write
+    """foreachBatch sink that gives each micro-batch a folder of its own, named by query and
+    batch. A replayed batch replaces its own rows, and a query that starts with a new
+    checkpoint leaves those of earlier ones. With a ``topic`` the rows are written as keyed
+    JSON messages (key = symbol)."""
+    return named_batches(lambda rows, name: add_rows(keyed_json(rows, topic) if topic else rows, path, batch=name))
 
 
 def start_candle_streams(messages: DataFrame, output: str, checkpoint_root: str,

@@ -27,16 +27,16 @@ def ema(values, period):
 
 
 def epoch_step(pos, q, price, cost, qty):
-    """One trade of the brute-force fold: a new epoch starts when the position
-    leaves zero or flips; opened quantity accumulates at its price."""
+    """One trade of the brute-force fold: adding to a position adds to its cost, reducing it
+    takes away cost in proportion, and turning it opens a new one."""
     new = pos + q
     if new == 0:
         return new, (0.0, 0.0)
     if pos == 0 or (pos > 0) != (new > 0):
         return new, (price * abs(new), abs(new))
     if (q > 0) == (pos > 0):
-        return new, (cost + price * abs(q), qty + abs(q))
-    return new, (cost, qty)
+        return new, (cost + price * abs(q), abs(new))
+    return new, (cost * new / pos, abs(new))
 
 
 def test_positions_match_a_brute_force_fold(spark):
