@@ -77,7 +77,9 @@ def restart_candle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_signals(spark: SparkSession, data_dir: str, topic: str = S.RAW_CANDLE_TOPIC) -> DataFrame:
     """Signals of all strategies, published as the candles of a topic stream in."""
     store = Store(scratch_dir(spark, "live-signals"))
-    messages = candle_stream.message_source(tables.use_utc(spark), f"{data_dir.rstrip('/')}/candle_messages.parquet")
+    archived = tables.candle_messages(spark, data_dir).filter(F.col("topic") == topic)
+    archived.select(*candle_stream.MESSAGE_ENVELOPE.names).repartitionByRange("msg_offset").write.parquet(f"{store.root}/arriving")
+    messages = candle_stream.message_source(spark, f"{store.root}/arriving")
     for query in signal_stream.start_live_signals(messages, store, f"{store.root}/checkpoints", topic, {"availableNow": True}):
         query.awaitTermination()
     return signal_stream.read_live_signals(spark, store).drop("features", "created_at")
