@@ -80,6 +80,11 @@ def select_symbols(instruments: DataFrame, text: str) -> DataFrame:
             .filter(F.col("wanted_symbol").isin(*wanted) if wanted else F.lit(False)))
 
 
+def only_symbols(df: DataFrame, text: str | None) -> DataFrame:
+    """Rows whose symbol, trimmed and upper-cased, is in a comma-separated list; all without a list."""
+    return df if text is None else df.filter(F.upper(F.trim("symbol")).isin(*normalized_symbols(text)))
+
+
 def active_symbols(instruments: DataFrame) -> DataFrame:
     """Distinct trimmed, upper-cased symbols of active instruments."""
     return (instruments.filter(F.col("active"))

@@ -102,13 +102,18 @@ def sink_candles_batch(batch: DataFrame, store: Store, name: str | None = None)
 
 
 def reconcile_job(spark: SparkSession, store: Store, start, end, run_time,
-                  intervals: Sequence[str] = ("1m", "5m")) -> dict:
-    """Reconcile [start, end) from the candle table: publish, upsert, write the
-    reconciled zone, and return the run counts and coverage. Re-running an
-    overlapping window appends newer versions of the same keys, so readers
-    still see one row per key."""
-    log = table_sink.read_table(spark, store.table("candles"), S.CANDLE).drop(table_sink.PARTITION)
-    classified = reconcile.classify(reconcile.pair_candles(log, intervals, start, end), run_time)
+                  intervals: Sequence[str] = ("1m", "5m"), symbols: str | None = None) -> dict:
+    """Reconcile [start, end) from the candle table, for all symbols or a comma-separated
+    list: publish, upsert, write the reconciled zone, and return the run counts and
+    coverage. Re-running an overlapping window appends newer versions of the same keys,
+    so readers still see one row per key. Only the months of the window are read."""
+    log = table_sink.read_table(spark, store.table("candles"), S.CANDLE, start, end).drop(table_sink.PARTITION)
+    pairs = reconcile.pair_candles(series.only_symbols(log, symbols), intervals, start, end)
+    return write_reconciled(reconcile.classify(pairs, run_time), store)
+
+
+def write_reconciled(classified: DataFrame, store: Store) -> dict:
+    """Publishes and stores reconciled candles; returns their counts and coverage."""
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = classified.filter("emitted").drop("emitted", "official")
@@ -127,7 +132,7 @@ def store_vendor_candles(candles: DataFrame, store: Store) -> int:
     """Upsert valid vendor candles into the table and raw zone; dead-letter the rest."""
     marked = candles.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good = marked.filter("valid").drop("valid", "chunk_start", "chunk_end")
+        good = table_sink.project(marked.filter("valid"), S.CANDLE)
         table_sink.upsert_candles(good, store.table("candles"))
         lake.write_candles(good, store.lake, "raw")
         bad = marked.filter("NOT valid")
@@ -140,13 +145,15 @@ def store_vendor_candles(candles: DataFrame, store: Store) -> int:
 
 
 def generate_features_job(spark: SparkSession, store: Store, computed_at, interval: str = "1m",
-                          lookback: int = feats.LOOKBACK, instruments: DataFrame | None = None) -> int:
+                          lookback: int = feats.LOOKBACK, instruments: DataFrame | None = None,
+                          symbols: str | None = None) -> int:
     """Compute the feature snapshot from the candle table and append it to the feature
-    table: for the active symbols of ``instruments``, or for all without that list."""
+    table: for the active symbols of ``instruments`` that are in the comma-separated list
+    ``symbols``; without either, for all."""
     log = table_sink.read_table(spark, store.table("candles"), S.CANDLE).drop(table_sink.PARTITION)
     bars = series.prefer_source(log.filter(F.col("interval") == interval))
     own = bars if instruments is None else bars.join(series.active_symbols(instruments), "symbol", "left_semi")
-    rows = feats.feature_snapshot(own, feats.market_context(bars), computed_at, lookback)
+    rows = feats.feature_snapshot(series.only_symbols(own, symbols), feats.market_context(bars), computed_at, lookback)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table_sink.append(rows, store.table("features"), S.FEATURE)
@@ -219,9 +226,11 @@ def health_verdict_job(verdict: DataFrame, store: Store, as_of) -> None:
                       HEALTH, time_col="as_of", sort=("check",))
 
 
-def replay_from_lake(spark: SparkSession, store: Store, intervals: Sequence[str] = ("1m", "5m")) -> DataFrame:
-    """Candles rebuilt in batch from the archived tick lake, for any interval, with
-    no watermark drops (ticks stored under ``UNKNOWN`` keep that folder label)."""
+def replay_from_lake(spark: SparkSession, store: Store, intervals: Sequence[str] = ("1m", "5m"),
+                     symbols: str | None = None) -> DataFrame:
+    """Candles rebuilt in batch from the archived tick lake, for any interval and for all or
+    the listed symbols, with no watermark drops (ticks stored under ``UNKNOWN`` keep that
+    folder label)."""
     from marketlake.sinks.lake import read_ticks
 
-    return candle_ops.candles_from_ticks(read_ticks(spark, store.lake), intervals)
+    return candle_ops.candles_from_ticks(series.only_symbols(read_ticks(spark, store.lake), symbols), intervals)

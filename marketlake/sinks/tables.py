@@ -11,6 +11,7 @@ rewrites the visible versions to a new location.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,16 @@ def upsert_candles(candles: DataFrame, path: str, batch: str | None = None) -> N
     append(candles, path, S.CANDLE, sort=("symbol", "interval"), batch=batch)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, start: datetime | None = None,
+               end: datetime | None = None) -> DataFrame:
     """Read a table written by ``append`` with its declared schema, so partition
-    labels are never re-inferred (a month like 08 stays text)."""
+    labels are never re-inferred (a month like 08 stays text). With a ``start`` or
+    ``end`` in UTC, only the months between them are read, from their first to last day."""
     full = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
-    return spark.read.schema(full).parquet(path).drop(BATCH)
+    rows = spark.read.schema(full).parquet(path).drop(BATCH)
+    if start is not None:
+        rows = rows.filter(F.col(PARTITION) >= f"{start:%Y%m}")
+    return rows if end is None else rows.filter(F.col(PARTITION) <= f"{end:%Y%m}")
 
 
 def read_visible_candles(spark: SparkSession, path: str) -> DataFrame:
