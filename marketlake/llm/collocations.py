@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.llm.sieve import Filter, build_filter
 from marketlake.llm.text import BYTE_VALUES, chunks, find_words, map_texts, mix, text_bytes
 from marketlake.session import cut_lineage
 
@@ -88,28 +89,6 @@ def _in_order(below: dict, words: bytes) -> Iterator[tuple[bytes, int]]:
             yield words + rest, below[rest]
 
 
-class Filter(NamedTuple):
-    """Bits at the places of known hashes. Unknown ones rarely pass, known ones always."""
-
-    bits: np.ndarray
-
-    def has(self, codes: np.ndarray) -> np.ndarray:
-        place = codes >> _U(65 - len(self.bits).bit_length() - 6)
-        return (self.bits[place >> _U(6)] >> (place & _U(63)) & _U(1)).astype(bool)
-
-
-def build_filter(codes: DataFrame, most_bits: int = 1 << 27) -> Filter:
-    """A filter of the hashes in ``code``, with 16 to 32 bits for each and ``most_bits`` (16 MB)
-    in all. Beyond that more unknown hashes pass, which costs time but no result."""
-    size = min(most_bits, 1 << max(6, (16 * codes.count()).bit_length()))
-    place = F.shiftrightunsigned("code", 65 - size.bit_length())
-    rows = codes.groupBy(F.shiftright(place, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {65 - size.bit_length()}) & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(size // 64, dtype=_U)
-    bits[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(_U)
-    return Filter(bits)
-
-
 class Tokens(NamedTuple):
     """Words of some texts: hash with language, first byte and end, text, and whether
     the next word follows in the same piece."""

@@ -9,6 +9,7 @@ their segments; those that share an entry are compared in full.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
+from marketlake.llm.sieve import Filter, build_filter
 from marketlake.llm.text import find_words, list_array, map_texts, mix, shingles, spans, text_bytes
 from marketlake.session import cut_lineage
 
@@ -26,6 +28,8 @@ _U = np.uint64
 #: a document that the passage fills, and the cost of comparing two documents in
 #: index entries. They steer the cost of the index, not its results.
 SHARERS, PASSAGE, PAIR_COST = 1e-5, 0.25, 50
+#: Text that a task indexes at a time. Index entries take some 30 times as much memory.
+INDEXED_BYTES = 1 << 20
 
 
 class Bands(NamedTuple):
@@ -114,17 +118,29 @@ def index_entries(values: np.ndarray, bounds: np.ndarray, bands: Bands, percent:
 
 
 def _entries(batch: pa.RecordBatch, width: int, percent: int, bands: Bands) -> pa.RecordBatch:
-    """Index entries of some documents, and a row with the set size of each."""
+    """Index entries of some documents, and a row for each with its set's size and
+    fingerprint, of which 31 bits lie above the size."""
     ids = batch.column("id").to_numpy(zero_copy_only=False)
     values, bounds = shingles(find_words(*text_bytes(batch.column("text"))), width)
     keys, owners = index_entries(values, bounds, bands, percent)
     own = mix(ids.astype(_U) ^ _U(0x5851F42D4C957F2D))
-    size = pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array(np.diff(bounds))])
-    return pa.record_batch([pa.array(np.concatenate([keys, own]).view(np.int64)),
-                            pa.array(np.concatenate([ids[owners], ids])), size], ["key", "id", "size"])
+    prints = [mix(_sums(mix(values + _U(seed)), bounds)) for seed in (3, 5)]
+    size = np.diff(bounds) + ((prints[1] >> _U(33)) << _U(32)).astype(np.int64)
+    none = pa.nulls(len(keys), pa.int64())
+    return pa.record_batch([pa.array(np.concatenate([keys, own]).view(np.int64)), pa.array(np.concatenate([ids[owners], ids])),
+                            pa.concat_arrays([none, pa.array(size)]), pa.concat_arrays([none, pa.array(prints[0].view(np.int64))])],
+                           ["key", "id", "size", "print"])
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of the values between consecutive bounds, which wraps around."""
+    so_far = np.concatenate([[_U(0)], np.cumsum(values, dtype=_U)])
+    return so_far[bounds[1:]] - so_far[bounds[:-1]]
+
+
+def _sets(batch: pa.RecordBatch, width: int, wanted: Filter) -> pa.RecordBatch:
+    """The sets of the wanted documents, and of a few others."""
+    batch = batch.filter(pa.array(wanted.has(mix(batch.column("id").to_numpy(zero_copy_only=False).astype(_U)))))
     values, bounds = shingles(find_words(*text_bytes(batch.column("text"))), width)
     return pa.record_batch([batch.column("id"), list_array(values.view(np.int64), bounds)], ["id", "grams"])
 
@@ -218,31 +234,45 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     left out; rows that repeat an id must repeat the text too and count once. Other
     columns are ignored. Sets are compared as 64-bit hashes of their runs.
 
-    Large groups never meet pair by pair: every document under an index entry is
-    compared with the first one there. Only entries that this leaves with several
+    Documents with equal sets are one from the start: only the smallest id of them is
+    compared. Large groups never meet pair by pair either: every document under an index
+    entry is compared with the first one there. Only entries that this leaves with several
     components are looked at again.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter(
         "id is not null")
+    if not texts.groupBy("id").count().filter("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["id"])
     bands = plan_bands(percent, texts.count())
     entries = map_texts(texts, "text", partial(_entries, width=width, percent=percent, bands=bands),
-                        "key long, id long, size long")
+                        "key long, id long, size long, print long", INDEXED_BYTES)
     first = F.first("id").over(Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, 0))
     found = cut_lineage(entries.withColumn("first", first).filter("id != first or size is not null"))
-    sizes = found.filter("size is not null").groupBy("id").agg(F.max("size").alias("n_shingles"))
-    shared = found.filter("size is null").select("key", "first", "id")
+    own = found.filter("size is not null").select("id", "print", "size", F.col("size").bitwiseAND(0xFFFFFFFF).alias("n_shingles"))
+    equal = own.filter("n_shingles > 0").groupBy("print", "size").agg(F.min("id").alias("same_as"), F.count("*").alias("n"))
+    copies = cut_lineage(own.join(equal.filter("n > 1").drop("n"), ["print", "size"]).filter("id != same_as").select("id", "same_as"))
+    shared = cut_lineage(found.filter("size is null").select("key", "first", "id").join(copies, "id", "left_anti"))
 
     pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    sets = cut_lineage(map_texts(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "text",
-                                 partial(_sets, width=width), "id long, grams array<long>").withColumn(
-                                     "size", F.size("grams")))
-    checked = cut_lineage(compare(pairs, sets, percent))
-    links = checked.filter("linked").select("a", "b")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().mapInArrow(_id_codes, "code long")
+    sets = cut_lineage(map_texts(texts, "text", partial(_sets, width=width, wanted=build_filter(cut_lineage(wanted))),
+                                 "id long, grams array<long>").withColumn("size", F.size("grams")))
+    sizes = own.select("id", "n_shingles")
+    for side in "ab":
+        pairs = pairs.join(sizes.toDF(side, f"n{side}"), side)
+    near = cut_lineage(pairs.filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b"))
+    links = cut_lineage(compare(near, sets, percent)).filter("linked").select("a", "b")
     groups = cut_lineage(connected_components(links))
 
     more = cut_lineage(_links_between(shared, groups, sets, percent))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
-    return sizes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    kept = own.join(copies, "id", "left").withColumn("node", F.coalesce("same_as", "id"))
+    return kept.join(groups, "node", "left").select(
+        F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "node").alias("component_id"))
+
+
+def _id_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("id").to_numpy(zero_copy_only=False).astype(_U)
+        yield pa.record_batch([pa.array(mix(ids).view(np.int64))], ["code"])

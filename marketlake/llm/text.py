@@ -99,22 +99,23 @@ def find_words(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray = IS_
     return Words(np.concatenate(hashes), first_bytes, np.concatenate(ends), np.searchsorted(first_bytes, bounds))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches that hold about ``CHUNK_BYTES`` of text, or one text."""
+def chunks(batches: Iterable[pa.RecordBatch], column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches that hold about ``most`` bytes of text, or one text."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
         row = 0
         while row < batch.num_rows:
-            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1)
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + most, side="right")) - 1)
             yield batch.slice(row, end - row)
             row = end
 
 
-def map_texts(df: DataFrame, column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(df: DataFrame, column: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+              most: int = CHUNK_BYTES) -> DataFrame:
     """Applies ``work`` to slices of bounded text size, in every partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(work, chunks(batches, column))
+        yield from map(work, chunks(batches, column, most))
 
     return df.mapInArrow(run, schema)
 

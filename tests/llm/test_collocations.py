@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from marketlake.llm.collocations import Filter, PhraseTrie, frequent_phrases, mine_collocations
+from marketlake.llm.collocations import PhraseTrie, frequent_phrases, mine_collocations
+from marketlake.llm.sieve import Filter
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string, score long, width int"
 
