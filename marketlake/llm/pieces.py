@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.text import list_array, map_texts, spans
@@ -158,17 +158,19 @@ def vocabulary(model: bytes, kind: type[Vocabulary] = Vocabulary) -> Vocabulary:
     return _LOADED[key]
 
 
-def _encode(batch: pa.RecordBatch, model: bytes) -> pa.RecordBatch:
-    vocab = vocabulary(model)
+def _encode(batch: pa.RecordBatch, model: bytes, kind: type[Vocabulary]) -> pa.RecordBatch:
+    vocab = vocabulary(model, kind)
     texts = batch.column("text").to_pylist()
     ids = [vocab.encode(t or "") for t in texts]
     exact = [vocab.decode(np.frombuffer(i, np.int32)) == (t or "") for i, t in zip(ids, texts, strict=True)]
     bounds = spans(np.array([len(i) // 4 for i in ids], dtype=np.int64))
-    return pa.record_batch([batch.column("doc_id"), list_array(np.frombuffer(b"".join(ids), np.int32), bounds),
-                            pa.array(np.diff(bounds)), pa.array(exact)], ["doc_id", "ids", "n_ids", "exact"])
+    found = [list_array(np.frombuffer(b"".join(ids), np.int32), bounds), pa.array(np.diff(bounds)), pa.array(exact)]
+    kept = [c for c in batch.schema.names if c not in ("doc_id", "text")]
+    return pa.record_batch([batch.column("doc_id"), *found, *[batch.column(c) for c in kept]],
+                           ["doc_id", "ids", "n_ids", "exact", *kept])
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, own_rule: bool = False, position: Column | None = None) -> DataFrame:
     """SentencePiece ids of every text of ``docs`` (doc_id, text).
 
     Returns doc_id, ids, n_ids and ``exact``: whether decoding the ids gives the text
@@ -177,12 +179,16 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     has no ids. Rows stay as they are, repeated ones too; other columns are ignored.
 
     Ids maximise the total score of the pieces. That is how unigram models segment;
-    with the scores of a BPE model, a text can get other pieces than by its merges.
+    with the scores of a BPE model, a text can get other pieces than by its merges. With
+    ``own_rule`` the ids are those that the SentencePiece library gives for the model.
+    A ``position`` is passed on as a column of that name.
     """
     with open(model_path, "rb") as file:
         model = file.read()
-    return map_texts(docs.select("doc_id", "text"), "text", partial(_encode, model=model),
-                     "doc_id long, ids array<int>, n_ids long, exact boolean")
+    kept = [] if position is None else [position.cast("long").alias("position")]
+    return map_texts(docs.select("doc_id", "text", *kept), "text",
+                     partial(_encode, model=model, kind=OwnRule if own_rule else Vocabulary),
+                     "doc_id long, ids array<int>, n_ids long, exact boolean" + ", position long" * len(kept))
 
 
 def _count(batch: pa.RecordBatch, model: bytes) -> pa.RecordBatch:

@@ -86,14 +86,16 @@ def references(good: DataFrame, common: dict[str, list[str]], least_documents: i
         F.col("n") >= least_documents).collect()
     if not classes:
         return {}
-    own = F.create_map(*[x for r in classes for x in (F.lit(r.lang), F.lit(common[r.lang]))])
+    own = F.create_map(*[x for r in classes for x in (
+        F.lit(r.lang), F.array(*map(F.lit, common.get(r.lang, []))).cast("array<string>"))])
     words = good.select("lang", "n_words", F.explode("common").alias("word", "times")).filter(
         F.array_contains(own[F.col("lang")], F.col("word"))).groupBy("lang", "word").agg(F.sum(F.col("times") / F.col("n_words")))
     total = {(lang, word): x for lang, word, x in words.collect()}
     out = {}
     for r in classes:
-        each = [total.get((r.lang, w), 0.0) / r.n for w in common[r.lang]]
-        out[r.lang] = F.struct(F.lit(r.classes).alias("classes"), F.lit(common[r.lang]).alias("words"),
+        words = common.get(r.lang, [])  # none if its texts have no letters
+        each = [total.get((r.lang, w), 0.0) / r.n for w in words]
+        out[r.lang] = F.struct(F.lit(r.classes).alias("classes"), F.array(*map(F.lit, words)).cast("array<string>").alias("words"),
                                F.lit([*each, max(0.0, 1 - sum(each))]).alias("common"))
     return out
 

@@ -76,3 +76,10 @@ def test_jensen_shannon(spark):
     got = spark.range(1).select(jensen_shannon(array(p), array(q)), jensen_shannon(array(p), array(p)),
                                 jensen_shannon(array([1.0, 0.0]), array([0.0, 1.0]))).first()
     assert list(got) == pytest.approx([math.sqrt((half((p, q)) + half((q, p))) / 2), 0, 1])
+
+
+def test_a_language_without_letters_is_no_obstacle(spark):
+    from marketlake.llm.quality import judge_quality
+
+    rows = [(i, " ".join(str(7 * i * n % 997) for n in range(60)), "zxx") for i in range(1, 30)]
+    assert judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).count() == 29
