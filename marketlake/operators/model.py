@@ -32,15 +32,20 @@ def direction_labels(bars: DataFrame) -> DataFrame:
 
 def train_and_score(matrix: DataFrame, labels: DataFrame, names: Sequence[str] = S.ALL_FEATURES,
                     train_share: float = 0.8) -> DataFrame:
-    """Scored bars: probability_up, predicted_up, the actual label and the split."""
+    """Scored bars: probability_up, predicted_up, the actual label and the split. Without
+    any labelled bar there is nothing to learn from, and no bar gets a prediction."""
     clean = [F.when(F.col(n).isNotNull() & is_finite(F.col(n)), F.col(n)).otherwise(F.lit(0.0)).alias(n)
              for n in names]
     data = matrix.select("symbol", "interval", "timestamp", *clean).join(
         labels, ["symbol", "interval", "timestamp"], "left")
     cut = data.filter(F.col("up").isNotNull()).agg(
         F.percentile_approx(F.unix_micros("timestamp"), train_share)).first()[0]
+    if cut is None:
+        return data.select("symbol", "interval", "timestamp", F.lit(None).cast("double").alias("probability_up"),
+                           F.lit(None).cast("boolean").alias("predicted_up"), (F.col("up") == 1.0).alias("actual_up"),
+                           F.lit("test").alias("split"))
     split = F.when(F.unix_micros("timestamp") <= F.lit(cut), F.lit("train")).otherwise(F.lit("test"))
-    data = data.withColumn("split", split if cut is not None else F.lit("test"))
+    data = data.withColumn("split", split)
     train = data.filter((F.col("split") == "train") & F.col("up").isNotNull())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(names), outputCol="raw_features"),

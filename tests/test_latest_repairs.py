@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from marketlake.operators import contracts, quality
-from marketlake.plans import candle_store, ingest, reconciliation
+from marketlake.plans import candle_store, ingest, reconciliation, trading
 
 TRADE = ('{"trade_id": "t", "order_id": "o", "symbol": "A", "timestamp": "2026-03-02T14:00:00Z", "side": "BUY", '
          '"quantity": 1, "price": 2%s}')
@@ -27,8 +27,9 @@ def test_bars_off_the_grid_do_not_hide_missing_ones(spark):
 
 
 def test_empty_tables_give_no_rows(spark, small_dir, scratch):
-    for name in ("candle_log", "vendor_bars"):
+    for name in ("candle_log", "vendor_bars", "feature_log"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
-    for query in (candle_store.candles_in_window, reconciliation.reconcile_window, ingest.fetch_recent_bars):
+    for query in (candle_store.candles_in_window, reconciliation.reconcile_window, ingest.fetch_recent_bars,
+                  trading.price_direction_model):
         assert query(spark, scratch).count() == 0
     assert reconciliation.reconcile_window_report(spark, scratch).first()["missing"] == 0
