@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.text import CHUNK_BYTES, find_words, map_texts, mix, text_bytes
@@ -20,6 +20,7 @@ from marketlake.session import cut_lineage
 _U = np.uint64
 #: Stand-ins for the start and the end of a text among the word hashes.
 START, END = mix(np.array([1, 2], dtype=_U) << _U(60))
+_CODEC = pa.Codec("zstd")
 _STEPS = 8  # steps of a decade in the summary of held-out ratios
 
 
@@ -83,18 +84,61 @@ def _grams(texts: pa.Table, order: int) -> Grams:
     return Grams(tokens, of, distinct, places, fit, tune)
 
 
-def _count_grams(texts: pa.Table, order: int) -> pa.Table:
+def _pack(code: np.ndarray, fit: np.ndarray, tune: np.ndarray) -> bytes:
+    """Sorted codes and their counts in a quarter of the room: differences between
+    neighbours, with bytes of equal weight side by side."""
+    columns = np.stack([np.diff(code, prepend=_U(0)), fit.astype(_U), tune.astype(_U)])
+    return _CODEC.compress(columns.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), asbytes=True)
+
+
+def _unpack(rows: pa.Table) -> list[np.ndarray]:
+    """Per row an array of codes, counts to fit and counts to tune."""
+    out = []
+    for n, packed in zip(rows.column("n").to_pylist(), rows.column("counts").to_pylist(), strict=True):
+        planes = np.frombuffer(_CODEC.decompress(packed, 24 * n, asbytes=True), dtype=np.uint8)
+        columns = planes.reshape(3, 8, n).transpose(0, 2, 1).copy().view(_U)[:, :, 0]
+        columns[0] = np.cumsum(columns[0], dtype=_U)
+        out.append(columns)
+    return out
+
+
+def _count_grams(texts: pa.Table, order: int, slice_bits: int) -> pa.Table:
+    """Counts of the group's n-grams, one row for each slice of the codes."""
     grams = _grams(texts, order)
-    group = np.full(len(grams.code), texts.column("part")[0].as_py())
-    return pa.table({"part": group, "code": grams.code.view(np.int64), "fit": grams.fit[:-1], "tune": grams.tune[:-1]})
+    of = (grams.code >> _U(64 - slice_bits)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(of, prepend=-1))
+    ends = np.append(starts[1:], len(of))
+    return pa.table({"part": np.full(len(starts), texts.column("part")[0].as_py()), "slice": of[starts], "n": ends - starts,
+                     "counts": pa.array([_pack(grams.code[a:b], grams.fit[a:b], grams.tune[a:b])
+                                         for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Counts in the whole corpus of those n-grams of a slice that several groups have,
+    for each of these groups. Those in its texts to tune come in a row of their own."""
+    groups = _unpack(rows)
+    code, at, holders = np.unique(np.concatenate([g[0] for g in groups]), return_inverse=True, return_counts=True)
+    fit, tune = (np.bincount(at, weights=np.concatenate([g[k] for g in groups])).astype(np.int64) for k in (1, 2))
+    out, first = [], 0
+    for part, group in zip(rows.column("part").to_pylist(), groups, strict=True):
+        place = at[first:first + group.shape[1]]
+        first += group.shape[1]
+        for tunes in (False, True):
+            kept = place[(holders[place] > 1) & ((group[2] > 0) == tunes)]
+            if len(kept):
+                out.append((part, tunes, len(kept), _pack(code[kept], fit[kept], tune[kept])))
+    columns = zip(*out, strict=True) if out else ((), (), (), ())
+    kinds = pa.int64(), pa.bool_(), pa.int64(), pa.binary()
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "tunes", "n", "counts"])
 
 
 def _with_totals(texts: pa.Table, shared: pa.Table, order: int) -> Grams:
     """The n-grams of the texts with their counts in the whole corpus. ``shared`` has
     those of the n-grams that other groups have as well."""
     grams = _grams(texts, order)
-    place = np.searchsorted(grams.code, shared.column("code").to_numpy().view(_U))
-    grams.fit[place], grams.tune[place] = shared.column("fit").to_numpy(), shared.column("tune").to_numpy()
+    for code, fit, tune in _unpack(shared):
+        place = np.searchsorted(grams.code, code)
+        grams.fit[place], grams.tune[place] = fit, tune
     return grams
 
 
@@ -168,8 +212,9 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
     on the training texts where ``is_tuning`` holds, against counts of the others.
 
     Every n-gram of every training text counts, however rare. Texts are dealt into
-    groups of a few megabytes; a group knows its own counts, and only n-grams that
-    several groups have are added up between them. No task or driver holds a model.
+    groups of a few megabytes. These send their counts, packed by slices of the hashes,
+    to a task for each slice, and get back the sums of the n-grams that other groups
+    have as well. There are as many slices as groups, so no task or driver holds a model.
 
     Returns a row per id: held_out, n_tokens, n_known (tokens with c > 0),
     train_tokens (N), base_score and score. A null text is empty and has its end as
@@ -185,15 +230,13 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)))
 
-    same = Window.partitionBy("code")
-    counts = rows.groupBy("part").applyInArrow(
-        lambda texts: _count_grams(texts, order), "part long, code long, fit long, tune long")
-    shared = cut_lineage(counts.select(
-        "part", "code", (F.col("tune") > 0).alias("tunes"), F.sum("fit").over(same).alias("fit"),
-        F.sum("tune").over(same).alias("tune"), F.count("*").over(same).alias("parts")).filter("parts > 1").drop("parts"))
+    slice_bits = max(1, (size // CHUNK_BYTES).bit_length())
+    counts = rows.groupBy("part").applyInArrow(lambda texts: _count_grams(texts, order, slice_bits),
+                                               "part long, slice long, n long, counts binary")
+    shared = cut_lineage(counts.groupBy("slice").applyInArrow(_add_up, "part long, tunes boolean, n long, counts binary"))
     by_part = lambda table: rows.groupBy("part").cogroup(table.groupBy("part"))
 
-    summary = by_part(shared.filter("tunes").select("part", "code", "fit", "tune")).applyInArrow(
+    summary = by_part(shared.filter("tunes").select("part", "n", "counts")).applyInArrow(
         lambda texts, counts: _summarise(texts, counts, order, fitted + distinct + 1), "code long, n long")
     events = summary.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     weights = np.zeros((64 * (order + 1), order))
@@ -205,7 +248,7 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
         if near:
             weights[bucket] = learned[min(near, key=lambda b: abs(b - bucket))]
 
-    scored = by_part(shared.select("part", "code", "fit", "tune")).applyInArrow(
+    scored = by_part(shared.select("part", "n", "counts")).applyInArrow(
         lambda texts, counts: _score(texts, counts, order, fitted + tuned + distinct + 1, weights),
         "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
