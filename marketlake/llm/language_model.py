@@ -7,6 +7,7 @@ expectation-maximisation on texts kept out of the counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ _U = np.uint64
 #: Stand-ins for the start and the end of a text among the word hashes.
 START, END = mix(np.array([1, 2], dtype=_U) << _U(60))
 _CODEC = pa.Codec("zstd")
+GRAM_BITS = 36  # tell apart the n-grams of several words within a slice of their hashes
 _STEPS = 8  # steps of a decade in the summary of held-out ratios
 
 
@@ -36,110 +38,106 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Distinct tokens with how many come from texts to fit and from texts to tune."""
-    tokens, of = _tokens(batch.column("text"))
-    tune = batch.column("tuning").to_numpy(zero_copy_only=False).astype(bool)[of]
-    real = tokens != START
-    code, at = np.unique(tokens[real], return_inverse=True)
-    fit, tune = (np.bincount(at, weights=w, minlength=len(code)).astype(np.int64) for w in (~tune[real], tune[real]))
-    return pa.record_batch([pa.array(code.view(np.int64)), pa.array(fit), pa.array(tune)], ["code", "fit", "tune"])
+def _store(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A group of texts as one compressed value."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return pa.record_batch([pa.array([out.getvalue().to_pybytes()], pa.binary()), pa.array([batch.column("text").nbytes])],
+                           ["texts", "size"])
+
+
+def _load(group: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(group.as_buffer()).read_all()
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers with their bytes of equal weight side by side, which compress well."""
+    return _CODEC.compress(numbers.astype(_U).view(np.uint8).reshape(-1, 8).T.tobytes(), asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(_CODEC.decompress(packed, 8 * n, asbytes=True), dtype=np.uint8).reshape(8, n).T.copy().view(_U)[:, 0]
 
 
 class Grams(NamedTuple):
-    """The n-grams of a group of texts, of all orders, by sorted code.
+    """The n-grams of a group of texts: sorted words, then sorted n-grams of higher orders.
 
     ``places`` has for each order the place of the n-gram that ends at each token, -1
-    where the text has none. The counts end with a 0 for that place.
+    where the text has none.
     """
 
     tokens: np.ndarray
     of: np.ndarray
     code: np.ndarray
+    n_words: int
     places: list[np.ndarray]
-    fit: np.ndarray
-    tune: np.ndarray
 
 
-def _grams(texts: pa.Table, order: int) -> Grams:
-    """All n-grams of the texts with their counts in these texts."""
+def _grams(texts: pa.Table, order: int, slice_bits: int) -> Grams:
+    """All n-grams of the texts. Those of several words have codes of ``GRAM_BITS`` bits in a slice."""
     tokens, of = _tokens(texts.column("text").combine_chunks())
-    training, tuning = (texts.column(c).to_numpy().astype(bool)[of] for c in ("training", "tuning"))
+    spare = _U(max(0, 64 - GRAM_BITS - slice_bits))
     code, ends = tokens, np.arange(len(tokens))
-    codes, places = [code], [ends]
+    codes, tails = [np.zeros(0, _U)], []
     for _ in range(1, order):
         code = np.concatenate([tokens[:1], mix(code[:-1] + _U(1)) * _U(3) + tokens[1:]])
         ends = ends + 1
         ends = ends[ends < len(tokens)]
         ends = ends[tokens[ends] != START]
-        codes.append(mix(code[ends]))
-        places.append(ends)
-    distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
-    end = np.concatenate(places)
-    fit, tune = (np.bincount(at, weights=w[end], minlength=len(distinct) + 1).astype(np.int64)
+        codes.append(mix(code[ends]) >> spare << spare)
+        tails.append(ends)
+    words, at = np.unique(tokens, return_inverse=True)
+    places = [at]
+    grams, at = np.unique(np.concatenate(codes), return_inverse=True)
+    for ends in tails:
+        place = np.full(len(tokens), -1)
+        place[ends], at = at[:len(ends)] + len(words), at[len(ends):]
+        places.append(place)
+    return Grams(tokens, of, np.concatenate([words, grams]), len(words), places)
+
+
+def _count_grams(part: int, texts: pa.Table, order: int, slice_bits: int) -> pa.RecordBatch:
+    """Counts of a group's n-grams in its texts to fit and to tune, one row for each slice of the codes."""
+    grams = _grams(texts, order, slice_bits)
+    training, tuning = (texts.column(c).to_numpy().astype(bool)[grams.of] for c in ("training", "tuning"))
+    fit, tune = (sum(np.bincount(place[place >= 0], weights=w[place >= 0], minlength=len(grams.code)) for place in grams.places)
                  for w in (training & ~tuning, training & tuning))
-    for k, part in enumerate(np.split(at, np.cumsum([len(p) for p in places])[:-1])):
-        ends, places[k] = places[k], np.full(len(tokens), -1)
-        places[k][ends] = part
-    return Grams(tokens, of, distinct, places, fit, tune)
-
-
-def _pack(code: np.ndarray, fit: np.ndarray, tune: np.ndarray) -> bytes:
-    """Sorted codes and their counts in a quarter of the room: differences between
-    neighbours, with bytes of equal weight side by side."""
-    columns = np.stack([np.diff(code, prepend=_U(0)), fit.astype(_U), tune.astype(_U)])
-    return _CODEC.compress(columns.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes(), asbytes=True)
-
-
-def _unpack(rows: pa.Table) -> list[np.ndarray]:
-    """Per row an array of codes, counts to fit and counts to tune."""
-    out = []
-    for n, packed in zip(rows.column("n").to_pylist(), rows.column("counts").to_pylist(), strict=True):
-        planes = np.frombuffer(_CODEC.decompress(packed, 24 * n, asbytes=True), dtype=np.uint8)
-        columns = planes.reshape(3, 8, n).transpose(0, 2, 1).copy().view(_U)[:, :, 0]
-        columns[0] = np.cumsum(columns[0], dtype=_U)
-        out.append(columns)
-    return out
-
-
-def _count_grams(texts: pa.Table, order: int, slice_bits: int) -> pa.Table:
-    """Counts of the group's n-grams, one row for each slice of the codes."""
-    grams = _grams(texts, order)
     of = (grams.code >> _U(64 - slice_bits)).astype(np.int64)
-    starts = np.flatnonzero(np.diff(of, prepend=-1))
-    ends = np.append(starts[1:], len(of))
-    return pa.table({"part": np.full(len(starts), texts.column("part")[0].as_py()), "slice": of[starts], "n": ends - starts,
-                     "counts": pa.array([_pack(grams.code[a:b], grams.fit[a:b], grams.tune[a:b])
-                                         for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], pa.binary())})
+    of[:grams.n_words] -= 1 << slice_bits  # slices of words are negative
+    starts = np.flatnonzero(np.diff(of, prepend=of[:1] - 1))
+    runs = list(zip(starts.tolist(), [*starts[1:].tolist(), len(of)], strict=True))
+    packed = [pa.array([_pack(f(a, b)) for a, b in runs], pa.binary()) for f in (
+        lambda a, b: np.diff(grams.code[a:b], prepend=_U(0)), lambda a, b: fit[a:b], lambda a, b: tune[a:b])]
+    return pa.record_batch([pa.array(np.full(len(starts), part)), pa.array(of[starts]), pa.array(starts),
+                            pa.array([b - a for a, b in runs]), *packed],
+                           ["part", "slice", "start", "n", "code", "fit", "tune"])
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    """Counts in the whole corpus of those n-grams of a slice that several groups have,
-    for each of these groups. Those in its texts to tune come in a row of their own."""
-    groups = _unpack(rows)
-    code, at, holders = np.unique(np.concatenate([g[0] for g in groups]), return_inverse=True, return_counts=True)
-    fit, tune = (np.bincount(at, weights=np.concatenate([g[k] for g in groups])).astype(np.int64) for k in (1, 2))
-    out, first = [], 0
-    for part, group in zip(rows.column("part").to_pylist(), groups, strict=True):
-        place = at[first:first + group.shape[1]]
-        first += group.shape[1]
-        for tunes in (False, True):
-            kept = place[(holders[place] > 1) & ((group[2] > 0) == tunes)]
-            if len(kept):
-                out.append((part, tunes, len(kept), _pack(code[kept], fit[kept], tune[kept])))
-    columns = zip(*out, strict=True) if out else ((), (), (), ())
-    kinds = pa.int64(), pa.bool_(), pa.int64(), pa.binary()
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["part", "tunes", "n", "counts"])
-
-
-def _with_totals(texts: pa.Table, shared: pa.Table, order: int) -> Grams:
-    """The n-grams of the texts with their counts in the whole corpus. ``shared`` has
-    those of the n-grams that other groups have as well."""
-    grams = _grams(texts, order)
-    for code, fit, tune in _unpack(shared):
-        place = np.searchsorted(grams.code, code)
-        grams.fit[place], grams.tune[place] = fit, tune
-    return grams
+    """Counts in the whole corpus of the n-grams of a slice, in the order in which each
+    group has them. The first row has the slice's distinct words and their counts."""
+    sizes = rows.column("n").to_pylist()
+    code, fit, tune = (np.concatenate([f(_unpack(x, n)) for x, n in zip(rows.column(c).to_pylist(), sizes, strict=True)])
+                       for c, f in (("code", lambda x: np.cumsum(x, dtype=_U)), ("fit", np.asarray), ("tune", np.asarray)))
+    code, at = np.unique(code, return_inverse=True)
+    fit, tune = (np.bincount(at, weights=x).astype(np.int64) for x in (fit, tune))
+    of_row = np.split(at, np.cumsum(sizes)[:-1])
+    out = {"part": rows.column("part"), "start": rows.column("start"), "n": rows.column("n"),
+           "fit": pa.array([_pack(fit[x]) for x in of_row], pa.binary()),
+           "total": pa.array([_pack((fit + tune)[x]) for x in of_row], pa.binary())}
+    words = (code != START) & (rows.column("slice")[0].as_py() < 0)
+    for name, value in (("distinct", words & (fit + tune > 0)), ("fitted", fit * words), ("tuned", tune * words)):
+        out[name] = np.concatenate([[value.sum()], np.zeros(len(sizes) - 1)]).astype(np.int64)
+    return pa.table(out)
+
+
+def _counts(grams: Grams, sums: pa.Table) -> np.ndarray:
+    """The corpus's count of each n-gram of a group, then a 0 for place -1."""
+    out = np.zeros(len(grams.code) + 1, dtype=np.int64)
+    for start, n, packed in zip(*(sums.column(c).to_pylist() for c in ("start", "n", "counts")), strict=True):
+        out[start:start + n] = _unpack(packed, n)
+    return out
 
 
 def _ratios(places: list[np.ndarray], count: np.ndarray, total: float) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -155,10 +153,10 @@ def _ratios(places: list[np.ndarray], count: np.ndarray, total: float) -> tuple[
     return bucket, ratios
 
 
-def _summarise(texts: pa.Table, shared: pa.Table, order: int, total: float) -> pa.Table:
+def _summarise(texts: pa.Table, sums: pa.Table, order: int, slice_bits: int, total: float) -> pa.Table:
     """Tokens of the texts to tune by bucket and rounded ratios, against the others' counts."""
-    grams = _with_totals(texts, shared, order)
-    code, ratios = _ratios(grams.places, grams.fit, total)
+    grams = _grams(texts, order, slice_bits)
+    code, ratios = _ratios(grams.places, _counts(grams, sums), total)
     for ratio in ratios:
         step = np.where(ratio > 0, np.round(_STEPS * np.log10(np.maximum(ratio, 1e-12))) + 128, 0)
         code = code * 256 + np.clip(step, 0, 255).astype(np.int64)
@@ -187,9 +185,9 @@ def learn_weights(code: np.ndarray, n: np.ndarray, orders: int, rounds: int = 50
     return weights
 
 
-def _score(texts: pa.Table, shared: pa.Table, order: int, total: float, weights: np.ndarray) -> pa.Table:
-    grams = _with_totals(texts, shared, order)
-    count = grams.fit + grams.tune
+def _score(texts: pa.Table, sums: pa.Table, order: int, slice_bits: int, total: float, weights: np.ndarray) -> pa.Table:
+    grams = _grams(texts, order, slice_bits)
+    count = _counts(grams, sums)
     bucket, ratios = _ratios(grams.places, count, total)
     w, real = weights[bucket], grams.tokens != START
     seen = count[grams.places[0]]
@@ -211,10 +209,11 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
     to ``order``; weights depend on how often the context was seen and are learned
     on the training texts where ``is_tuning`` holds, against counts of the others.
 
-    Every n-gram of every training text counts, however rare. Texts are dealt into
+    Every n-gram of every training text counts, however rare. Texts are stored in
     groups of a few megabytes. These send their counts, packed by slices of the hashes,
-    to a task for each slice, and get back the sums of the n-grams that other groups
-    have as well. There are as many slices as groups, so no task or driver holds a model.
+    to a task for each slice and get the corpus's counts back in the same order. There
+    are as many slices as groups, so no task or driver holds a model. Words are told
+    apart by 64 bits; about one in 30,000 longer n-grams shares its count with another.
 
     Returns a row per id: held_out, n_tokens, n_known (tokens with c > 0),
     train_tokens (N), base_score and score. A null text is empty and has its end as
@@ -224,20 +223,27 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(is_training, F.lit(False)).alias("training"),
                        F.coalesce(is_tuning, F.lit(False)).alias("tuning")).filter("id is not null")
-    words = map_texts(rows.filter("training").select("text", "tuning"), "text", _count_words,
-                      "code long, fit long, tune long").groupBy("code").agg(F.sum("fit").alias("fit"), F.sum("tune").alias("tune"))
-    fitted, tuned, distinct = (x or 0 for x in words.agg(F.sum("fit"), F.sum("tune"), F.count("*")).first())
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)))
-
-    slice_bits = max(1, (size // CHUNK_BYTES).bit_length())
-    counts = rows.groupBy("part").applyInArrow(lambda texts: _count_grams(texts, order, slice_bits),
-                                               "part long, slice long, n long, counts binary")
-    shared = cut_lineage(counts.groupBy("slice").applyInArrow(_add_up, "part long, tunes boolean, n long, counts binary"))
-    by_part = lambda table: rows.groupBy("part").cogroup(table.groupBy("part"))
-
-    summary = by_part(shared.filter("tunes").select("part", "n", "counts")).applyInArrow(
-        lambda texts, counts: _summarise(texts, counts, order, fitted + distinct + 1), "code long, n long")
+    groups = cut_lineage(map_texts(rows, "text", _store, "texts binary, size long", CHUNK_BYTES).withColumn(
+        "part", F.monotonically_increasing_id()))
+    slice_bits = max(1, ((groups.agg(F.sum("size")).first()[0] or 0) // CHUNK_BYTES).bit_length())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in zip(batch.column("part").to_pylist(), batch.column("texts"), strict=True):
+                yield _count_grams(part, _load(texts), order, slice_bits)
+
+    counts = groups.select("part", "texts").mapInArrow(
+        count, "part long, slice long, start long, n long, code binary, fit binary, tune binary")
+    sums = cut_lineage(counts.groupBy("slice").applyInArrow(
+        _add_up, "part long, start long, n long, fit binary, total binary, distinct long, fitted long, tuned long"))
+    distinct, fitted, tuned = (x or 0 for x in sums.agg(F.sum("distinct"), F.sum("fitted"), F.sum("tuned")).first())
+
+    def with_counts(column: str, work: Callable[..., pa.Table], schema: str, *args) -> DataFrame:
+        own = sums.select("part", "start", "n", F.col(column).alias("counts")).groupBy("part")
+        return groups.select("part", "texts").groupBy("part").cogroup(own).applyInArrow(
+            lambda group, own: work(_load(group.column("texts")[0]), own, order, slice_bits, *args), schema)
+
+    summary = with_counts("fit", _summarise, "code long, n long", fitted + distinct + 1)
     events = summary.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     weights = np.zeros((64 * (order + 1), order))
     for bucket in range(len(weights)):  # without held-out texts, the known orders count alike
@@ -248,10 +254,9 @@ def score_texts(docs: DataFrame, is_training: Column, is_tuning: Column, order:
         if near:
             weights[bucket] = learned[min(near, key=lambda b: abs(b - bucket))]
 
-    scored = by_part(shared.select("part", "n", "counts")).applyInArrow(
-        lambda texts, counts: _score(texts, counts, order, fitted + tuned + distinct + 1, weights),
-        "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    sums = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
-    return scored.groupBy("id").agg(F.max("held_out").alias("held_out"), *sums).select(
+    scored = with_counts("total", _score, "id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+                         "score double", fitted + tuned + distinct + 1, weights)
+    added = [F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]
+    return scored.groupBy("id").agg(F.max("held_out").alias("held_out"), *added).select(
         F.col("id").alias(id_column), "held_out", "n_tokens", "n_known",
         F.lit(fitted + tuned).cast("long").alias("train_tokens"), "base_score", "score")

@@ -5,7 +5,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,10 +78,8 @@ def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA), fold() != 2, fold() == 3).count() == 0
 
 
-def test_packed_counts_come_back():
-    rng = np.random.default_rng(5)
-    code = np.unique(np.concatenate([rng.integers(0, 2**64, 1000, dtype=np.uint64), np.array([0, 2**64 - 1], dtype=np.uint64)]))
-    fit, tune = rng.integers(0, 2**40, (2, len(code)))
-    packed = language_model._pack(code, fit, tune)
-    (got,) = language_model._unpack(pa.table({"n": [len(code)], "counts": [packed]}))
-    assert (got == np.stack([code, fit.astype(np.uint64), tune.astype(np.uint64)])).all()
+def test_packed_numbers_come_back():
+    numbers = np.concatenate([np.random.default_rng(5).integers(0, 2**64, 1000, dtype=np.uint64),
+                              np.array([0, 1, 2**64 - 1], dtype=np.uint64)])
+    for some in (numbers, numbers[:1], numbers[:0]):
+        assert (language_model._unpack(language_model._pack(some), len(some)) == some).all()
