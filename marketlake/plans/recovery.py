@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas as S
-from marketlake.operators import reconcile, recovery, series, versions
-from marketlake.plans import clock
+from marketlake.operators import dead_letters, reconcile, recovery, series, versions
+from marketlake.plans import clock, monitoring
 from marketlake.plans.jobs import Store, store_vendor_candles, write_reconciled
 from marketlake.session import cut_lineage
 from marketlake.sinks import lake, tables as table_sink, topics
@@ -44,6 +44,39 @@ def rebuild_candle_history(spark: SparkSession, data_dir: str, run_time=None, in
     return reconcile.reconcile(series.only_symbols(sides, symbols), run_time)
 
 
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that breaks its contract, mended where only its form was broken."""
+    return mended_messages(monitoring.all_messages(spark, data_dir))
+
+
+def mended_messages(messages: DataFrame) -> DataFrame:
+    """Rejected ``messages`` (msg_offset, topic, value) judged anew after their form was mended.
+
+    ``value`` is the mended text if the message is now valid (``recovered``), else the original.
+    """
+    columns = ["msg_offset", "topic", "value"]
+    checked = cut_lineage(monitoring.checked_messages(messages.select(*columns)))
+    dead = checked.filter(F.size("violations") > 0)
+    mended = dead.select("msg_offset", "topic", F.col("value").alias("original"),
+                         F.coalesce(dead_letters.mend(F.col("value"), F.col("entity")), "value").alias("value"))
+    again = cut_lineage(monitoring.checked_messages(cut_lineage(mended)))
+    recovered = F.size("violations") == 0
+    return again.select("msg_offset", "topic", recovered.alias("recovered"), "violations",
+                        F.when(recovered, F.col("value")).otherwise(F.col("original")).alias("value"))
+
+
+def recover_dead_letters_job(messages: DataFrame, store: Store, name: str, at) -> DataFrame:
+    """Publishes recovered messages to their own topics, keyed by symbol, and keeps the rest as
+    dead letters. A run repeated under its name replaces what it wrote. Returns both counts per topic."""
+    rows = cut_lineage(mended_messages(messages))
+    good, bad = rows.filter("recovered"), rows.filter("not recovered")
+    key = F.get_json_object("value", "$.symbol").alias("key")
+    add_rows(good.select("topic", key, "value"), f"{store.topics}/recovered", ["topic"], name)
+    reason = F.array_join("violations", ",")
+    topics.write_dead_letters(topics.dead_letters(bad, reason, F.col("value"), at), store.errors, name)
+    return rows.groupBy("topic").agg(F.count_if("recovered").alias("recovered"), F.count_if(~F.col("recovered")).alias("remaining"))
+
+
 def repair_gaps_job(spark: SparkSession, store: Store, bars: DataFrame, as_of, symbols: str | None = None) -> dict[str, int]:
     """Refetches missing official bars, stores the valid ones and reconciles them anew; the
     others go to the dead letters. Returns the gaps by outcome. Once it has run, a second

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas as S
-from marketlake.operators import backtest, contracts, features as feats, model, orders, positions, signals, versions
+from marketlake.operators import (backtest, contracts, features as feats, model, orders, positions, recovery, signals, slippage,
+                                  versions)
 from marketlake.plans.features import preferred_bars
 from marketlake.session import cut_lineage
 from marketlake.sources import tables
@@ -79,6 +80,14 @@ def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.reconcile_orders(placed, _trades(spark, data_dir))
 
 
+def trade_slippage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade with its cost against the market price at its own time and at its order's."""
+    placed = versions.latest_by(cut_lineage(validate_orders(spark, data_dir)).filter("valid"), ["order_id"], ["msg_offset"])
+    ticks = cut_lineage(recovery.distinct_ticks(tables.tick_messages(spark, data_dir)).select(
+        "symbol", "timestamp", "msg_offset", "price"))
+    return slippage.trade_slippage(_trades(spark, data_dir), placed, ticks)
+
+
 def signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published BUY or SELL with what the price did over its expected holding period."""
     published = cut_lineage(validate_signals(spark, data_dir)).filter("valid")
