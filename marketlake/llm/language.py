@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -117,8 +118,9 @@ def identify_language(docs: DataFrame, is_training: Column, least_share: float =
     for a word, as in languages without spaces; all of it counts. Words are runs of
     letters, A-Z lower-cased. Every
     training text is counted; a word or n-gram gets weights of its own if it makes
-    up at least ``least_share`` of its kind, so there are at most 1 / ``least_share``
-    of each, however large the corpus.
+    up at least ``least_share`` of its kind in one of the languages. So each language adds
+    at most 1 / ``least_share`` of each, and a rare one keeps its words however much
+    text the others have.
 
     Returns a row per row of ``docs``: doc_id, held_out (not ``is_training``),
     lang_pred and score, the probability of that language among those learned. A
@@ -141,8 +143,8 @@ def identify_language(docs: DataFrame, is_training: Column, least_share: float =
     model = []
     for size in range(LONGEST + 1):
         total = np.array(totals.get(size, [0] * len(languages)), dtype=float)
-        table = sums.filter((F.col("size") == size) & (F.col("n") >= least_share * float(total.sum()))).select(
-            "code", *columns).toArrow()
+        counts_here = reduce(or_, [(F.col(c) > 0) & (F.col(c) >= least_share * float(n)) for c, n in zip(columns, total, strict=True)])
+        table = sums.filter((F.col("size") == size) & counts_here).select("code", *columns).toArrow()
         code = table.column("code").to_numpy().view(_U)
         seen = np.stack([table.column(c).to_numpy() for c in columns], axis=1)
         order = np.argsort(code)

@@ -35,6 +35,17 @@ def test_all_of_a_text_without_spaces_counts(spark):
     assert {r.doc_id: r.lang_pred for r in got} == {r[0]: r[2] for r in mixed}
 
 
+def test_a_rare_language_keeps_its_words_beside_a_common_one(spark):
+    """Both languages share nine words of ten; only the tenth tells them apart."""
+    rng = random.Random(8)
+    text = lambda own: " ".join(rng.choice(["bako", "timu", "sela"]) if rng.random() < 0.9 else own for _ in range(100))
+    rows = [(i, text("no"), "bb", "x") if i % 100 == 0 else (i, text("neno"), "aa", "x") for i in range(2000)]
+    asked = [(10_000 + i, text(("no", "neno")[i % 2]), ("bb", "aa")[i % 2], "x") for i in range(20)]
+    docs = spark.createDataFrame(rows + asked, SCHEMA)
+    got = identify_language(docs, F.col("doc_id") < 10_000, least_share=0.01).filter("held_out").collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {r[0]: r[2] for r in asked}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, "x")], SCHEMA)
     assert identify_language(docs, F.lit(True)).first().lang_pred == "und"
