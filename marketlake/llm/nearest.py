@@ -1,8 +1,9 @@
 """Exact top-k search by inner product over vectors grouped around pivots.
 
 Every vector belongs to the cell of its nearest pivot. A small summary of the
-cells bounds the scores a cell can hold for a group of queries, so data go only
-to the groups that may need them; each group is then solved by itself.
+cells bounds the scores a cell can hold for a query. Vectors lie in slices of
+bounded size; a block of queries goes to each slice that may hold one of its best,
+and there only meets the cells that may.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from marketlake.session import cut_lineage
 
-#: Vectors in a block that is solved at once, and the largest number of cells.
-BLOCK, MOST_CELLS = 4096, 1024
+#: Vectors in a block, queries that are scored against a block at once, and the largest number of cells.
+BLOCK, AT_ONCE, MOST_CELLS = 4096, 512, 1024
+#: Bytes of vectors in a slice, and how many slices share the vectors of a cell.
+SLICE_BYTES, SPREAD = 64 << 20, 16
 _RESULT = "query_id long, rank int, vec_id long, score long"
 
 
@@ -53,63 +56,90 @@ def _to_cells(batches: Iterable[pa.RecordBatch], pivots: np.ndarray) -> Iterator
                                   ["id", "v", "cell", "distance"])
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
-    """Runs of at most ``BLOCK`` rows of one cell, from rows sorted by cell."""
+def _pack_data(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of at most ``BLOCK`` rows of one slice, from rows sorted by slice."""
     for batch in batches:
-        cells = batch.column("cell").to_numpy()
-        edges = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
+        slices = batch.column("slice").to_numpy()
+        edges = np.flatnonzero(np.diff(slices, prepend=-1, append=-1))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             for at in range(a, b, BLOCK):
                 part = batch.slice(at, min(b - at, BLOCK))
-                yield int(cells[a]), part.column("id").to_numpy(), part.column("v")
+                ids, cells = (part.column(c).to_numpy().tobytes() for c in ("id", "cell"))
+                yield pa.record_batch([[int(slices[a])], [ids], [cells], [b"".join(part.column("v").to_pylist())]],
+                                      ["slice", "x_ids", "x_cells", "x"])
 
 
-def _pack_data(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cell, ids, vectors in _blocks(batches):
-        yield pa.record_batch([[cell], [ids.tobytes()], [b"".join(vectors.to_pylist())]], ["cell", "x_ids", "x"])
+def _most(q: np.ndarray, pivots: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    """What each query can score in each cell at most: q.p + |q| * radius."""
+    middle, reach = q @ pivots.T, np.linalg.norm(q, axis=1)[:, None] * radius
+    return middle + reach + 1e-9 * (np.abs(middle) + reach) + 1e-6
 
 
 def _pack_queries(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, radius: np.ndarray,
-                  near: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    """Groups of queries, a row for each cell that may hold one of their ``k`` best.
+                  near: np.ndarray, k: int, slices: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of queries with the score that each one's ``k`` best reach at ``least``,
+    a row for each slice that may hold one of them.
 
     ``near[j]`` has the k + 1 smallest distances from pivot j (inf where there are
-    fewer). No score in cell j is above q.p + |q| * radius, and each of those near
-    vectors scores q.p - |q| * distance at least.
+    fewer). Each of those vectors scores q.p - |q| * distance at least.
     """
-    for _, ids, vectors in _blocks(batches):
-        q = _matrix(vectors, pivots.shape[1])
-        middle, norm = q @ pivots.T, np.linalg.norm(q, axis=1)[:, None]
-        with np.errstate(invalid="ignore"):
-            floor = np.nan_to_num(middle[:, :, None] - norm[:, :, None] * near, nan=-np.inf).reshape(len(q), -1)
-        least = -np.partition(-floor, k, axis=1)[:, k, None]  # one of the k + 1 may be the query itself
-        slack = 1e-9 * (np.abs(middle) + norm * radius) + 1e-6
-        cells = np.flatnonzero((middle + norm * radius + slack >= least).any(axis=0))
-        yield pa.record_batch([pa.array(cells), pa.array([ids.tobytes()] * len(cells), pa.binary()),
-                               pa.array([q.tobytes()] * len(cells), pa.binary())], ["cell", "q_ids", "q"])
-
-
-def _solve(batches: Iterable[pa.RecordBatch], width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best of each block for each query that meets it."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK):
+            part = batch.slice(start, BLOCK)
+            q, least = _matrix(part.column("v"), pivots.shape[1]), []
+            needed = np.zeros(len(pivots), dtype=bool)
+            for at in range(0, len(q), AT_ONCE // 4):
+                some = q[at:at + AT_ONCE // 4]
+                with np.errstate(invalid="ignore"):
+                    floor = np.nan_to_num((some @ pivots.T)[:, :, None] - np.linalg.norm(some, axis=1)[:, None, None] * near,
+                                          nan=-np.inf).reshape(len(some), -1)
+                least.append(-np.partition(-floor, k, axis=1)[:, k])  # one of the k + 1 may be the query itself
+                needed |= (_most(some, pivots, radius) >= least[-1][:, None]).any(axis=0)
+            to = np.unique((np.flatnonzero(needed)[:, None] + np.arange(SPREAD)) % slices)
+            block = [part.column("id").to_numpy().tobytes(), q.tobytes(), np.concatenate(least).tobytes()]
+            for one in to.tolist():
+                yield pa.record_batch([[one], *[[x] for x in block]], ["slice", "q_ids", "q", "least"])
+
+
+def _solve(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, radius: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` best of a slice for each query. The rows of a block of queries follow each other."""
+    width, none = pivots.shape[1], np.zeros(0, np.int64)
+    ids, who, what, value = none, none, none, none
+    found = lambda: pa.record_batch([pa.array(ids[who]), pa.array(what), pa.array(value)], ["query_id", "vec_id", "score"])
     for batch in batches:
         for row in range(batch.num_rows):
-            q_ids, q, x_ids, x = (np.frombuffer(batch.column(c)[row].as_py(), dtype=np.int64)
-                                  for c in ("q_ids", "q", "x_ids", "x"))
-            q, x = q.reshape(-1, width), x.reshape(-1, width)
-            if float(np.abs(q).max(initial=0)) * float(np.abs(x).max(initial=0)) * width < 2**53:
-                score = (q.astype(np.float64) @ x.T.astype(np.float64)).astype(np.int64)  # exact, and faster
-            else:
-                score = q @ x.T
-            own = q_ids[:, None] == x_ids
-            score[own] = np.iinfo(np.int64).min
-            place = max(0, len(x) - k)
-            who, what = np.nonzero((score >= np.partition(score, place, axis=1)[:, place, None]) & ~own)
-            value = score[who, what]
-            order = np.lexsort((x_ids[what], -value, who))
-            who, what, value = who[order], what[order], value[order]
-            best = np.arange(len(who)) - np.searchsorted(who, who) < k
-            yield pa.record_batch([pa.array(q_ids[who[best]]), pa.array(x_ids[what[best]]), pa.array(value[best])],
-                                  ["query_id", "vec_id", "score"])
+            read = lambda c, kind=np.int64: np.frombuffer(batch.column(c)[row].as_py(), dtype=kind)
+            q_ids, q, x_ids, x, cells = read("q_ids"), read("q").reshape(-1, width), read("x_ids"), read("x").reshape(-1, width), read("x_cells")
+            if not np.array_equal(q_ids, ids):
+                yield found()
+                ids, who, what, value = q_ids, none, none, none
+                least = read("least", np.float64).copy()
+            here, cell = np.unique(cells, return_inverse=True)
+            small = float(np.abs(q).max(initial=0)) * float(np.abs(x).max(initial=0)) * width < 2**53
+            new = [(who, what, value)]
+            for at in range(0, len(q), AT_ONCE):
+                some = q[at:at + AT_ONCE]
+                may = _most(some, pivots[here], radius[here]) >= least[at:at + AT_ONCE, None]
+                rows, columns = np.flatnonzero(may.any(axis=1)), np.flatnonzero(may.any(axis=0)[cell])
+                if not len(rows):
+                    continue
+                some, there, names = some[rows], x[columns], x_ids[columns]
+                if small:
+                    score = (some.astype(np.float64) @ there.T.astype(np.float64)).astype(np.int64)  # exact, and faster
+                else:
+                    score = some @ there.T
+                own = q_ids[at + rows][:, None] == names
+                score[own] = np.iinfo(np.int64).min
+                place = max(0, len(names) - k)
+                i, j = np.nonzero((score >= np.partition(score, place, axis=1)[:, place, None]) & ~own)
+                new.append((at + rows[i], names[j], score[i, j]))
+            who, what, value = (np.concatenate(x) for x in zip(*new, strict=True))
+            order = np.lexsort((what, -value, who))
+            rank = np.arange(len(who)) - np.searchsorted(who[order], who[order])
+            last = order[rank == k - 1]
+            least[who[last]] = np.maximum(least[who[last]], value[last])
+            who, what, value = (x[order[rank < k]] for x in (who, what, value))
+    yield found()
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256,
@@ -154,14 +184,18 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
             F.col("n") <= k + 1).collect():
         near[r.cell, r.n - 1] = r.distance
 
-    def by_cell(df: DataFrame) -> DataFrame:
-        return df.select("id", "v", "cell").repartition("cell", F.pmod("id", F.lit(16))).sortWithinPartitions("cell")
-
-    blocks = by_cell(placed).mapInArrow(_pack_data, "cell long, x_ids binary, x binary")
-    groups = by_cell(queries.mapInArrow(assign, "id long, v binary, cell long, distance double")).mapInArrow(
-        partial(_pack_queries, pivots=pivots, radius=radius, near=near, k=k), "cell long, q_ids binary, q binary")
-    best = groups.join(blocks, "cell").select("q_ids", "q", "x_ids", "x").mapInArrow(
-        partial(_solve, width=width, k=k), "query_id long, vec_id long, score long")
+    asked = cut_lineage(queries.mapInArrow(assign, "id long, v binary, cell long, distance double"))
+    parallel = min(2 * spark.sparkContext.defaultParallelism, cells)
+    slices = max(parallel, 1 + data.count() * width * 8 // SLICE_BYTES)
+    own = F.pmod(F.col("cell") + F.pmod(F.xxhash64("id"), F.lit(SPREAD)), F.lit(slices))
+    blocks = placed.select("id", "v", "cell", own.alias("slice")).repartition("slice").sortWithinPartitions("slice", "cell").mapInArrow(
+        _pack_data, "slice long, x_ids binary, x_cells binary, x binary")
+    groups = asked.repartition(1 + asked.count() // BLOCK, "cell").sortWithinPartitions("cell").mapInArrow(
+        partial(_pack_queries, pivots=pivots, radius=radius, near=near, k=k, slices=slices),
+        "slice long, q_ids binary, q binary, least binary")
+    # packed blocks are far larger than the rows Spark judges them by, so none may be broadcast
+    best = groups.join(blocks.hint("merge"), "slice").drop("slice").mapInArrow(
+        partial(_solve, pivots=pivots, radius=radius, k=k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

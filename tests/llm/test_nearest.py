@@ -40,3 +40,12 @@ def test_few_rows_and_none(spark):
     got = nearest.top_inner_products(df, F.col("vec_id") % 50 == 0).collect()
     assert sorted(map(tuple, got)) == [(0, 1, 1, 65536), (0, 2, 2, 0)]
     assert nearest.top_inner_products(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_packed_queries_are_never_broadcast(spark):
+    """Spark would judge them by the size of the rows they are packed from."""
+    df = spark.range(3000).selectExpr("id as vec_id", "array(cast(id % 7 as float), cast(id % 11 as float), cast(id as float)) as embedding")
+    got = nearest.top_inner_products(df, F.col("vec_id") % 50 == 0)
+    assert got.count() == 300
+    got.collect()
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
