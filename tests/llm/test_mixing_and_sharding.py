@@ -80,6 +80,19 @@ def test_shards_are_even_gapless_and_grow_by_moving_into_the_new_one(spark, scra
     assert spark.read.parquet(f"{scratch}/shards").count() == len(rows)
 
 
+def test_buckets_are_shuffled_as_a_whole(spark):
+    """Every order of a bucket can come up, also one that parts rows with the same id."""
+    docs = spark.createDataFrame([(i % 40 if i < 80 else 40, f"text {i}") for i in range(120)], "doc_id long, text string")
+    slots = defaultdict(list)
+    for r in shard_documents(docs, shards=1).collect():
+        slots[r.doc_id].append(r.slot)
+    assert sorted(s for found in slots.values() for s in found) == list(range(120))
+    assert max(slots[40]) - min(slots[40]) > 60
+    # the order follows from the rows alone
+    again = [shard_documents(docs.repartition(n), shards=1).orderBy("slot").collect() for n in (1, 6)]
+    assert again[0] == again[1]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mix_sources(empty).count() == 0 and shard_documents(empty).count() == 0
