@@ -3,13 +3,15 @@
 Two sets whose Jaccard similarity reaches the threshold differ in a bounded
 number of elements. Elements are hashed into more segments than that bound, so
 the sets agree fully in some segment. Documents are indexed by the content of
-their segments; those that share an entry are compared in full.
+their segments. Those that share an entry are first held against each other by small
+sketches, which bound what two sets can share, and only compared in full where that
+could be enough.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.components import connected_components
 from marketlake.llm.sieve import Filter, build_filter
 from marketlake.llm.text import find_words, list_array, map_texts, mix, shingles, spans, text_bytes
-from marketlake.session import cut_lineage
+from marketlake.session import cut_lineage, short_lived_rows
 
 _U = np.uint64
 #: Assumed share of documents that carry the same long passage, the part of such
@@ -30,6 +32,8 @@ _U = np.uint64
 SHARERS, PASSAGE, PAIR_COST = 1e-5, 0.25, 50
 #: Text that a task indexes at a time. Index entries take some 30 times as much memory.
 INDEXED_BYTES = 1 << 20
+#: Documents under an index entry that are paired with each other directly.
+FEW = 8
 
 
 class Bands(NamedTuple):
@@ -138,11 +142,56 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return so_far[bounds[1:]] - so_far[bounds[:-1]]
 
 
-def _sets(batch: pa.RecordBatch, width: int, wanted: Filter) -> pa.RecordBatch:
-    """The sets of the wanted documents, and of a few others."""
+def _wanted_sets(batch: pa.RecordBatch, width: int, wanted: Filter) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Ids and sets of the wanted documents, and of a few others."""
     batch = batch.filter(pa.array(wanted.has(mix(batch.column("id").to_numpy(zero_copy_only=False).astype(_U)))))
-    values, bounds = shingles(find_words(*text_bytes(batch.column("text"))), width)
-    return pa.record_batch([batch.column("id"), list_array(values.view(np.int64), bounds)], ["id", "grams"])
+    return batch.column("id"), *shingles(find_words(*text_bytes(batch.column("text"))), width)
+
+
+def _sets(batch: pa.RecordBatch, width: int, wanted: Filter) -> pa.RecordBatch:
+    ids, values, bounds = _wanted_sets(batch, width, wanted)
+    return pa.record_batch([ids, list_array(values.view(np.int64), bounds)], ["id", "grams"])
+
+
+def _sketches(batch: pa.RecordBatch, width: int, wanted: Filter) -> pa.RecordBatch:
+    """The size of each wanted set and a sketch: a bit for the place of each element among
+    two to four times as many. Numbers of places are powers of two, 64 at least."""
+    ids, values, bounds = _wanted_sets(batch, width, wanted)
+    sizes = np.diff(bounds)
+    places = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    first = spans(places)
+    bits = np.zeros(first[-1], dtype=bool)
+    bits[np.repeat(first[:-1], sizes) + (values & np.repeat(places - 1, sizes).astype(_U)).astype(np.int64)] = True
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    cut = (first // 8).tolist()
+    return pa.record_batch([ids, pa.array(sizes), pa.array([packed[x:y] for x, y in zip(cut[:-1], cut[1:], strict=True)], pa.binary())],
+                           ["id", "size", "sketch"])
+
+
+def most_common(one: bytes, two: bytes, size_one: int, size_two: int) -> int:
+    """The most elements that two sets can share, by their sketches. Each shared element has a
+    shared place, but for those that fall on the place of another one of their own set."""
+    a, b = np.frombuffer(one, _U), np.frombuffer(two, _U)
+    places = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, places), axis=0) for x in (a, b))
+    count = lambda x: int(np.bitwise_count(x).sum())
+    return count(a & b) + min(size_one - count(a), size_two - count(b))
+
+
+def _may_link(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        na, nb = (batch.column(c).to_numpy() for c in ("na", "nb"))
+        most = np.array([most_common(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("sa", "sb", "na", "nb")), strict=True)],
+                        dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(100 * most >= percent * (na + nb - most)))
+
+
+def possible_links(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those that their sizes or sketches rule out."""
+    for side in "ab":
+        pairs = pairs.join(sketches.toDF(side, f"n{side}", f"s{side}"), side)
+    return pairs.filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).mapInArrow(
+        partial(_may_link, percent=percent), "a long, b long")
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -168,8 +217,14 @@ def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return cut_lineage(sets.join(ids, "id", "left_semi"))
 
 
-def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between documents that share an index entry but no component yet.
+def _several_groups(rows: DataFrame) -> DataFrame:
+    """The keys that documents of several groups have, and how many documents."""
+    return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group.id").alias("x"),
+                                   F.max("group.id").alias("y")).filter("x != y").select("key", "n")
+
+
+def _links_between(unsure: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents (id, group, size) of different groups.
 
     Elements are put in one order: first those that only one component here has, then
     from rare to frequent. What two linked sets share begins with an element after which
@@ -178,20 +233,9 @@ def _links_between(shared: DataFrame, groups: DataFrame, sets: DataFrame, percen
     component it meets. What it shares with the centre bounds what it can share with
     each member, so most members need no comparison of their own.
     """
-    known = groups.join(groups.groupBy("component").agg(F.count("*").alias("weight")), "component")
-    placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", F.struct(F.coalesce("weight", F.lit(1)).alias("weight"), F.coalesce("component", "id").alias("id"))
-        .alias("group"))
-
-    def several_groups(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("key").agg(F.count("*").alias("n"), F.min("group.id").alias("x"),
-                                       F.max("group.id").alias("y")).filter("x != y").select("key", "n")
-
-    unsure = cut_lineage(placed.join(several_groups(placed), "key", "left_semi").select("id", "group").distinct().join(
-        sets.select("id", "size"), "id"))
     here = sets.drop("size").join(unsure, "id").select("id", "group", F.explode("grams").alias("key"))
     # only ids and elements travel; what else is known of a document joins its finished list
-    met = here.select("id", "key").join(cut_lineage(several_groups(here)), "key").groupBy("id").agg(
+    met = here.select("id", "key").join(cut_lineage(_several_groups(here)), "key").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("n", "key"))).alias("met")).join(unsure, "id")
     # left: elements from this one on that another component has too
     placed = cut_lineage(met.select("id", "group", "size", F.size("met").alias("all"), F.posexplode("met").alias("at", "gram"))
@@ -239,6 +283,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     entry is compared with the first one there. Only entries that this leaves with several
     components are looked at again.
     """
+    with short_lived_rows(docs.sparkSession) as keep:
+        return keep(_group_documents(docs, width, percent, id_column, text_column))
+
+
+def _group_documents(docs: DataFrame, width: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).filter(
         "id is not null")
     if not texts.groupBy("id").count().filter("count > 1").isEmpty():
@@ -254,17 +303,37 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, id_col
     shared = cut_lineage(found.filter("size is null").select("key", "first", "id").join(copies, "id", "left_anti"))
 
     pairs = cut_lineage(shared.select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().mapInArrow(_id_codes, "code long")
-    sets = cut_lineage(map_texts(texts, "text", partial(_sets, width=width, wanted=build_filter(cut_lineage(wanted))),
-                                 "id long, grams array<long>").withColumn("size", F.size("grams")))
-    sizes = own.select("id", "n_shingles")
-    for side in "ab":
-        pairs = pairs.join(sizes.toDF(side, f"n{side}"), side)
-    near = cut_lineage(pairs.filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")).select("a", "b"))
-    links = cut_lineage(compare(near, sets, percent)).filter("linked").select("a", "b")
+
+    def read_again(work: Callable[..., pa.RecordBatch], ids: DataFrame, schema: str) -> DataFrame:
+        wanted = build_filter(cut_lineage(ids.distinct().mapInArrow(_id_codes, "code long")))
+        return cut_lineage(map_texts(texts, "text", partial(work, width=width, wanted=wanted), schema))
+
+    both = F.explode(F.array("a", "b")).alias("id")
+    sketches = read_again(_sketches, pairs.select(both), "id long, size long, sketch binary")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = cut_lineage(possible_links(pairs, sketches, percent))
+        if pairs.isEmpty():
+            return pairs
+        return cut_lineage(compare(pairs, read_again(_sets, pairs.select(both), "id long, grams array<long>"), percent)
+                           .filter("linked").select("a", "b"))
+
+    links = linked(pairs)
     groups = cut_lineage(connected_components(links))
 
-    more = cut_lineage(_links_between(shared, groups, sets, percent))
+    # entries whose documents are still in several components
+    known = groups.join(groups.groupBy("component").agg(F.count("*").alias("weight")), "component")
+    placed = shared.join(known.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", F.struct(F.coalesce("weight", F.lit(1)).alias("weight"), F.coalesce("component", "id").alias("id"))
+        .alias("group"))
+    placed = cut_lineage(placed.join(_several_groups(placed), "key"))
+    few = placed.filter(F.col("n") <= FEW).select("key", "id", F.col("group.id").alias("group"))
+    more = linked(few.toDF("key", "a", "ga").join(few.toDF("key", "b", "gb"), "key").filter("a < b and ga != gb")
+                  .select("a", "b").distinct())
+    unsure = cut_lineage(placed.filter(F.col("n") > FEW).select("id", "group").distinct().join(sketches.select("id", "size"), "id"))
+    if not unsure.isEmpty():
+        sets = read_again(_sets, unsure.select(F.explode(F.array("id", "group.id")).alias("id")), "id long, grams array<long>")
+        more = cut_lineage(more.union(_links_between(unsure, sets.withColumn("size", F.size("grams")), percent)))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     kept = own.join(copies, "id", "left").withColumn("node", F.coalesce("same_as", "id"))

@@ -1,10 +1,12 @@
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketlake.llm.jaccard import index_entries, plan_bands, similar_documents
+from marketlake.llm.jaccard import _sketches, index_entries, most_common, plan_bands, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,3 +81,26 @@ def test_every_linked_pair_shares_an_entry(documents):
             keys, owners = index_entries(np.concatenate([small, large]), np.array([0, size, size + len(large)]), bands,
                                          percent)
             assert set(keys[owners == 0].tolist()) & set(keys[owners == 1].tolist()), (size, change)
+
+
+def test_sketches_never_rule_out_what_two_sets_share():
+    class All:
+        def has(self, codes):
+            return np.ones(len(codes), dtype=bool)
+
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.sample(words, n)) for n in (0, 1, 20, 33, 60, 65, 128, 129, 200, 250, 390, 400)]
+    found = _sketches(pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"]), 1, All()).to_pylist()
+    sets = [set(t.split()) for t in texts]
+    assert [r["size"] for r in found] == [len(s) for s in sets]
+    most = lambda i, j: most_common(found[i]["sketch"], found[j]["sketch"], len(sets[i]), len(sets[j]))
+    assert all(most(i, j) >= len(sets[i] & sets[j]) for i in range(len(texts)) for j in range(len(texts)))
+    assert all(most(i, i) == len(sets[i]) for i in range(len(texts)))
+
+
+def test_only_the_result_stays_on_disk(spark, scratch, monkeypatch):
+    monkeypatch.setattr("marketlake.session.checkpoint_root", lambda spark: scratch)
+    docs = spark.createDataFrame([(i, " ".join(f"w{i // 2}x{j}" for j in range(40))) for i in range(20)], "doc_id long, text string")
+    assert similar_documents(docs).filter("component_id < doc_id").count() == 10
+    assert len(list(Path(scratch).glob("rows-*/data"))) == 1
