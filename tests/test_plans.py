@@ -52,3 +52,10 @@ def test_payload_is_parsed_once(spark, small_dir):
 def test_window_filter_reaches_the_scan(spark, small_dir):
     text = plan(candle_store.candles_in_window(spark, small_dir))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp,.*LessThan\(timestamp,", text)
+
+
+def test_reject_rates_exchange_digests_not_payloads(spark, small_dir):
+    text = monitoring.reject_rates(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(topic" in text
+    assert not [line for line in text.splitlines() if "Exchange hashpartitioning" in line and " value#" in line]
+    assert "Join" not in text
