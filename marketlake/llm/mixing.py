@@ -2,7 +2,8 @@
 
 Each source has a schedule of its weight over training time. Its integral says how
 many words of the source have been asked for by any time; inverted, it gives each
-pass over each document the time at which its words are due.
+pass over each document the time at which its words are due. Sorted by it, the
+passes of all sources form one training order.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.text import WORD
 from marketlake.session import cut_lineage
 
-#: Ranges of the shuffle order of a source whose words are summed apart.
+#: Ranges of an order whose words are summed apart.
 _RANGES = 1024
 
 
@@ -47,57 +48,72 @@ def due_time(share: Column, ramp: Column) -> Column:
         2 * share / (start + F.sqrt(F.greatest(start * start + 4 * ramp * share, F.lit(0.0)))))
 
 
+def words_before(rows: DataFrame, words: str, group: list[str], order: list[str]) -> DataFrame:
+    """Adds ``before``, the words of the rows that come earlier in the same group.
+
+    ``range`` numbers stretches of the order. They are summed apart, so no task needs
+    all rows of a group.
+    """
+    earlier = lambda keys, by: Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group, "range"]
+    sums = rows.groupBy(*keys).agg(F.sum(words).alias("sum"))
+    offsets = sums.select(*[F.col(k).alias(f"_{k}") for k in keys],
+                          F.coalesce(F.sum("sum").over(earlier(group, ["range"])), F.lit(0)).alias("_offset"))
+    inside = rows.withColumn("before", F.coalesce(F.sum(words).over(earlier(keys, order)), F.lit(0)))
+    return inside.join(offsets, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).select(
+        *rows.columns, (F.col("_offset") + F.col("before")).alias("before"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), ramps: tuple[float, ...] = (-0.5, 0.0, 0.5),
                 most_passes: int = 3, seed: int = 17) -> DataFrame:
     """How many words of each document the mix takes, and when.
 
     Returns a row per row of ``docs`` (doc_id, source, text): doc_id, ``size`` in
     words, ``source_size``, the source's ``target``, the words ``taken`` and
-    ``passes``, an array with the words and the time (0 to 1) of each pass over the
-    document. A source's documents follow each other in a seeded shuffle order, pass
-    after pass, until its target is full; the last pass can stop inside a document.
-    So no document is taken over ``most_passes`` times, and reruns agree.
+    ``passes``, an array with the position, time (0 to 1) and words of each pass over
+    the document. A source is passed over until its target is full, each time in a new
+    seeded shuffle order; the last pass can stop inside a document. So no document is
+    taken over ``most_passes`` times, and reruns agree. The time at which they are due
+    merges the sources into one order, in which ``position`` counts the words before.
 
     ``ramps`` says, in turn like ``weights``, how a source's weight changes: from
     1 - ramp to 1 + ramp times its mean. A null text has no words and null sources
-    form one source. Repeated rows count each time and are taken alike.
+    form one source. Repeated rows count each time.
     """
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    sized = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                                    .cast("long").alias("size"))
-                        .withColumns({"place": place, "range": F.pmod(F.shiftright(place, 40), F.lit(_RANGES))}))
-    ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("offset", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most_passes)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sized = cut_lineage(docs.select("doc_id", "source", size.alias("size"), F.monotonically_increasing_id().alias("row")))
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_passes)
     turn = (F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1) % len(ramps)
-    targets = targets.withColumn("ramp", F.element_at(F.array(*[F.lit(float(r)) for r in ramps]), (turn + 1).cast("int")))
-
-    same = lambda a, b, *keys: [a[k].eqNullSafe(b[k]) for k in keys]
-    offsets = ranges.alias("o").join(targets.alias("t"), same(ranges, targets, "source")).select(
-        "o.source", "range", "offset", "source_size", "target", "ramp")
-    inside = Window.partitionBy("source", "range").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    rows = sized.withColumn("before", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    rows = rows.join(offsets, same(rows, offsets, "source", "range")).select(
-        "doc_id", rows["source"], "size", "source_size", "target", "ramp", (F.col("offset") + F.col("before")).alias("start"))
-    goal = F.round("target").cast("long")
-
-    def one_pass(n: Column) -> Column:
-        start = F.col("start") + n * F.col("source_size")
-        words = F.greatest(F.least(F.col("size"), goal - start), F.lit(0))
-        return F.struct(words.alias("words"), due_time(start / F.greatest(goal, F.lit(1)), F.col("ramp")).alias("time"))
-
-    passes = F.filter(F.array(*[one_pass(F.lit(n)) for n in range(most_passes)]), lambda p: p["words"] > 0)
-    return rows.withColumn("passes", passes).select(
-        "doc_id", "size", "source_size", "target",
-        F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["words"]).alias("taken"), "passes")
+    # written first, so that Spark knows their size when it chooses the join
+    targets = cut_lineage(targets.withColumns({
+        "ramp": F.element_at(F.array(*[F.lit(float(r)) for r in ramps]), (turn + 1).cast("int")),
+        "goal": F.round("target").cast("long")}))
+
+    last = F.greatest(F.ceil(F.col("goal") / F.greatest("source_size", F.lit(1))), F.lit(1)) - 1
+    passes = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"]).withColumn(
+        "pass", F.explode(F.sequence(F.lit(0).cast("long"), last))).withColumn(
+        "place", F.xxhash64((seed + F.col("pass")).cast("int"), "doc_id")).withColumn(
+        "range", F.pmod(F.shiftright("place", 40), F.lit(_RANGES)))
+    shuffled = words_before(passes, "size", ["source", "pass"], ["place", "doc_id", "size", "row"])
+    due = shuffled.withColumn("start", F.col("pass") * F.col("source_size") + F.col("before")).withColumns({
+        "words": F.greatest(F.least(F.col("size"), F.col("goal") - F.col("start")), F.lit(0)),
+        "time": due_time(F.col("start") / F.greatest("goal", F.lit(1)), F.col("ramp"))})
+
+    # passes that take no words stay spread over all ranges
+    stretch = F.when(F.col("words") > 0, F.least(F.floor(F.col("time") * _RANGES), F.lit(_RANGES - 1))).otherwise(F.col("range"))
+    due = cut_lineage(due.select("row", "doc_id", "source", "size", "source_size", "target", "start", "words", "time",
+                                 stretch.alias("range")))
+    ordered = words_before(due, "words", [], ["time", "source", "start"])
+    taken = F.when(F.col("words") > 0, F.struct(F.col("before").alias("position"), "time", "words"))
+    return ordered.groupBy("row", "doc_id", "size", "source_size", "target").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(taken)).alias("passes")).drop("row")
 
 
 def training_order(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents of ``docs`` as often as the mix takes them, range-sorted by the
-    time at which they are due. Documents it takes nothing of are left out."""
-    due = mix.select("doc_id", F.explode("passes.time").alias("__due")).distinct()
-    return docs.join(due, "doc_id").orderBy("__due", "doc_id").drop("__due")
+    """The documents of ``docs`` as often as the mix takes them, range-sorted by their
+    positions in the mix. Documents it takes nothing of are left out."""
+    due = mix.select("doc_id", F.explode("passes.position").alias("__due"))
+    return docs.join(due, "doc_id").orderBy("__due").drop("__due")
 
 
 def stored_position() -> Column:

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm.mixing import mix_sources, training_order
 from marketlake.llm.sharding import shard_documents, write_shards
@@ -61,6 +62,26 @@ def test_mix_meets_targets(spark):
     assert ordered.columns == docs.columns and ordered.count() == sum(len(r.passes) for r in got)
 
 
+def test_every_pass_over_a_source_has_an_order_of_its_own(spark):
+    rows = [(i, "one two three", "a") for i in range(60)] + [(100 + i, "word " * 50, "b") for i in range(40)]
+    passes = {r.doc_id: r.passes for r in mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    orders = [sorted(range(60), key=lambda i: passes[i][n].time) for n in range(3)]
+    assert orders[0] != orders[1] != orders[2] != orders[0]
+    # each pass takes every document before the next one begins
+    assert all(max(passes[i][n].time for i in range(60)) < min(passes[i][n + 1].time for i in range(60)) for n in range(2))
+
+
+def test_passes_of_all_sources_form_one_order(spark):
+    rows, docs = made_up_docs(spark)
+    docs = docs.union(docs.filter("doc_id % 50 = 0")).union(docs.filter("doc_id < 9").withColumn("doc_id", F.lit(None).cast("long")))
+    mix = mix_sources(docs).collect()
+    found = sorted(p for r in mix for p in r.passes)
+    assert len(mix) == docs.count() and [p.time for p in found] == sorted(p.time for p in found)
+    ends = [p.position + p.words for p in found]
+    assert [p.position for p in found] == [0, *ends[:-1]] and ends[-1] == sum(r.taken for r in mix)
+    assert sorted(map(str, mix)) == sorted(map(str, mix_sources(docs.repartition(5)).collect()))
+
+
 def test_shards_are_even_gapless_and_grow_by_moving_into_the_new_one(spark, scratch):
     rows, docs = made_up_docs(spark)
     got = shard_documents(docs, shards=5, bucket_bytes=4000).collect()
